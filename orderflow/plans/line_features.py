@@ -127,7 +127,7 @@ NORMALIZE_ORDER_CODES_SQL = """
 select order_id, line, modified_date, upper(trim(status)) as status_clean, lower(trim(order_type)) as order_type_clean,
   lpad(line, 6, '0') as line_padded,
   array_to_string(list_transform(string_split(part_name, ' '),
-      w -> upper(left(w, 1)) || lower(substr(w, 2))), ' ') as part_title,
+      lambda w: upper(left(w, 1)) || lower(substr(w, 2))), ' ') as part_title,
   translate(part_name, 'AEIO', '4310') as part_code
 from demand_lines
 """
