@@ -718,3 +718,67 @@ def order_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole linking job; returns its audit table."""
     _, audit = run_order_linking(spark, {t: load(spark, data_dir, t) for t in LINKING_TABLES})
     return audit
+
+
+# --------------------------------------------------------------------------- statements of results
+
+CURRENT_ORDER_LINES_SQL = """
+select d.line, d.order_id, d.part_name, d.part_site, d.u_actual_ship_date, d.u_crd_ship, d.quantity,
+  case when lower(d.status) in ('historical', 'shipment') then d.u_orig_quantity else 0 end as shippedqty,
+  o.customer_id, o.customer_site, d.status,
+  case when lower(d.status) in ('historical', 'shipment') then d.quantity else 0 end as closed_quantity,
+  d.confirmbydate, d.promiseddate, d.requestdate, d.u_acd_mad, d.u_crd_mad, d.u_booked_date as u_createdate,
+  d.u_custorderid, d.u_matlgr4, d.u_po_line, d.u_ponumber, d.u_profit_center, d.u_warehouse_source,
+  d.u_business_unit, split_part(d.u_workorder, '_', 1) as what, d.u_hl_item, d.u_userfield_04 as vendorcode,
+  o.u_salesorderuserstatus
+from demand_lines d
+join salesitem_versions s on d.part_name = s.sales_item_id
+join product_hierarchy h on h.net_element_version_id = s.net_element_version_id
+join plan_parts p on p.name = d.part_name and p.site = d.part_site
+join reference_parts r on p.referencepart = r.value
+join demand_orders o on d.order_id = o.id and d.order_type = o.type and d.order_type_controlset = o.type_controlset
+left join (select * from code_values where code_list = 'schedule_line_category') c on c.value = d.u_schedulelinecategory
+where h.business_unit_id = 'APPLICATION'
+  and lower(p.type) not like 'what%' and lower(p.type) not like 'bill%'
+  and (d.u_userfield_05 is null or lower(d.u_userfield_05) not like 'iso_exclude%')
+  and (lower(d.order_type) like 'cso%' or lower(d.order_type) like 'rli' or lower(d.order_type) like 'shipment%'
+       or lower(d.order_type) like 'lent%' or lower(d.order_type) like 'iso%' or d.status in ('historical%', 'shipment%'))
+  and (lower(d.status) like 'what_comp%' or (lower(d.status) not like 'what%' and lower(d.status) not like 'bill%'))
+  and (lower(c.type) not like 'billable%' or r.u_isrlii = true)
+  and lower(d.status) not like 'not_approved' and lower(d.order_type) <> 'sto'
+"""
+
+HISTORICAL_ORDER_LINES_SQL = """
+select a.u_order as order_id, a.u_line as line, a.header_partcustomer_part_name as part_name,
+  a.header_partcustomer_part_site as part_site, a.header_partcustomer_customer_id as customer_id, a.u_business_unit,
+  a.header_partcustomer_customer_site as customer_site,
+  case when regexp_full_match(a.date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') then try_strptime(a.date, '%m/%d/%Y') end
+    as u_actual_ship_date,
+  a.u_crsd as u_crd_ship, a.quantity, a.quantity as shippedqty, 'historical' as status, a.quantity as closed_quantity,
+  a.requestdate, a.u_bookeddate as u_createdate, a.u_custorderid, '' as u_matlgr4, '' as u_po_line, '' as u_ponumber,
+  a.u_profit_center, a.u_warehousesource as u_warehouse_source, a.u_hlitem as what, a.u_hlitem as u_hl_item,
+  '' as vendorcode
+from demand_actuals a
+join demand_headers h on lower(a.header_category) = lower(h.category)
+  and a.header_partcustomer_part_name = h.partcustomer_part_name and a.header_partcustomer_part_site = h.partcustomer_part_site
+  and a.header_partcustomer_customer_id = h.partcustomer_customer_id
+  and a.header_partcustomer_customer_site = h.partcustomer_customer_site
+join code_values c on c.code_list = 'demand_category' and lower(c.value) = lower(h.category)
+join plan_parts p on p.name = a.header_partcustomer_part_name and p.site = a.header_partcustomer_part_site
+join salesitem_versions s on s.sales_item_id = a.header_partcustomer_part_name
+join product_hierarchy ph on ph.net_element_version_id = s.net_element_version_id
+where ph.business_unit_id = 'APPLICATION' and lower(p.type) not like 'what%' and lower(p.type) not like 'bill%'
+  and lower(c.value) like 'shipment%' and lower(c.type) like 'actual%' and lower(a.u_outlier) not like 'iso_exclude%'
+  and not exists (
+    select 1 from demand_lines d
+    join plan_parts p2 on p2.name = d.part_name and p2.site = d.part_site
+    join code_values cs on cs.code_list = 'site' and cs.value = p2.site
+                       and lower(cs.type) in ('distributioncenter2', 'distributioncenter3')
+    where d.order_id = a.u_order and d.line = a.u_line)
+"""
+
+ITEM_ALIAS_FINAL_SQL = """
+select sales_item_id, itemaliasid from item_aliases
+union
+select sales_item_id, sales_item_id from salesitem_versions
+"""
