@@ -66,3 +66,12 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = run_dir(spark, "materialized")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_table_name(base: str) -> str:
+    """A catalog table name unique to one run of a job.
+
+    Runs never collide on a managed table location, whether or not the
+    catalog remembers tables between sessions.
+    """
+    return f"{base}_{uuid.uuid4().hex[:12]}"

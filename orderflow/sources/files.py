@@ -130,7 +130,7 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType | str | None = None) -> DataFrame:
-    r = spark.read.option("rowTag", row_tag)
+    r = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     if schema is not None:
         r = r.schema(schema)
     return r.xml(path)
