@@ -151,3 +151,19 @@ select "offset", msg_key,
 from sale_messages
 where topic = 'sales-csv' and ts >= timestamptz '2025-12-02 00:00:00+00'
 """
+
+
+def read_json_sales(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of JSON Lines sales files; lines that are not objects go to ``corrupt``."""
+    return decode_json_sales(spark.read.schema("value string").text(path))
+
+
+def copy_json_sales_to_csv(spark: SparkSession, json_path: str, csv_path: str) -> None:
+    """Valid JSON sales records into one CSV file with a header; an existing folder is refused.
+
+    One file means one writing task: meant for extracts, not for the full log.
+    """
+    from orderflow.sources.files import write_csv
+
+    good = read_json_sales(spark, json_path).where(F.col("corrupt").isNull()).drop("corrupt")
+    write_csv(good, csv_path, header=True, files=1)

@@ -74,5 +74,7 @@ def object_store_copy(spark: SparkSession, src_uri: str, dst_uri: str, as_of: dt
     Works for any Hadoop file system URI (``s3a://``, ``abfss://``, ``hdfs://``,
     ``file:``) whose connector is configured on the cluster.
     """
+    from orderflow.sources.files import write_csv
+
     df = spark.read.options(header=True).csv(src_uri)
-    stamp_load_date(df, as_of).write.mode("errorifexists").options(header=True).csv(dst_uri)
+    write_csv(stamp_load_date(df, as_of), dst_uri, header=True)
