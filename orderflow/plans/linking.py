@@ -322,12 +322,13 @@ def _stage_by_allocation_key(stage: DataFrame) -> DataFrame:
     return stage.select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), "itemid", "line_id", "qty_per", "quantity", "closed_quantity")
 
 
-def available_quantities_of(seed: DataFrame, stage: DataFrame) -> DataFrame:
-    """PLI units each order's staged quantity of an item can cover, open and closed.
+def staged_item_stats(stage: DataFrame) -> DataFrame:
+    """Per (order, PLI, item) of the stage: available open and closed PLI units and the largest line.
 
     ``floor(sum(quantity) / qty_per)``; when the rows of one group disagree on
     ``qty_per`` each quantity is divided by its own before summing.  A null or
-    zero ``qty_per`` gives null.
+    zero ``qty_per`` gives null.  The largest line id compares as text.  One
+    grouped aggregation serves both the quantity and the line columns.
     """
     s = _stage_by_allocation_key(stage)
     safe = F.when(F.col("qty_per") != 0, F.col("qty_per"))
@@ -335,41 +336,51 @@ def available_quantities_of(seed: DataFrame, stage: DataFrame) -> DataFrame:
         F.min(safe).alias("_qmin"), F.max(safe).alias("_qmax"), F.count(F.col("qty_per")).alias("_qn"), F.count(F.lit(1)).alias("_n"),
         F.sum("quantity").alias("_sq"), F.sum("closed_quantity").alias("_sc"),
         F.sum(F.col("quantity") / safe).alias("_dq"), F.sum(F.col("closed_quantity") / safe).alias("_dc"),
+        F.max("line_id").alias("lineid"),
     )
     uniform = (F.col("_qmin") == F.col("_qmax")) & (F.col("_qn") == F.col("_n"))
     avail = F.when(uniform, F.floor(F.col("_sq") / F.col("_qmin"))).otherwise(F.floor(F.col("_dq")))
     closed = F.when(uniform, F.floor(F.col("_sc") / F.col("_qmin"))).otherwise(F.floor(F.col("_dc")))
-    q = g.select(*ALLOCATION_KEY, avail.cast("double").alias("available_quantity"), closed.cast("double").alias("available_closed_quantity"))
-    return seed.select(*ALLOCATION_KEY).join(q, ALLOCATION_KEY, "left")
+    return g.select(
+        *ALLOCATION_KEY, avail.cast("double").alias("available_quantity"), closed.cast("double").alias("available_closed_quantity"), "lineid"
+    )
+
+
+def available_quantities_of(seed: DataFrame, stage: DataFrame) -> DataFrame:
+    """PLI units each order's staged quantity of an item can cover, open and closed (see :func:`staged_item_stats`)."""
+    stats = staged_item_stats(stage).select(*ALLOCATION_KEY, "available_quantity", "available_closed_quantity")
+    return seed.select(*ALLOCATION_KEY).join(stats, ALLOCATION_KEY, "left")
 
 
 def assign_allocation_line_of(seed: DataFrame, stage: DataFrame) -> DataFrame:
     """Representative line of each allocation row: the greatest staged line id (text order)."""
-    s = _stage_by_allocation_key(stage).groupBy(*ALLOCATION_KEY).agg(F.max("line_id").alias("lineid"))
-    return seed.select(*ALLOCATION_KEY).join(s, ALLOCATION_KEY, "left")
+    return seed.select(*ALLOCATION_KEY).join(staged_item_stats(stage).select(*ALLOCATION_KEY, "lineid"), ALLOCATION_KEY, "left")
 
 
-def rank_order_plis_of(seed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Dense rank of each linked PLI within its order by rule priority (smallest first)."""
+def pli_ranks(seed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Dense rank of each linked PLI within its order by rule priority (smallest first).
+
+    The window runs over distinct (order, PLI) pairs, one partition per order.
+    """
     prio = rules.groupBy(F.col("pli").alias("pliid")).agg(F.min("priority").alias("_prio"))
     per_order = seed.select("orderid", "pliid").distinct().join(prio, "pliid", "left")
-    ranked = per_order.withColumn("plirank", F.dense_rank().over(Window.partitionBy("orderid").orderBy("_prio")))
-    return seed.select(*ALLOCATION_KEY).join(ranked.select("orderid", "pliid", "plirank"), ["orderid", "pliid"], "left")
+    return per_order.select("orderid", "pliid", F.dense_rank().over(Window.partitionBy("orderid").orderBy("_prio")).alias("plirank"))
+
+
+def rank_order_plis_of(seed: DataFrame, rules: DataFrame) -> DataFrame:
+    return seed.select(*ALLOCATION_KEY).join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
 
 
 def allocation_table(seed: DataFrame, stage: DataFrame, rules: DataFrame) -> DataFrame:
-    """``orderspli_allocation`` with quantities, line and rank set (seed upserted column by column)."""
-    t = seed.select(*ALLOCATION_KEY).withColumns(
-        {
-            "lineid": F.lit(None).cast("string"),
-            "available_quantity": F.lit(None).cast("double"),
-            "available_closed_quantity": F.lit(None).cast("double"),
-            "plirank": F.lit(None).cast("int"),
-        }
-    )
-    t = mutations.upsert_columns(t, available_quantities_of(seed, stage), ALLOCATION_KEY)
-    t = mutations.upsert_columns(t, assign_allocation_line_of(seed, stage), ALLOCATION_KEY)
-    return mutations.upsert_columns(t, rank_order_plis_of(seed, rules), ALLOCATION_KEY)
+    """``orderspli_allocation``: seed rows with available quantities, line and rank set.
+
+    Every derived column is keyed by the seed's key (or its order and PLI), so
+    the table is the seed left-joined to one grouped aggregate of the stage and
+    to the rank table.
+    """
+    with_stats = seed.select(*ALLOCATION_KEY).join(staged_item_stats(stage), ALLOCATION_KEY, "left")
+    ranked = with_stats.join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
+    return ranked.select(*ALLOCATION_KEY, "lineid", "available_quantity", "available_closed_quantity", "plirank")
 
 
 def overlapping_plis_of(stage: DataFrame, allocation: DataFrame, order_plis: DataFrame) -> DataFrame:
@@ -566,7 +577,7 @@ class LinkingRun:
 
     @cached_property
     def overlap(self) -> DataFrame:
-        return overlapping_plis_of(self.stage, self.allocation, self.order_plis)
+        return self.keep("overlapping_plis", overlapping_plis_of(self.stage, self.allocation, self.order_plis))
 
     @cached_property
     def pli_quantities(self) -> DataFrame:
