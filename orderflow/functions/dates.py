@@ -59,3 +59,8 @@ def since_month_start(day: str | Column, as_of: dt.date, months: int) -> Column:
     """Day on or after the first day of the month ``months`` months before ``as_of``."""
     start = F.trunc(F.add_months(F.lit(as_of), -months), "month")
     return _col(day) >= start
+
+
+def date_distance(later: str | Column, earlier: str | Column) -> tuple[Column, Column]:
+    """Signed whole days and fractional months from ``earlier`` to ``later``."""
+    return F.datediff(_col(later), _col(earlier)), F.months_between(_col(later), _col(earlier))

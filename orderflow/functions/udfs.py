@@ -64,12 +64,25 @@ def custom_aggregate(
         for batch in batches:
             out = partial(batch)
             if len(out):
+                for f in key_fields:
+                    out[f.name] = _restore_key_type(out[f.name], f.dataType)
                 yield out[[f.name for f in schema.fields]]
 
     partials = df.mapInPandas(run, schema)
     return partials.groupBy(*keys).agg(*[fn(F.col(c)).alias(c) for c, fn in merge.items()])
 
 
+def _restore_key_type(values: pd.Series, data_type: DataType) -> pd.Series:
+    """Group keys as pandas returns them (NaN for null, floats for integers with nulls) back to the key's type."""
+    from pyspark.sql.types import FractionalType, IntegralType
+
+    if isinstance(data_type, IntegralType):
+        return values.astype("Int64")
+    if isinstance(data_type, FractionalType):
+        return values
+    return values.astype(object).where(values.notna(), None)
+
+
 def count_all_rows(df: DataFrame, keys: list[str], name: str = "rows") -> DataFrame:
     """Rows per group, nulls included, as a user aggregate (partial counts, merged by sum)."""
     from pyspark.sql.types import LongType

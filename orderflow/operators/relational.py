@@ -39,3 +39,28 @@ def bridge_join(left: DataFrame, bridge: DataFrame, right: DataFrame, left_on: t
     distinct_bridge = bridge.select(left_on[1], right_on[0]).distinct()
     step = left.join(distinct_bridge, left[left_on[0]] == distinct_bridge[left_on[1]])
     return step.join(right, step[right_on[0]] == right[right_on[1]])
+
+
+def columns_matching(df: DataFrame, text: str, keep: bool = True) -> DataFrame:
+    """Keep (or drop) the columns whose name contains ``text``."""
+    chosen = [c for c in df.columns if (text in c) == keep]
+    return df.select(*chosen)
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Typed view of a table: columns reordered and cast to ``schema`` by name."""
+    return df.to(schema)
+
+
+def not_null_violations(df: DataFrame, schema) -> DataFrame:
+    """Rows holding a null in a field that ``schema`` declares non-nullable.
+
+    File readers make every column nullable, so declared constraints are
+    checked here instead.
+    """
+    cond = None
+    for f in schema.fields:
+        if not f.nullable:
+            c = F.col(f.name).isNull()
+            cond = c if cond is None else cond | c
+    return df.where(cond) if cond is not None else df.limit(0)

@@ -56,3 +56,13 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def create_table(spark: SparkSession, name: str, schema_ddl: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+    """Create an empty managed table from a DDL column list, optionally partitioned."""
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING {fmt}{parts}")
+
+
+def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    return [t.name for t in spark.catalog.listTables(database)]

@@ -159,3 +159,18 @@ def copy_dataset(spark: SparkSession, source_format: str, source_options: dict,
     df = spark.read.format(source_format).options(**source_options).load()
     df.write.format(sink_format).mode(mode).options(**sink_options).save()
     return df
+
+
+def decode_csv_column(df: DataFrame, col: str, schema_ddl: str, keep: list[str] | None = None) -> DataFrame:
+    """Parse a column of CSV records with Spark's CSV parser (quotes honoured, spaces ignored)."""
+    from pyspark.sql import functions as F
+
+    opts = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "mode": "PERMISSIVE"}
+    parsed = F.from_csv(F.col(col), schema_ddl, opts).alias("_rec")
+    return df.select(*(keep or []), parsed).select(*(keep or []), "_rec.*")
+
+
+def stream_lines(spark: SparkSession, fmt: str = "text", **options) -> DataFrame:
+    """Stream of text lines in ``value`` from a socket, a folder of text files or any line source."""
+    reader = spark.readStream.format(fmt).options(**options)
+    return reader.load()
