@@ -432,3 +432,36 @@ select a.* from demand_actuals a
 join (select order_id, line from demand_lines group by 1, 2 having count(*) = 1) c
   on c.order_id = a.u_order and c.line = a.u_line
 """
+
+
+def order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order: quantity demanded by the latest version of its lines, quantity shipped, and the share filled.
+
+    A line's latest version is its greatest modification time (null is oldest);
+    among versions at that time the largest quantity counts.  Shipped quantity
+    sums the order's shipment actuals.  ``fill_rate`` is null when nothing
+    positive was demanded.  Both sides are pre-aggregated before the join.
+    """
+    lines = load(spark, data_dir, "demand_lines")
+    acts = load(spark, data_dir, "demand_actuals")
+    latest = lines.groupBy("order_id", "line").agg(F.max(F.struct("modified_date", "quantity")).alias("_v"))
+    demanded = latest.groupBy("order_id").agg(F.sum("_v.quantity").alias("demand_qty"))
+    shipped = acts.groupBy(F.col("u_order").alias("order_id")).agg(F.sum("quantity").alias("shipped_qty"))
+    joined = demanded.join(shipped, "order_id", "left")
+    return joined.withColumn(
+        "fill_rate", F.when(F.col("demand_qty") > 0, F.coalesce(F.col("shipped_qty"), F.lit(0.0)) / F.col("demand_qty"))
+    )
+
+
+ORDER_FILL_RATE_SQL = """
+with v as (select order_id, line, max(modified_date) as m from demand_lines group by 1, 2),
+l as (select d.order_id, d.line, max(d.quantity) as q
+      from demand_lines d join v on d.order_id = v.order_id and d.line = v.line
+       and (d.modified_date = v.m or (v.m is null and d.modified_date is null))
+      group by 1, 2),
+dq as (select order_id, sum(q) as demand_qty from l group by 1),
+sq as (select u_order as order_id, sum(quantity) as shipped_qty from demand_actuals group by 1)
+select dq.order_id, dq.demand_qty, sq.shipped_qty,
+       case when dq.demand_qty > 0 then coalesce(sq.shipped_qty, 0) / dq.demand_qty end as fill_rate
+from dq left join sq on dq.order_id = sq.order_id
+"""

@@ -167,3 +167,29 @@ def copy_json_sales_to_csv(spark: SparkSession, json_path: str, csv_path: str) -
 
     good = read_json_sales(spark, json_path).where(F.col("corrupt").isNull()).drop("corrupt")
     write_csv(good, csv_path, header=True, files=1)
+
+
+def redelivered_sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales payloads delivered more than once: deliveries, first offset and first and last arrival.
+
+    Header and trailer lines of the CSV topic are not sales and are left out.
+    One grouped aggregate per (topic, payload), combined on the map side.
+    """
+    msgs = load(spark, data_dir, "sale_messages")
+    for p in SKIP_PREFIXES:
+        msgs = msgs.where(~((F.col("topic") == CSV_TOPIC) & F.col("value").startswith(p)))
+    grouped = msgs.groupBy("topic", "value").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("offset").alias("first_offset"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return grouped.where(F.col("deliveries") > 1)
+
+
+REDELIVERED_SALES_MESSAGES_SQL = """
+select topic, value, count(*) as deliveries, min("offset") as first_offset, min(ts) as first_ts, max(ts) as last_ts
+from sale_messages
+where not (topic = 'sales-csv' and (starts_with(value, 'transactionId') or starts_with(value, 'Count')))
+group by topic, value having count(*) > 1
+"""

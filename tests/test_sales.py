@@ -12,6 +12,7 @@ PAIRS = [
     (sales.sales_message_totals, sales.SALES_MESSAGE_TOTALS_SQL),
     (sales.second_highest_sale_per_customer, sales.SECOND_HIGHEST_SALE_PER_CUSTOMER_SQL),
     (sales.topic_lookback_sales, sales.TOPIC_LOOKBACK_SALES_SQL),
+    (sales.redelivered_sales_messages, sales.REDELIVERED_SALES_MESSAGES_SQL),
 ]
 
 
