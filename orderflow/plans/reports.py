@@ -465,3 +465,15 @@ select dq.order_id, dq.demand_qty, sq.shipped_qty,
        case when dq.demand_qty > 0 then coalesce(sq.shipped_qty, 0) / dq.demand_qty end as fill_rate
 from dq left join sq on dq.order_id = sq.order_id
 """
+
+
+def high_value_customers_sql(spark: SparkSession, data_dir: str, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """The same report written in Spark SQL over DataFrame arguments (no temporary views)."""
+    return spark.sql(
+        "SELECT c.c_custkey, c.c_name, t.total "
+        "FROM (SELECT o_custkey, sum(o_totalprice) AS total FROM {orders} GROUP BY o_custkey) t "
+        "JOIN {customer} c ON c.c_custkey = t.o_custkey WHERE t.total >= {threshold}",
+        orders=load(spark, data_dir, "orders"),
+        customer=load(spark, data_dir, "customer"),
+        threshold=threshold,
+    )

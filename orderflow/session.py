@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 # by whoever builds the session (tests and benchmarks do); library code only
 # reads the session it is given.
 RECOMMENDED_CONF = {
+    # re-plan at run time: coalesce small shuffle partitions, split skewed
+    # ones, and broadcast a join side only once its measured size is small
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # scan splits and the broadcast limit, both checked against real sizes
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }

@@ -163,3 +163,12 @@ def test_match_count_and_columns_helpers(spark):
     schema = StructType([StructField("k", StringType(), False)])
     nulls = spark.createDataFrame([(None,), ("x",)], "k string")
     assert relational.not_null_violations(nulls, schema).count() == 1
+
+
+def test_sql_and_dataframe_forms_agree(spark):
+    import os
+
+    from orderflow.plans import reports
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert bag(reports.high_value_customers(spark, d)) == bag(reports.high_value_customers_sql(spark, d))
