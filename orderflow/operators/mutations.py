@@ -74,5 +74,6 @@ def split_duplicates(df: DataFrame, keys: list[str], order_col: str) -> tuple[Da
     row (null equals null), so exact copies of a kept row are not reported.
     """
     kept = latest_by_key(df, keys, order_col)
-    dropped = df.subtract(kept)
+    # distinct first: copies collapse on the map side before the anti join shuffles rows
+    dropped = df.distinct().subtract(kept)
     return kept, dropped

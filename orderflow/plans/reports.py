@@ -345,7 +345,8 @@ where contains(p.p_name, 'green')
 def order_lines_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "demand_lines").select("order_id", "line")
     acts = load(spark, data_dir, "demand_actuals").select(F.col("u_order").alias("order_id"), F.col("u_line").alias("line"))
-    return lines.intersect(acts)
+    # distinct first on both sides, so repeated keys collapse before the semi join's shuffle
+    return lines.distinct().intersect(acts.distinct())
 
 
 ORDER_LINES_IN_BOTH_SQL = """
@@ -356,7 +357,7 @@ select order_id, line from demand_lines intersect select u_order, u_line from de
 def order_lines_without_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "demand_lines").select("order_id", "line")
     acts = load(spark, data_dir, "demand_actuals").select(F.col("u_order").alias("order_id"), F.col("u_line").alias("line"))
-    return lines.subtract(acts)
+    return lines.distinct().subtract(acts.distinct())
 
 
 ORDER_LINES_WITHOUT_ACTUALS_SQL = """
