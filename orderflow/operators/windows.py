@@ -45,3 +45,57 @@ def ranks(partition_by: list[str], order_by: list[Column]) -> dict[str, Column]:
         "percent_rnk": F.percent_rank().over(w),
         "rn": F.row_number().over(w),
     }
+
+
+def ranks_within_groups(
+    df: DataFrame, group_cols: list[str], value: str, descending: bool = True, partitions: int | None = None
+) -> DataFrame:
+    """rank, dense rank, row number and percent rank of ``value`` within each group,
+    without sending a whole group to one task.
+
+    Rows are range-partitioned on (group, value), so a hot group spreads over
+    many partitions while equal (group, value) keys never straddle two.  Each
+    partition's piece of a group is ranked locally (a window over one piece,
+    bounded by the partition size); a table with one row per piece then gives
+    every piece the rows and distinct values of its group that sorted into
+    earlier partitions, which turn local ranks into group ranks.  Nulls sort
+    last when descending and first when ascending, as a window would.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.desc_nulls_last(value) if descending else F.asc_nulls_first(value)
+    order = [F.asc_nulls_first(g) for g in group_cols] + [v]
+    tagged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), spark
+    ).withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+
+    piece = Window.partitionBy("_part", *group_cols).orderBy(v)
+    local = tagged.select(
+        "*",
+        F.rank().over(piece).alias("_lr"),
+        F.dense_rank().over(piece).alias("_ld"),
+        F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(v, "_mid")).alias("_ln"),
+    )
+    pieces = tagged.groupBy("_part", *group_cols).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.countDistinct(F.struct(value)).alias("_dcnt")
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    offsets = pieces.select(
+        F.col("_part").alias("_p2"),
+        *[F.col(g).alias("_g_" + g) for g in group_cols],
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_dcnt").over(before), F.lit(0)).alias("_doff"),
+        F.sum("_cnt").over(whole).alias("_n"),
+    )
+    cond = [local["_part"] == offsets["_p2"]] + [local[g].eqNullSafe(offsets["_g_" + g]) for g in group_cols]
+    joined = local.join(offsets, cond)
+    rnk = (F.col("_off") + F.col("_lr")).cast("int")
+    out = joined.select(
+        *df.columns,
+        rnk.alias("rnk"),
+        (F.col("_doff") + F.col("_ld")).cast("int").alias("dense_rnk"),
+        (F.col("_off") + F.col("_ln")).cast("int").alias("rn"),
+        F.when(F.col("_n") > 1, (rnk - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias("percent_rnk"),
+    )
+    return out

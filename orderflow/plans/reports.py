@@ -6,11 +6,11 @@ registered under their own names; tests compare the Spark job with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import aggregates, relational
-from orderflow.operators.windows import global_row_numbers, ranks
+from orderflow.operators.windows import global_row_numbers, ranks_within_groups
 from orderflow.session import load
 
 HIGH_VALUE_THRESHOLD = 3_000_000.0
@@ -235,34 +235,41 @@ def encode_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_revenue_report(spark: SparkSession, data_dir: str, statuses: tuple[str, ...] = ("F",), min_revenue: float = 1000.0) -> DataFrame:
     """Per line of fulfilled orders: order revenue, share, mean and ranks by line value.
 
-    Every window shares one partition key (the order), so Spark sorts once per
-    order and all windows run in that single pass.
+    Order totals are a grouped aggregate joined back to the lines, and the
+    ranks come from :func:`ranks_within_groups`, so even an order holding a
+    large share of all lines is spread over many tasks.
     """
     orders = load(spark, data_dir, "orders").where(F.col("o_orderstatus").isin(*statuses))
     items = load(spark, data_dir, "lineitem").select("l_orderkey", "l_extendedprice")
-    joined = orders.select("o_orderkey", "o_orderdate", "o_orderstatus").join(items, F.col("o_orderkey") == F.col("l_orderkey"))
-    by_order = Window.partitionBy("o_orderkey")
-    r = ranks(["o_orderkey"], [F.desc("l_extendedprice")])
-    out = joined.select(
-        "o_orderkey",
-        "o_orderdate",
-        "o_orderstatus",
-        "l_extendedprice",
-        F.round(F.sum("l_extendedprice").over(by_order), 2).alias("order_revenue"),
-        F.round(F.avg("l_extendedprice").over(by_order), 2).alias("avg_revenue"),
-        r["rnk"].alias("rnk"),
-        r["dense_rnk"].alias("dense_rnk"),
-        r["percent_rnk"].alias("percent_rnk"),
-        r["rn"].alias("rn"),
-    )
-    out = out.withColumn(
-        "pct_revenue", F.when(F.col("order_revenue") != 0, F.col("l_extendedprice") / F.col("order_revenue"))
+    joined = orders.select("o_orderkey", "o_orderdate", "o_orderstatus").join(items, F.col("o_orderkey") == F.col("l_orderkey")).drop("l_orderkey")
+    # money is summed as exact decimals, so rounding half-cents does not depend on summation order
+    price = F.col("l_extendedprice").cast("decimal(18,2)")
+    totals = joined.groupBy("o_orderkey").agg(
+        F.round(F.sum(price), 2).cast("double").alias("order_revenue"), F.round(F.avg(price), 2).cast("double").alias("avg_revenue")
     ).where(F.col("order_revenue") > min_revenue)
+    kept = joined.join(totals, "o_orderkey")
+    ranked = ranks_within_groups(kept, ["o_orderkey"], "l_extendedprice", descending=True)
+    out = ranked.withColumn("pct_revenue", F.when(F.col("order_revenue") != 0, F.col("l_extendedprice") / F.col("order_revenue")))
     return out.select(
         "o_orderkey", "o_orderdate", "o_orderstatus", "l_extendedprice", "order_revenue", "pct_revenue", "avg_revenue", "rnk", "dense_rnk", "percent_rnk", "rn"
     )
 
 
+# All columns but the row number, whose order among tied lines is open.
+ORDER_REVENUE_REPORT_RANKS_SQL = """
+with j as (select o.o_orderkey, o.o_orderdate, o.o_orderstatus, l.l_extendedprice
+           from orders o join lineitem l on o.o_orderkey = l.l_orderkey where o.o_orderstatus = 'F'),
+c as (select o_orderkey, sum(round(l_extendedprice * 100)::bigint) as cents, count(l_extendedprice) as n from j group by o_orderkey),
+t as (select o_orderkey, cents / 100.0 as order_revenue, ((2 * cents + n) // (2 * n)) / 100.0 as avg_revenue
+      from c where cents > 100000)
+select j.o_orderkey, j.o_orderdate, j.o_orderstatus, j.l_extendedprice, t.order_revenue,
+  case when t.order_revenue <> 0 then j.l_extendedprice / t.order_revenue end as pct_revenue, t.avg_revenue,
+  cast(rank() over w as integer) as rnk, cast(dense_rank() over w as integer) as dense_rnk, percent_rank() over w as percent_rnk
+from j join t on j.o_orderkey = t.o_orderkey
+window w as (partition by j.o_orderkey order by j.l_extendedprice desc)
+"""
+
+
 def largest_demand_lines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k by quantity: each task keeps its k best, so only k rows per task move."""
     lines = load(spark, data_dir, "demand_lines").where(F.col("quantity").isNotNull())
@@ -289,15 +296,15 @@ group by 1 order by total desc nulls last, customer_id asc limit 5
 def customer_shipment_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by shipped quantity within each site.
 
-    The window runs on the aggregated (site, customer) table, one row per
-    pair, not on the actuals.
+    Ranks run on the aggregated (site, customer) table.  Sites are few, so each
+    is a hot group; :func:`ranks_within_groups` spreads a site over many tasks.
     """
     acts = load(spark, data_dir, "demand_actuals")
     totals = acts.groupBy(
         F.col("header_partcustomer_part_site").alias("site"), F.col("header_partcustomer_customer_id").alias("customer_id")
     ).agg(F.sum("quantity").alias("total"))
-    w = Window.partitionBy("site").orderBy(F.desc_nulls_last("total"))
-    return totals.select("site", "customer_id", "total", F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk"))
+    ranked = ranks_within_groups(totals, ["site"], "total", descending=True)
+    return ranked.select("site", "customer_id", "total", "rnk", "dense_rnk")
 
 
 CUSTOMER_SHIPMENT_RANK_SQL = """

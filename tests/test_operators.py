@@ -172,3 +172,31 @@ def test_sql_and_dataframe_forms_agree(spark):
 
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert bag(reports.high_value_customers(spark, d)) == bag(reports.high_value_customers_sql(spark, d))
+
+
+def test_ranks_within_groups_match_windows_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from orderflow.operators.windows import ranks_within_groups
+
+    rows = []
+    import random
+
+    rng = random.Random(3)
+    for i in range(4000):
+        g = "hot" if i % 3 else rng.choice(["a", "b", None])  # two thirds of rows in one group
+        v = None if rng.random() < 0.05 else float(rng.randint(0, 300))
+        rows.append((g, v, i))
+    df = spark.createDataFrame(rows, "g string, v double, id int")
+    got = ranks_within_groups(df, ["g"], "v", descending=True, partitions=9)
+    w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
+    want = df.select("g", "v", "id", F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk"), F.percent_rank().over(w).alias("percent_rnk"))
+    a = {r.id: (r.rnk, r.dense_rnk, round(r.percent_rnk, 12)) for r in got.collect()}
+    b = {r.id: (r.rnk, r.dense_rnk, round(r.percent_rnk, 12)) for r in want.collect()}
+    assert a == b
+    rn = {}
+    for r in got.collect():
+        rn.setdefault(r.g, []).append((r.rnk, r.rn))
+    for g, pairs in rn.items():
+        assert sorted(x for _, x in pairs) == list(range(1, len(pairs) + 1))
+        assert all(rk <= x for rk, x in pairs)

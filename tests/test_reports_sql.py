@@ -63,3 +63,16 @@ def test_job_matches_sql(spark, job, sql, folder):
         df = df.drop("row_no")
         sql = "select order_id, line, u_booked_date, modified_date from demand_lines"
     assert_same_rows(df, data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_revenue_report(spark, folder):
+    import os
+
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = reports.order_revenue_report(spark, data_dir)
+    per_order = df.groupBy("o_orderkey").agg(F.sort_array(F.collect_list("rn")).alias("rns"), F.count(F.lit(1)).alias("n"))
+    assert per_order.where(F.col("rns") != F.sequence(F.lit(1), F.col("n").cast("int"))).count() == 0
+    assert_same_rows(df.drop("rn"), data_dir, reports.ORDER_REVENUE_REPORT_RANKS_SQL)
