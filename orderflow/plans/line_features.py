@@ -30,6 +30,13 @@ def stamp_loaded_lines(spark: SparkSession, data_dir: str, user: str = LOADER_US
     )
 
 
+STAMP_LOADED_LINES_SQL = """
+select order_id, line, 'loader' as created_user, date '2026-01-31' as load_date,
+       timestamptz '2026-01-31 06:00:00+00' as load_ts
+from demand_lines
+"""
+
+
 def whole_number(c: str, type_name: str):
     """Integer text (surrounding spaces and leading zeros allowed) as a number; else null."""
     v = F.col(c)

@@ -793,3 +793,7 @@ select sales_item_id, itemaliasid from item_aliases
 union
 select sales_item_id, sales_item_id from salesitem_versions
 """
+
+EXPORT_ORDER_LINES_JSON_SQL = (
+    "select order_id, line, part_name, quantity, status, u_createdate from (" + CURRENT_ORDER_LINES_SQL + ")"
+)

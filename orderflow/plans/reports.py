@@ -280,6 +280,12 @@ def largest_demand_lines(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     )
 
 
+LARGEST_DEMAND_LINES_SQL = """
+select order_id, line, part_name, quantity, modified_date from demand_lines where quantity is not null
+order by quantity desc, order_id asc, line asc, modified_date desc nulls last limit 10
+"""
+
+
 def top_shipment_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     acts = load(spark, data_dir, "demand_actuals").where(F.col("header_partcustomer_customer_id").isNotNull())
     totals = acts.groupBy(F.col("header_partcustomer_customer_id").alias("customer_id")).agg(F.sum("quantity").alias("total"))

@@ -106,3 +106,13 @@ def cache_planning_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         release_tables(spark, cached)
     return spark.read.parquet(path)
+
+
+# Round trips return their input unchanged.
+COLUMNAR_ROUND_TRIP_SQL = "select * from demand_lines"
+BUCKET_ORDER_LINES_SQL = "select * from demand_lines"
+SAVE_PARTITIONED_ACTUALS_SQL = "select * from demand_actuals"
+
+CACHE_PLANNING_TABLES_SQL = " union all ".join(
+    f"select '{name}' as tablename, count(*) as rows from {name}" for name in LINKING_TABLES
+)

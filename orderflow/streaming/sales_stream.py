@@ -174,3 +174,15 @@ def stream_raw_lines_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         q.stop()
     return read_text_lines_csv(spark, f"{base}/out")
+
+
+STREAM_RUNNING_TOTALS_SQL = r"""
+select customerId, sum(amount) as total, avg(amount) as avg
+from (select string_split(value, ',')[2] as customerId,
+             case when regexp_full_match(trim(string_split(value, ',')[4]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                  then trim(string_split(value, ',')[4])::double end as amount
+      from sale_messages where topic = 'sales-csv')
+group by customerId
+"""
+
+STREAM_RAW_LINES_TO_FILES_SQL = "select value from sale_messages where topic = 'sales-csv'"
