@@ -40,9 +40,14 @@ def words(text: str | Column, sep: str = " ") -> Column:
 
 
 def word_count(df: DataFrame, text_col: str) -> DataFrame:
-    """Occurrences of each lower-cased word; null text gives no words."""
-    exploded = df.select(F.explode(words(text_col)).alias("w"))
-    return exploded.groupBy(F.lower("w").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    """Occurrences of each lower-cased word; null text gives no words.
+
+    Lower-casing never creates or removes a space, so each text is lower-cased
+    once before splitting.  Counts are combined per task before the shuffle,
+    so frequent words cost one partial row per task.
+    """
+    exploded = df.select(F.explode(words(F.lower(F.col(text_col)))).alias("word"))
+    return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def nth_highest_rows(df: DataFrame, keys: list[str], value: str, n: int = 2) -> DataFrame:
