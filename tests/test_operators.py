@@ -177,7 +177,7 @@ def test_sql_and_dataframe_forms_agree(spark):
 def test_ranks_within_groups_match_windows_with_a_hot_group(spark):
     from pyspark.sql import Window
 
-    from orderflow.operators.windows import ranks_within_groups
+    from orderflow.operators.windows import ranks_within_groups, spread_ranks
 
     rows = []
     import random
@@ -188,15 +188,19 @@ def test_ranks_within_groups_match_windows_with_a_hot_group(spark):
         v = None if rng.random() < 0.05 else float(rng.randint(0, 300))
         rows.append((g, v, i))
     df = spark.createDataFrame(rows, "g string, v double, id int")
-    got = ranks_within_groups(df, ["g"], "v", descending=True, partitions=9)
     w = Window.partitionBy("g").orderBy(F.desc_nulls_last("v"))
     want = df.select("g", "v", "id", F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk"), F.percent_rank().over(w).alias("percent_rnk"))
-    a = {r.id: (r.rnk, r.dense_rnk, round(r.percent_rnk, 12)) for r in got.collect()}
     b = {r.id: (r.rnk, r.dense_rnk, round(r.percent_rnk, 12)) for r in want.collect()}
-    assert a == b
-    rn = {}
-    for r in got.collect():
-        rn.setdefault(r.g, []).append((r.rnk, r.rn))
-    for g, pairs in rn.items():
-        assert sorted(x for _, x in pairs) == list(range(1, len(pairs) + 1))
-        assert all(rk <= x for rk, x in pairs)
+    for got in (
+        ranks_within_groups(df, ["g"], "v", descending=True, partitions=9, hot_rows=500),  # the hot group is spread
+        spread_ranks(df, ["g"], "v", descending=True, partitions=9),  # every group is spread
+        ranks_within_groups(df, ["g"], "v", descending=True),  # no group is large: plain windows
+    ):
+        rows_out = got.collect()
+        assert {r.id: (r.rnk, r.dense_rnk, round(r.percent_rnk, 12)) for r in rows_out} == b
+        rn = {}
+        for r in rows_out:
+            rn.setdefault(r.g, []).append((r.rnk, r.rn))
+        for pairs in rn.values():
+            assert sorted(x for _, x in pairs) == list(range(1, len(pairs) + 1))
+            assert all(rk <= x for rk, x in pairs)
