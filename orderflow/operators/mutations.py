@@ -30,11 +30,14 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str], order_col: st
 
     ``changes`` is first reduced to one row per key (the latest by
     ``order_col`` when given).  Untouched target rows keep their repeats.
-    Applying the same changes twice gives the same table.
+    Keys match null-safely, so a key holding a null is replaced like any
+    other and applying the same changes twice gives the same table.
     """
     if order_col is not None:
         changes = latest_by_key(changes, keys, order_col)
-    kept = target.join(changes.select(*keys).distinct(), on=keys, how="left_anti")
+    changed = changes.select(*keys).distinct().alias("_c")
+    cond = [F.col("_t." + k).eqNullSafe(F.col("_c." + k)) for k in keys]
+    kept = target.alias("_t").join(changed, cond, "left_anti").select(*[F.col("_t." + c).alias(c) for c in target.columns])
     return kept.unionByName(changes.select(*target.columns))
 
 

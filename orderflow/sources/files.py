@@ -109,8 +109,13 @@ def write_text_lines_csv(df: DataFrame, path: str, mode: str = "append") -> None
 
 
 def read_text_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read back :func:`write_text_lines_csv`: every line, empty ones as empty text.
+
+    The null marker is a control character no text line carries, so a quoted
+    empty field stays empty text.
+    """
     return spark.read.schema("value string").options(
-        header=False, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        header=False, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="\u0000"
     ).csv(path)
 
 

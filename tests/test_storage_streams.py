@@ -106,3 +106,37 @@ def test_running_totals_restart_neither_loses_nor_repeats(spark, tmp_path):
     want = want.select("customerId", "total", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg"))
     same_multiset(want, got)
     assert {r.customerId: r.total for r in got.collect()}["c1"] == 1.5 + 4.5 + 7.5 + 7.0
+
+
+def test_raw_line_archive_restart_neither_loses_nor_repeats(spark, tmp_path):
+    """Lines arriving in two files with a stop and restart in between, read back once each."""
+    schema = "topic string, partition int, offset bigint, msg_key string, value string, ts timestamp"
+    # made-up messages for the test, including a quoted field, spaces and an empty payload
+    first = [("sales-csv", 0, i, None, f"{i},7,1,{i}.25", None) for i in range(6)]
+    second = [
+        ("sales-csv", 0, 6, None, ' 6 ,"x,y", 1 ,2 ', None),
+        ("sales-csv", 0, 7, None, "", None),
+        ("sales-json", 0, 8, None, '{"a": 1}', None),
+        ("sales-csv", 0, 9, None, "0,7,1,0.25", None),
+    ]
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    empty_schema = spark.createDataFrame([], schema).schema
+
+    def run_once():
+        lines = sales_stream.stream_files(spark, src + "/*", empty_schema).where(F.col("topic") == "sales-csv").select("value")
+        q = sales_stream.start_file_sink(
+            lines, out, ckpt, fmt="csv", header="false", quoteAll="true", escape='"',
+            ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        )
+        q.awaitTermination()
+
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src + "/a")
+    run_once()
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(src + "/b")
+    run_once()
+    run_once()
+    from orderflow.sources.files import read_text_lines_csv
+
+    got = Counter(r.value for r in read_text_lines_csv(spark, out).collect())
+    want = Counter(r[4] for r in first + second if r[0] == "sales-csv")
+    assert got == want
