@@ -797,3 +797,72 @@ select sales_item_id, sales_item_id from salesitem_versions
 EXPORT_ORDER_LINES_JSON_SQL = (
     "select order_id, line, part_name, quantity, status, u_createdate from (" + CURRENT_ORDER_LINES_SQL + ")"
 )
+
+# Statements of the staging, linking and allocation stages over a written
+# ``sliorders`` table (whose values for tied keys are open) and the input tables.
+STAGE_FROM_SLIORDERS_SQL = """
+with af as (select sales_item_id, itemaliasid from item_aliases
+            union select sales_item_id, sales_item_id from salesitem_versions)
+select distinct s.order_id, s.line as line_id, s.part_name as sli, r.pli, r.itemid, r.qty_per, s.quantity, s.closed_quantity
+from sliorders s join af on af.sales_item_id = s.part_name join linking_rules r on r.itemid = af.itemaliasid
+"""
+
+ORDER_PLIS_FROM_STAGE_SQL = """
+with need as (select pli, count(distinct itemid) as n from linking_rules group by pli),
+have as (select order_id, pli, count(distinct itemid) as n, min(line_id) as lineid from stage group by 1, 2)
+select h.order_id as orderid, h.pli as pliid, h.lineid, null::double as pliqty, null::double as closed_pliqty
+from have h join need n on n.pli = h.pli and n.n = h.n
+"""
+
+SEED_FROM_STAGE_SQL = """
+select distinct st.order_id as orderid, st.pli as pliid, st.itemid from stage st
+where exists (select 1 from order_plis o where o.orderid = st.order_id and o.pliid = st.pli)
+"""
+
+ALLOCATION_FROM_STAGE_SQL = """
+with s as (select order_id as orderid, pli as pliid, itemid, line_id, quantity, closed_quantity,
+                  case when qty_per <> 0 then qty_per end as qp, qty_per from stage),
+g as (select orderid, pliid, itemid, max(line_id) as lineid,
+        case when min(qp) = max(qp) and count(qty_per) = count(*) then floor(sum(quantity) / min(qp))
+             else floor(sum(quantity / qp)) end as available_quantity,
+        case when min(qp) = max(qp) and count(qty_per) = count(*) then floor(sum(closed_quantity) / min(qp))
+             else floor(sum(closed_quantity / qp)) end as available_closed_quantity
+      from s group by 1, 2, 3),
+prio as (select pli as pliid, min(priority) as p from linking_rules group by 1),
+rk as (select orderid, pliid, dense_rank() over (partition by orderid order by p) as plirank
+       from (select distinct orderid, pliid from seed) d left join prio using (pliid))
+select seed.orderid, seed.pliid, seed.itemid, g.lineid, g.available_quantity, g.available_closed_quantity,
+       cast(rk.plirank as integer) as plirank
+from seed left join g using (orderid, pliid, itemid) left join rk using (orderid, pliid)
+"""
+
+OVERLAP_FROM_ALLOCATION_SQL = """
+with j as (select st.order_id, st.sli from stage st join allocation a on st.order_id = a.orderid and st.pli = a.pliid
+           and st.itemid = a.itemid and st.line_id = a.lineid),
+c as (select order_id, sli from j group by 1, 2 having count(*) > 1)
+select distinct st.order_id as orderid, st.pli as pliid from stage st join c using (order_id, sli)
+where exists (select 1 from order_plis o where o.orderid = st.order_id and o.pliid = st.pli)
+"""
+
+PLI_QUANTITIES_FROM_ALLOCATION_SQL = """
+select o.orderid, o.pliid, o.lineid, m.pliqty, m.closed_pliqty
+from order_plis o
+left join (select orderid, pliid, min(available_quantity) as pliqty, min(available_closed_quantity) as closed_pliqty
+           from allocation group by 1, 2) m using (orderid, pliid)
+where not exists (select 1 from overlap v where v.orderid = o.orderid and v.pliid = o.pliid)
+"""
+
+LINKS_FROM_AWARDS_SQL = """
+with links as (
+  select orderid, pliid, lineid, pliqty, closed_pliqty, 0 as v from order_plis
+  union all select orderid, pliid, lineid, pliqty, closed_pliqty, 1 from pli_quantities
+  union all select orderid, pliid, lineid, pliqty, closed_pliqty, 2 from awards),
+best as (select * from links qualify row_number() over (partition by lineid, orderid, pliid order by v desc) = 1)
+select orderid, pliid, lineid, coalesce(pliqty, 0) as pliqty, coalesce(closed_pliqty, 0) as closed_pliqty from best b
+where not (b.pliqty is null and exists (select 1 from seed s where s.orderid = b.orderid and s.pliid = b.pliid))
+"""
+
+FINAL_LINKS_SQL = """
+select orderid, pliid, lineid, pliqty, closed_pliqty from purged
+qualify row_number() over (partition by orderid, pliid order by pliqty desc, lineid asc) = 1
+"""

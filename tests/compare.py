@@ -16,11 +16,14 @@ TABLES = [
 ]
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+def duckdb_rows(data_dir: str, sql: str, extra: dict | None = None) -> list[tuple]:
+    """Run ``sql`` with every table of ``data_dir`` as a view, plus ``extra`` pandas frames."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for name, frame in (extra or {}).items():
+        con.register(name, frame)
     return con.execute(sql).fetchall()
 
 
@@ -48,12 +51,12 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, columns: list[str] | None = None) -> None:
+def assert_same_rows(spark_df, data_dir: str, sql: str, columns: list[str] | None = None, extra: dict | None = None) -> None:
     """The two results hold the same rows as a multiset (order ignored)."""
     if columns:
         spark_df = spark_df.select(*columns)
     got = Counter(spark_rows(spark_df))
-    want = Counter(tuple(norm(x) for x in r) for r in duckdb_rows(data_dir, sql))
+    want = Counter(tuple(norm(x) for x in r) for r in duckdb_rows(data_dir, sql, extra))
     if got != want:
         extra = list((got - want).elements())[:5]
         missing = list((want - got).elements())[:5]

@@ -102,3 +102,45 @@ def test_linking_keys_are_unique(spark):
     # every historical line key ends up in sliorders with historical values
     hist_keys = run.historical.select("order_id", "line").distinct()
     assert hist_keys.join(sli.where(F.col("status") == "historical"), ["order_id", "line"], "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_linking_stages_against_sql_over_written_tables(spark, folder):
+    """Each stage after ``sliorders`` against SQL over the tables the earlier stages wrote."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    run = linking.LinkingRun.load(spark, data_dir, keep=linking.LinkingRun.written(spark))
+
+    def frame(df):
+        return df.toPandas()
+
+    views = {"sliorders": frame(run.sliorders.select("order_id", "line", "part_name", "quantity", "closed_quantity"))}
+    assert_same_rows(run.stage, data_dir, linking.STAGE_FROM_SLIORDERS_SQL, extra=views)
+    views["stage"] = frame(run.stage)
+    assert_same_rows(run.order_plis, data_dir, linking.ORDER_PLIS_FROM_STAGE_SQL, extra=views)
+    views["order_plis"] = frame(run.order_plis)
+    assert_same_rows(run.seed, data_dir, linking.SEED_FROM_STAGE_SQL, extra=views)
+    views["seed"] = frame(run.seed)
+    assert_same_rows(run.allocation, data_dir, linking.ALLOCATION_FROM_STAGE_SQL, extra=views)
+    views["allocation"] = frame(run.allocation)
+    assert_same_rows(run.overlap, data_dir, linking.OVERLAP_FROM_ALLOCATION_SQL, extra=views)
+    views["overlap"] = frame(run.overlap)
+    assert_same_rows(run.pli_quantities, data_dir, linking.PLI_QUANTITIES_FROM_ALLOCATION_SQL, extra=views)
+    views["pli_quantities"] = frame(run.pli_quantities)
+
+    competing = run.allocation.join(run.overlap, ["orderid", "pliid"], "left_semi")
+    rows = [tuple(r) for r in competing.select("orderid", "pliid", "itemid", "lineid", "available_quantity", "available_closed_quantity", "plirank").collect()]
+    awards = sorted(tuple(r) for r in run.awards.collect())
+    assert awards == allocate_loop(rows)
+
+    views["awards"] = frame(run.awards)
+    assert_same_rows(run.purged_unallocated, data_dir, linking.LINKS_FROM_AWARDS_SQL, extra=views)
+    views["purged"] = frame(run.purged_unallocated)
+    final = run.orderspli
+    assert final.count() == final.select("orderid", "pliid").distinct().count()
+    got = {(r.orderid, r.pliid): (r.lineid, r.pliqty, r.closed_pliqty) for r in final.collect()}
+    from tests.compare import duckdb_rows
+
+    want = {(r[0], r[1]): (r[2], r[3], r[4]) for r in duckdb_rows(data_dir, linking.FINAL_LINKS_SQL, views)}
+    assert got.keys() == want.keys()
+    for k in got:
+        assert got[k][0] == want[k][0] and got[k][1] == want[k][1]
