@@ -144,3 +144,40 @@ def test_linking_stages_against_sql_over_written_tables(spark, folder):
     assert got.keys() == want.keys()
     for k in got:
         assert got[k][0] == want[k][0] and got[k][1] == want[k][1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_consolidated_lines_against_python(spark, folder):
+    """``sliorders`` rebuilt in Python for keys whose standing rows are unique."""
+    import datetime as dt
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    run = linking.LinkingRun.load(spark, data_dir)
+    cols = linking.SLIORDER_COLUMNS
+    current, hist = {}, {}
+    for r in run.current_with_modified.collect():
+        d = r.asDict()
+        k = (d["order_id"], d["line"])
+        t = d.pop("modified_date") or dt.datetime.min
+        if k not in current or t > current[k][0]:
+            current[k] = (t, [d])
+        elif t == current[k][0]:
+            current[k][1].append(d)
+    for r in run.historical.collect():
+        hist.setdefault((r.order_id, r.line), []).append(r.asDict())
+    got = {(r.order_id, r.line): r.asDict() for r in linking.consolidate_order_lines_of(run.current_with_modified, run.historical).collect()}
+    assert set(got) == set(current) | set(hist)
+    checked = 0
+    for k, row in got.items():
+        cur = current.get(k, (None, []))[1]
+        hs = hist.get(k, [])
+        if len({tuple(sorted(c.items())) for c in cur}) > 1 or len({tuple(sorted(h.items())) for h in hs}) > 1:
+            continue  # the standing row is not unique; its values are open
+        want = {c: None for c in cols}
+        if cur:
+            want.update(cur[0])
+        if hs:
+            want.update(hs[0])
+        assert {c: row[c] for c in cols} == {c: want[c] for c in cols}
+        checked += 1
+    assert checked > 0
