@@ -193,3 +193,36 @@ from sale_messages
 where not (topic = 'sales-csv' and (starts_with(value, 'transactionId') or starts_with(value, 'Count')))
 group by topic, value having count(*) > 1
 """
+
+
+def daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of arrival: sales, amount and distinct customers, counting each sale once.
+
+    Valid delimited sales (with an id and an amount) are deduplicated by
+    transaction id, keeping the earliest arrival, so broker redeliveries do not
+    count twice.  Both steps are mergeable aggregates combined per task.
+    """
+    from orderflow.functions.dates import utc_day
+
+    msgs = topic_values(load(spark, data_dir, "sale_messages"), CSV_TOPIC)
+    sales = parse_sales_lines(msgs, keep=["ts"]).where(F.col("transactionId").isNotNull() & F.col("amountPaid").isNotNull())
+    first = sales.groupBy("transactionId").agg(F.min(F.struct("ts", "amountPaid", "customerId")).alias("_f"))
+    return first.groupBy(utc_day("_f.ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("_f.amountPaid").alias("total_amount"),
+        F.countDistinct("_f.customerId").alias("customers"),
+    )
+
+
+DAILY_SALES_TOTALS_SQL = """
+with s as (
+  select ts, try_cast(trim(string_split(value, ',')[1]) as bigint) as tid,
+         try_cast(trim(string_split(value, ',')[2]) as integer) as cid,
+         try_cast(trim(string_split(value, ',')[4]) as double) as amt
+  from sale_messages
+  where topic = 'sales-csv' and not starts_with(value, 'transactionId') and not starts_with(value, 'Count')),
+f as (select tid, min(ts) as ts, arg_min(amt, ts) as amt, arg_min(cid, ts) as cid
+      from s where tid is not null and amt is not null group by tid)
+select timezone('UTC', ts)::date as day, count(*) as sales, sum(amt) as total_amount, count(distinct cid) as customers
+from f group by 1
+"""

@@ -13,6 +13,7 @@ PAIRS = [
     (sales.second_highest_sale_per_customer, sales.SECOND_HIGHEST_SALE_PER_CUSTOMER_SQL),
     (sales.topic_lookback_sales, sales.TOPIC_LOOKBACK_SALES_SQL),
     (sales.redelivered_sales_messages, sales.REDELIVERED_SALES_MESSAGES_SQL),
+    (sales.daily_sales_totals, sales.DAILY_SALES_TOTALS_SQL),
 ]
 
 
