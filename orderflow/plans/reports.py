@@ -36,9 +36,13 @@ where t.total >= 3000000
 
 
 def lines_per_sales_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand lines per sales item, largest first: shows which items are hot keys."""
+    """Demand lines per sales item: shows which items are hot keys.
+
+    The result is unordered (sorting it would add a range shuffle); readers
+    wanting the largest first sort the small result themselves.
+    """
     lines = load(spark, data_dir, "demand_lines")
-    return lines.groupBy("part_name").agg(F.count(F.lit(1)).alias("lines")).orderBy(F.desc("lines"), "part_name")
+    return lines.groupBy("part_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
 LINES_PER_SALES_ITEM_SQL = "select part_name, count(*) as lines from demand_lines group by part_name"
