@@ -608,8 +608,9 @@ class LinkingRun:
         return self.keep("orderspli", purge_duplicates_of(self.purged_unallocated))
 
     @staticmethod
-    def written(spark: SparkSession) -> Callable[[str, DataFrame], DataFrame]:
-        base = run_dir(spark, "order_linking")
+    def written(spark: SparkSession, base: str | None = None) -> Callable[[str, DataFrame], DataFrame]:
+        """Write each stage table under ``base`` (a fresh run folder by default) and read it back."""
+        base = base or run_dir(spark, "order_linking")
 
         def keep(name: str, df: DataFrame) -> DataFrame:
             path = f"{base}/{name}"
@@ -619,14 +620,17 @@ class LinkingRun:
         return keep
 
 
-def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame]) -> tuple[LinkingRun, DataFrame]:
+def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_path: str | None = None) -> tuple[LinkingRun, DataFrame]:
     """Run every stage, writing each table, and return the run with its audit.
 
     One audit row per written table: name, elapsed time, row count of the
     final version, success flag, message and time of the record.  The run
     stops at the first failed stage, which is recorded with status false.
+    The audit rows are appended to the audit table at ``audit_path`` (by
+    default ``link_audit`` inside the run's folder).
     """
-    run = LinkingRun(tables, keep=LinkingRun.written(spark))
+    base = run_dir(spark, "order_linking")
+    run = LinkingRun(tables, keep=LinkingRun.written(spark, base))
     audit = StageAudit()
     stages = [
         ("sliorders", lambda: run.sliorders),
@@ -644,7 +648,9 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame]) -> tupl
         except Exception as exc:  # the failure is the audit row's content
             audit.record(name, started, None, False, f"{type(exc).__name__}: {str(exc)[:500]}")
             break
-    return run, audit.to_frame(spark)
+    path = audit_path or f"{base}/link_audit"
+    audit.to_frame(spark).write.mode("append").parquet(path)
+    return run, spark.read.parquet(path)
 
 
 # --------------------------------------------------------------------------- jobs

@@ -181,3 +181,22 @@ def test_consolidated_lines_against_python(spark, folder):
         assert {c: row[c] for c in cols} == {c: want[c] for c in cols}
         checked += 1
     assert checked > 0
+
+
+def test_linking_audit_appends_and_stops_at_a_failure(spark, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    tables = {t: spark.read.parquet(f"{data_dir}/{t}.parquet") for t in linking.LINKING_TABLES}
+    audit_path = str(tmp_path / "audit")
+    run, audit = linking.run_order_linking(spark, tables, audit_path)
+    rows = {r.tablename: r for r in audit.collect()}
+    assert set(rows) == {"sliorders", "itemalias_final", "plilinking_stage", "orderspli_allocation", "orderspli"}
+    assert all(r.status for r in rows.values())
+    assert rows["orderspli"]["count"] == run.orderspli.count()
+    assert rows["orderspli_allocation"]["count"] == run.seed.count()
+    # a stage that cannot run: the rules table lacks the item column
+    broken = dict(tables, linking_rules=tables["linking_rules"].drop("itemid"))
+    _, audit2 = linking.run_order_linking(spark, broken, audit_path)
+    after = audit2.collect()
+    assert len(after) == 5 + 3
+    failed = [r for r in after if not r.status]
+    assert [r.tablename for r in failed] == ["plilinking_stage"] and failed[0]["count"] is None
