@@ -63,9 +63,13 @@ def upsert_columns(target: DataFrame, changes: DataFrame, keys: list[str]) -> Da
     return joined.select(*out)
 
 
-def delete_by_key(target: DataFrame, doomed: DataFrame, on: list[str] | Column, doomed_keys: list[str] | None = None) -> DataFrame:
-    """Remove target rows whose key is listed in ``doomed`` (a left anti join)."""
-    if isinstance(on, list) and doomed_keys is None:
+def delete_by_key(target: DataFrame, doomed: DataFrame, on: list[str] | Column) -> DataFrame:
+    """Remove target rows whose key is listed in ``doomed`` (a left anti join).
+
+    ``on`` is a list of shared key names (the doomed keys are made distinct
+    first) or a join condition between the two tables.
+    """
+    if isinstance(on, list):
         return target.join(doomed.select(*on).distinct(), on=on, how="left_anti")
     return target.join(doomed, on=on, how="left_anti")
 

@@ -45,7 +45,7 @@ def blocked_orders(orders: DataFrame) -> DataFrame:
 def delete_blocked_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load(spark, data_dir, "demand_lines")
     doomed = blocked_orders(load(spark, data_dir, "demand_orders"))
-    remaining = mutations.delete_by_key(lines, doomed, lines.order_id == doomed.id, doomed_keys=["id"])
+    remaining = mutations.delete_by_key(lines, doomed, lines.order_id == doomed.id)
     return write_version(remaining, "demand_lines")
 
 
