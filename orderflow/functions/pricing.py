@@ -21,11 +21,13 @@ def _col(c: str | Column) -> Column:
 
 
 def tiered_discount(amount: str | Column) -> Column:
+    """Discount of a sale: 10% below the break point, 20% from it upwards; null stays null."""
     a = _col(amount)
     return F.when(a < DISCOUNT_BREAK, a * DISCOUNT_LOW_RATE).otherwise(a * DISCOUNT_HIGH_RATE)
 
 
 def spend_tier(amount: str | Column) -> Column:
+    """Spend tier of a sale: ExtraPrime above 2500, Prime from 1000 to 2500, otherwise NonPrime."""
     a = _col(amount)
     return (
         F.when(a > EXTRA_PRIME_ABOVE, F.lit("ExtraPrime"))
@@ -35,8 +37,10 @@ def spend_tier(amount: str | Column) -> Column:
 
 
 def with_tax(amount: str | Column) -> Column:
+    """Amount plus the flat tax."""
     return _col(amount) + TAX_AMOUNT
 
 
 def plus_surcharge(amount: str | Column) -> Column:
+    """Amount plus the flat surcharge."""
     return _col(amount) + SURCHARGE

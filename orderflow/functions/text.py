@@ -42,6 +42,7 @@ def keyword_pattern(words: list[str]) -> str:
 
 
 def mask_keywords(c: str | Column, words: list[str], token: str) -> Column:
+    """Replace every case-insensitive match of the words by ``token``."""
     return F.regexp_replace(_col(c), keyword_pattern(words), token)
 
 

@@ -38,6 +38,7 @@ def discount_series(amount: pd.Series) -> pd.Series:
 
 
 def amount_with_tax_series(amount: pd.Series, tax: pd.Series) -> pd.Series:
+    """Amount plus tax, element by element (nulls stay null)."""
     return amount + tax
 
 

@@ -44,6 +44,7 @@ def whole_number(c: str, type_name: str):
 
 
 def cast_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase-order fields as integers and quantity truncated to int, bad values null instead of failing."""
     lines = load(spark, data_dir, "demand_lines")
     q = F.col("quantity")
     return lines.select(
@@ -65,6 +66,7 @@ from demand_lines
 
 
 def clean_line_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines with no quantity, original quantity or status; fill the rest and fix the status spelling."""
     lines = load(spark, data_dir, "demand_lines").select("order_id", "line", "modified_date", "quantity", "u_orig_quantity", "status")
     kept = lines.na.drop(how="all", subset=["quantity", "u_orig_quantity", "status"])
     filled = kept.na.fill({"quantity": 0.0, "u_orig_quantity": 0.0, "status": "UNKNOWN"})
@@ -80,6 +82,7 @@ where not (quantity is null and u_orig_quantity is null and status is null)
 
 
 def quantity_band(q):
+    """Quantity band: none, return, small, medium or large."""
     return (
         F.when(q.isNull(), "none")
         .when(q < 0, "return")
@@ -90,6 +93,7 @@ def quantity_band(q):
 
 
 def shipped_line_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped lines outside stock transfers, with a quantity band, for shipment reviews."""
     lines = load(spark, data_dir, "demand_lines")
     shipped = F.lower(F.trim("status")).isin("historical", "shipment")
     transfer = F.lower("order_type").startswith("sto")
@@ -117,6 +121,7 @@ def line_quantity_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_order_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned status and order type, zero-padded line, title-cased and transliterated part names."""
     lines = load(spark, data_dir, "demand_lines")
     return lines.select(
         "order_id",
@@ -141,6 +146,7 @@ from demand_lines
 
 
 def color_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour words in part names: masked text, first match and one flag per colour."""
     parts = load(spark, data_dir, "part")
     flags = text.keyword_flags("p_name", text.SIMPLE_COLORS)
     return parts.select(
@@ -165,6 +171,7 @@ from part
 
 
 def parse_actual_ship_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text ship dates of actuals as dates and epoch seconds; anything but month/day/year is null."""
     acts = load(spark, data_dir, "demand_actuals")
     day = dates.parse_us_date("date")
     return acts.select("u_order", "u_line", "date", day.alias("ship_date"), dates.date_epoch_seconds(day).alias("ship_epoch"))
@@ -178,6 +185,7 @@ from (select *, case when regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4
 
 
 def order_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar features of each line in UTC: booking day text, shifted request days, day gap, year, ISO week."""
     lines = load(spark, data_dir, "demand_lines")
     booked = dates.utc_day("u_booked_date")
     req = dates.utc_day("requestdate")
@@ -209,6 +217,7 @@ RECENT_AS_OF = dt.date(2025, 12, 31)
 
 
 def recent_demand_lines(spark: SparkSession, data_dir: str, as_of: dt.date = RECENT_AS_OF, days: int = 30, months: int = 2) -> DataFrame:
+    """Lines booked in the last 30 days or since the first of the month two months back."""
     lines = load(spark, data_dir, "demand_lines")
     booked = dates.utc_day("u_booked_date")
     flagged = lines.select(
@@ -234,6 +243,7 @@ SHIP_ZONE = "Asia/Kolkata"
 
 
 def local_ship_times(spark: SparkSession, data_dir: str, zone: str = SHIP_ZONE) -> DataFrame:
+    """Actual ship times as India wall-clock text, to the second."""
     lines = load(spark, data_dir, "demand_lines").where(F.col("u_actual_ship_date").isNotNull())
     return lines.select("order_id", "line", "u_actual_ship_date", dates.format_in_zone("u_actual_ship_date", zone).alias("ship_local"))
 
@@ -246,6 +256,7 @@ from demand_lines where u_actual_ship_date is not null
 
 
 def workorder_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work-order token and suffix, a line reference and joined tags per line."""
     lines = load(spark, data_dir, "demand_lines")
     return lines.select(
         "order_id",

@@ -368,6 +368,7 @@ def pli_ranks(seed: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rank_order_plis_of(seed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Allocation rows with the dense rank of their PLI within the order."""
     return seed.select(*ALLOCATION_KEY).join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
 
 
@@ -657,71 +658,87 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
 
 
 def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current demand lines eligible for linking (the current part of ``sliorders``)."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).current
 
 
 def historical_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment actuals turned into historical order lines (the historical part of ``sliorders``)."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).historical
 
 
 def consolidate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed ``sliorders`` table, written as a new version."""
     run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
     return run.sliorders
 
 
 def item_alias_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``itemalias_final`` table, written as a new version."""
     run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
     return run.alias_final
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``plilinking_stage`` table, written as a new version."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).stage
 
 
 def order_plis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PLIs linked to each order (first version of ``orderspli``)."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).order_plis
 
 
 def seed_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One allocation row per order, linked PLI and rule item."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).seed
 
 
 def available_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Available open and closed PLI units per allocation row."""
     run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
     return available_quantities_of(run.seed, run.stage)
 
 
 def assign_allocation_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Representative (largest) line of each allocation row."""
     run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
     return assign_allocation_line_of(run.seed, run.stage)
 
 
 def rank_order_plis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each allocation row's PLI within its order."""
     run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
     return rank_order_plis_of(run.seed, run.t("linking_rules"))
 
 
 def overlapping_plis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PLIs of each order that compete for one sales item."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).overlap
 
 
 def pli_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities of PLIs that compete with no other PLI of their order."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).pli_quantities
 
 
 def allocate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities awarded to competing PLIs in rank order."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).awards
 
 
 def link_by_bom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links from the planning bill of materials for lines without a staged row."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).bom_links
 
 
 def purge_unallocated_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``orderspli`` after all upserts, without unallocated links, nulls zeroed."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).purged_unallocated
 
 
 def purge_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final ``orderspli``: one link per order and PLI."""
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).orderspli
 
 

@@ -24,6 +24,7 @@ def high_value_customers_of(orders: DataFrame, customer: DataFrame, threshold: f
 
 
 def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose total order value reaches 3,000,000, with their names."""
     return high_value_customers_of(load(spark, data_dir, "orders"), load(spark, data_dir, "customer"))
 
 
@@ -49,6 +50,7 @@ LINES_PER_SALES_ITEM_SQL = "select part_name, count(*) as lines from demand_line
 
 
 def quantity_stats_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity statistics per site and business unit (nulls form their own groups)."""
     lines = load(spark, data_dir, "demand_lines")
     return aggregates.group_stats(lines, ["part_site", "u_business_unit"], "quantity")
 
@@ -61,6 +63,7 @@ from demand_lines group by part_site, u_business_unit
 
 
 def customers_per_sales_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers that received shipments of each sales item."""
     acts = load(spark, data_dir, "demand_actuals")
     return acts.groupBy("header_partcustomer_part_name").agg(
         F.countDistinct("header_partcustomer_customer_id").alias("customers")
@@ -74,6 +77,7 @@ from demand_actuals group by header_partcustomer_part_name
 
 
 def order_sales_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the sorted distinct sales items of its lines."""
     lines = load(spark, data_dir, "demand_lines")
     return lines.groupBy("order_id").agg(aggregates.sorted_set("part_name").alias("items"))
 
@@ -85,6 +89,7 @@ from demand_lines group by order_id
 
 
 def busy_sales_items(spark: SparkSession, data_dir: str, min_lines: int = 100) -> DataFrame:
+    """Sales items with at least ``min_lines`` demand lines, with their total quantity."""
     lines = load(spark, data_dir, "demand_lines")
     return (
         lines.groupBy("part_name")
@@ -127,6 +132,7 @@ from demand_actuals group by header_partcustomer_part_site
 
 
 def quantity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of line quantities."""
     q = F.col("quantity")
     return load(spark, data_dir, "demand_lines").agg(
         F.count(q).alias("n"), F.avg(q).alias("mean"), F.stddev_samp(q).alias("stddev"), F.min(q).alias("min_qty"), F.max(q).alias("max_qty")
@@ -140,6 +146,7 @@ select count(quantity) as n, avg(quantity) as mean, stddev_samp(quantity) as std
 
 
 def smallest_line_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the smallest quantity and the smallest line holding it."""
     lines = load(spark, data_dir, "demand_lines")
     best = aggregates.group_argmin(lines, ["order_id"], "quantity", "line")
     return best.select("order_id", F.col("quantity").alias("min_qty"), "line")
@@ -154,6 +161,7 @@ group by m.order_id, m.min_qty
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each lower-cased, single-space-separated word across all documents."""
     return aggregates.word_count(load(spark, data_dir, "documents"), "text")
 
 
@@ -181,6 +189,7 @@ select u_business_unit, count(*) as rows, count(quantity) as non_null from deman
 
 
 def distinct_customer_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer and customer-site pairs of the order headers."""
     return load(spark, data_dir, "demand_orders").select("customer_id", "customer_site").distinct()
 
 
@@ -201,6 +210,7 @@ def order_alias_sets_of(lines: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def order_alias_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, the sorted item aliases of its lines and whether GEAR is among them."""
     return order_alias_sets_of(load(spark, data_dir, "demand_lines"), load(spark, data_dir, "item_aliases"))
 
 
@@ -214,6 +224,7 @@ group by d.order_id
 
 
 def explode_order_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order and item alias."""
     sets = order_alias_sets(spark, data_dir)
     return sets.select("order_id", F.explode("aliases").alias("itemaliasid"))
 
@@ -291,6 +302,7 @@ order by quantity desc, order_id asc, line asc, modified_date desc nulls last li
 
 
 def top_shipment_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` customers with the largest shipped quantity (ties by smaller id)."""
     acts = load(spark, data_dir, "demand_actuals").where(F.col("header_partcustomer_customer_id").isNotNull())
     totals = acts.groupBy(F.col("header_partcustomer_customer_id").alias("customer_id")).agg(F.sum("quantity").alias("total"))
     return totals.orderBy(F.desc_nulls_last("total"), F.asc("customer_id")).limit(k)
@@ -329,6 +341,7 @@ from t
 
 
 def global_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every demand line numbered 1..n in booking order."""
     lines = load(spark, data_dir, "demand_lines").select("order_id", "line", "u_booked_date", "modified_date")
     order = [F.asc_nulls_first(c) for c in ("u_booked_date", "order_id", "line", "modified_date")]
     numbered = global_row_numbers(lines, order)
@@ -343,6 +356,7 @@ from demand_lines
 
 
 def suppliers_of_parts(spark: SparkSession, data_dir: str, word: str = "green") -> DataFrame:
+    """Suppliers of parts whose name mentions ``word``, through the part-supplier pairs of order lines."""
     parts = load(spark, data_dir, "part").where(F.col("p_name").contains(word)).select("p_partkey", "p_name")
     bridge = load(spark, data_dir, "lineitem").select("l_partkey", "l_suppkey")
     sup = load(spark, data_dir, "supplier").select("s_suppkey", "s_name")
@@ -360,6 +374,7 @@ where contains(p.p_name, 'green')
 
 
 def order_lines_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line keys present in current demand and in shipment actuals."""
     lines = load(spark, data_dir, "demand_lines").select("order_id", "line")
     acts = load(spark, data_dir, "demand_actuals").select(F.col("u_order").alias("order_id"), F.col("u_line").alias("line"))
     # distinct first on both sides, so repeated keys collapse before the semi join's shuffle
@@ -372,6 +387,7 @@ select order_id, line from demand_lines intersect select u_order, u_line from de
 
 
 def order_lines_without_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line keys of current demand with no shipment actual."""
     lines = load(spark, data_dir, "demand_lines").select("order_id", "line")
     acts = load(spark, data_dir, "demand_actuals").select(F.col("u_order").alias("order_id"), F.col("u_line").alias("line"))
     return lines.distinct().subtract(acts.distinct())
@@ -383,6 +399,7 @@ select order_id, line from demand_lines except select u_order, u_line from deman
 
 
 def demand_vs_actual_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demanded against shipped quantity per order line, keys from either side."""
     lines = load(spark, data_dir, "demand_lines")
     acts = load(spark, data_dir, "demand_actuals")
     d = lines.groupBy("order_id", "line").agg(F.sum("quantity").alias("demand_qty"))
@@ -399,6 +416,7 @@ from d full outer join a on d.order_id = a.order_id and d.line = a.line
 
 
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers with no current demand line."""
     orders = load(spark, data_dir, "demand_orders")
     keys = load(spark, data_dir, "demand_lines").select("order_id", "order_type", "order_type_controlset").distinct()
     cond = (orders.id == keys.order_id) & (orders.type == keys.order_type) & (orders.type_controlset == keys.order_type_controlset)
@@ -413,6 +431,7 @@ where not exists (select 1 from demand_lines d where d.order_id = o.id and d.ord
 
 
 def lines_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand lines whose order header exists."""
     lines = load(spark, data_dir, "demand_lines")
     orders = load(spark, data_dir, "demand_orders").select("id", "type", "type_controlset").distinct()
     cond = (lines.order_id == orders.id) & (lines.order_type == orders.type) & (lines.order_type_controlset == orders.type_controlset)
@@ -427,6 +446,7 @@ where exists (select 1 from demand_orders o where d.order_id = o.id and d.order_
 
 
 def lines_with_part_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand lines with part type and reference part, lines without a part kept."""
     lines = load(spark, data_dir, "demand_lines").select("order_id", "line", "part_name", "part_site", "modified_date")
     parts = load(spark, data_dir, "plan_parts")
     joined = lines.join(parts, (lines.part_name == parts.name) & (lines.part_site == parts.site), "left")
@@ -440,6 +460,7 @@ from demand_lines d left join plan_parts p on d.part_name = p.name and d.part_si
 
 
 def actuals_with_one_current_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipment actuals whose order line has exactly one current demand row."""
     acts = load(spark, data_dir, "demand_actuals")
     lines = load(spark, data_dir, "demand_lines")
     return relational.where_match_count(acts, lines, [("u_order", "order_id"), ("u_line", "line")], 1)

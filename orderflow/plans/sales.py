@@ -39,6 +39,7 @@ CSV_EXPORT_SCHEMA = "transactionId string, customerId bigint, itemId bigint, amo
 
 
 def topic_values(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of one topic."""
     return messages.where(F.col("topic") == topic)
 
 
@@ -55,6 +56,7 @@ def delimited_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_discounts_and_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount, spend tier, amount with tax and with surcharge of each delimited sale."""
     sales = delimited_sales(spark, data_dir)
     a = F.col("amountPaid")
     return sales.select(
@@ -68,6 +70,7 @@ def sale_discounts_and_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_message_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total amount, number and largest amount of the delimited sales in the log."""
     sales = delimited_sales(spark, data_dir)
     return sales.agg(
         F.sum("amountPaid").alias("total_amount"), F.count(F.lit(1)).alias("sales"), F.max("amountPaid").alias("max_amount")
@@ -90,6 +93,7 @@ def topic_lookback_sales_of(messages: DataFrame, as_of: dt.datetime = LOOKBACK_A
 
 
 def topic_lookback_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV sales messages of the last 30 days before the as-of instant, decoded."""
     return topic_lookback_sales_of(load(spark, data_dir, "sale_messages"))
 
 

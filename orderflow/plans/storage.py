@@ -84,6 +84,7 @@ def cache_tables(spark: SparkSession, data_dir: str, names: list[str], level: St
 
 
 def release_tables(spark: SparkSession, cached: dict[str, DataFrame]) -> None:
+    """Drop the views and free the cached data of :func:`cache_tables`."""
     for name, df in cached.items():
         spark.catalog.dropTempView(name)
         df.unpersist()

@@ -23,10 +23,12 @@ def write_version(df: DataFrame, label: str) -> DataFrame:
 
 
 def latest_line_versions_of(lines: DataFrame) -> DataFrame:
+    """The latest version of each (order, line)."""
     return mutations.latest_by_key(lines, LINE_KEY, "modified_date")
 
 
 def latest_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order line: its latest version."""
     return latest_line_versions_of(load(spark, data_dir, "demand_lines"))
 
 
@@ -43,6 +45,7 @@ def blocked_orders(orders: DataFrame) -> DataFrame:
 
 
 def delete_blocked_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand lines of orders not blocked, written as the next table version."""
     lines = load(spark, data_dir, "demand_lines")
     doomed = blocked_orders(load(spark, data_dir, "demand_orders"))
     remaining = mutations.delete_by_key(lines, doomed, lines.order_id == doomed.id)
@@ -74,6 +77,7 @@ EXPECTED_UNIT = "APPLICATION"
 
 
 def split_business_units(spark: SparkSession, data_dir: str, expected: str = EXPECTED_UNIT) -> DataFrame:
+    """Hierarchy rows of the expected unit (repeats kept) and the distinct other rows, flagged."""
     hier = load(spark, data_dir, "product_hierarchy")
     valid, invalid = quality.split_valid(hier, "business_unit_id", expected)
     return valid.withColumn("valid", F.lit(True)).unionByName(invalid.withColumn("valid", F.lit(False)))

@@ -36,6 +36,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_many(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of a data folder."""
     return [load(spark, data_dir, n) for n in names]
 
 

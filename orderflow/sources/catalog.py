@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a catalog table."""
     return spark.table(name)
 
 
@@ -51,10 +52,12 @@ def save_bucketed(df: DataFrame, name: str, buckets: int, bucket_by: list[str],
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows the table."""
     return spark.catalog.tableExists(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
@@ -65,4 +68,5 @@ def create_table(spark: SparkSession, name: str, schema_ddl: str, partition_by:
 
 
 def list_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Names of the catalog's tables (of one database, or the current one)."""
     return [t.name for t in spark.catalog.listTables(database)]

@@ -18,6 +18,7 @@ KAFKA = "kafka"
 
 
 def read_keyed_store(spark: SparkSession, keyspace: str, table: str, fmt: str = CASSANDRA, **options) -> DataFrame:
+    """Scan a table of a wide-column store."""
     return spark.read.format(fmt).options(keyspace=keyspace, table=table, **options).load()
 
 
@@ -39,10 +40,12 @@ def load_keyed_tables(tables: dict[str, DataFrame], keyspace: str, truncate: boo
 
 
 def read_documents(spark: SparkSession, database: str, collection: str, fmt: str = MONGO, **options) -> DataFrame:
+    """Scan a document collection."""
     return spark.read.format(fmt).options(database=database, collection=collection, **options).load()
 
 
 def write_documents(df: DataFrame, database: str, collection: str, fmt: str = MONGO, **options) -> None:
+    """Append documents to a collection."""
     df.write.format(fmt).mode("append").options(database=database, collection=collection, **options).save()
 
 
@@ -65,6 +68,7 @@ def write_topic(df: DataFrame, servers: str, topic: str, **options) -> None:
 
 
 def stamp_load_date(df: DataFrame, as_of: dt.date, name: str = "load_date") -> DataFrame:
+    """Add a constant load-date column."""
     return df.withColumn(name, F.lit(as_of))
 
 

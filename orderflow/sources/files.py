@@ -13,6 +13,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ","
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = False, sep: str = ",") -> DataFrame:
+    """Delimited scan with a declared schema."""
     return spark.read.schema(schema).options(header=header, sep=sep).csv(path)
 
 
@@ -135,6 +136,7 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType | str | None = None) -> DataFrame:
+    """One row per ``row_tag`` element; attributes become ``_``-prefixed fields."""
     r = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     if schema is not None:
         r = r.schema(schema)
@@ -148,14 +150,17 @@ def read_xml_repeated(spark: SparkSession, path: str, row_tag: str, child: str)
 
 
 def write_xml(df: DataFrame, path: str, row_tag: str, root_tag: str = "rows", mode: str = "errorifexists") -> None:
+    """XML output with one ``row_tag`` element per row inside a ``root_tag`` element."""
     df.write.mode(mode).option("rowTag", row_tag).option("rootTag", root_tag).xml(path)
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "zstd", mode: str = "errorifexists") -> None:
+    """Parquet output with the given codec."""
     df.write.mode(mode).option("compression", compression).parquet(path)
 
 
 def write_orc(df: DataFrame, path: str, compression: str = "zstd", mode: str = "errorifexists") -> None:
+    """ORC output with the given codec."""
     df.write.mode(mode).option("compression", compression).orc(path)
 
 

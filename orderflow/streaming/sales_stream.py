@@ -100,6 +100,7 @@ def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def start_running_totals(messages: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the running-totals stream into the keyed totals table."""
     return (
         running_totals(sale_amounts(messages))
         .writeStream.outputMode("update")
@@ -134,6 +135,7 @@ def publish_payload(decoded: DataFrame) -> DataFrame:
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None, **options) -> StreamingQuery:
+    """Start a checkpointed append stream into a folder of files."""
     return (
         df.writeStream.format(fmt)
         .outputMode("append")
@@ -155,6 +157,7 @@ def start_topic_sink(payload: DataFrame, servers: str, topic: str, checkpoint: s
 
 
 def stream_decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log through the JSON-decoding stream and read its output folder."""
     base = run_dir(spark, "sales_json_decoded")
     q = start_file_sink(decoded_json_messages(message_log_stream(spark, data_dir)), f"{base}/out", f"{base}/checkpoint")
     q.awaitTermination()
