@@ -609,11 +609,17 @@ class LinkingRun:
         return self.keep("orderspli", purge_duplicates_of(self.purged_unallocated))
 
     @staticmethod
-    def written(spark: SparkSession, base: str | None = None) -> Callable[[str, DataFrame], DataFrame]:
-        """Write each stage table under ``base`` (a fresh run folder by default) and read it back."""
+    def written(spark: SparkSession, base: str | None = None, names: set[str] | None = None) -> Callable[[str, DataFrame], DataFrame]:
+        """Write each stage table (or only those in ``names``) under ``base`` and read it back.
+
+        ``base`` defaults to a fresh run folder.  Tables left out stay lazy
+        plans; that suits tables a run reads only once.
+        """
         base = base or run_dir(spark, "order_linking")
 
         def keep(name: str, df: DataFrame) -> DataFrame:
+            if names is not None and name not in names:
+                return df
             path = f"{base}/{name}"
             df.write.parquet(path)
             return spark.read.parquet(path)
@@ -656,90 +662,98 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
 
 # --------------------------------------------------------------------------- jobs
 
+# Stage tables that later stages read more than once; single-stage jobs write
+# these (cutting lineage where plans branch) and leave once-read tables lazy.
+REUSED_TABLES = {"plilinking_stage", "orderspli_linked", "orderspli_allocation", "overlapping_plis"}
+
+
+def _stage_run(spark: SparkSession, data_dir: str, *own: str) -> LinkingRun:
+    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark, names=REUSED_TABLES | set(own)))
+
 
 def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current demand lines eligible for linking (the current part of ``sliorders``)."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).current
+    return _stage_run(spark, data_dir).current
 
 
 def historical_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipment actuals turned into historical order lines (the historical part of ``sliorders``)."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).historical
+    return _stage_run(spark, data_dir).historical
 
 
 def consolidate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed ``sliorders`` table, written as a new version."""
-    run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
+    run = _stage_run(spark, data_dir, "sliorders")
     return run.sliorders
 
 
 def item_alias_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``itemalias_final`` table, written as a new version."""
-    run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
+    run = _stage_run(spark, data_dir, "itemalias_final")
     return run.alias_final
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``plilinking_stage`` table, written as a new version."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).stage
+    return _stage_run(spark, data_dir).stage
 
 
 def order_plis(spark: SparkSession, data_dir: str) -> DataFrame:
     """PLIs linked to each order (first version of ``orderspli``)."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).order_plis
+    return _stage_run(spark, data_dir).order_plis
 
 
 def seed_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One allocation row per order, linked PLI and rule item."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).seed
+    return _stage_run(spark, data_dir).seed
 
 
 def available_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available open and closed PLI units per allocation row."""
-    run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
+    run = _stage_run(spark, data_dir)
     return available_quantities_of(run.seed, run.stage)
 
 
 def assign_allocation_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representative (largest) line of each allocation row."""
-    run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
+    run = _stage_run(spark, data_dir)
     return assign_allocation_line_of(run.seed, run.stage)
 
 
 def rank_order_plis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each allocation row's PLI within its order."""
-    run = LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark))
+    run = _stage_run(spark, data_dir)
     return rank_order_plis_of(run.seed, run.t("linking_rules"))
 
 
 def overlapping_plis(spark: SparkSession, data_dir: str) -> DataFrame:
     """PLIs of each order that compete for one sales item."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).overlap
+    return _stage_run(spark, data_dir).overlap
 
 
 def pli_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities of PLIs that compete with no other PLI of their order."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).pli_quantities
+    return _stage_run(spark, data_dir).pli_quantities
 
 
 def allocate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities awarded to competing PLIs in rank order."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).awards
+    return _stage_run(spark, data_dir).awards
 
 
 def link_by_bom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from the planning bill of materials for lines without a staged row."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).bom_links
+    return _stage_run(spark, data_dir).bom_links
 
 
 def purge_unallocated_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """``orderspli`` after all upserts, without unallocated links, nulls zeroed."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).purged_unallocated
+    return _stage_run(spark, data_dir).purged_unallocated
 
 
 def purge_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final ``orderspli``: one link per order and PLI."""
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark)).orderspli
+    return _stage_run(spark, data_dir).orderspli
 
 
 def link_orders(spark: SparkSession, data_dir: str) -> DataFrame:
