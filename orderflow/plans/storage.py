@@ -117,3 +117,4 @@ SAVE_PARTITIONED_ACTUALS_SQL = "select * from demand_actuals"
 CACHE_PLANNING_TABLES_SQL = " union all ".join(
     f"select '{name}' as tablename, count(*) as rows from {name}" for name in LINKING_TABLES
 )
+XML_ROUND_TRIP_ORDERS_SQL = "select * from demand_orders"

@@ -45,7 +45,7 @@ def test_json_export_round_trip(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_xml_round_trip(spark, folder):
     orders = load(spark, data(folder), "demand_orders")
-    same_multiset(orders, storage.xml_round_trip_orders(spark, data(folder)), blank_is_null=True)
+    same_multiset(orders, storage.xml_round_trip_orders(spark, data(folder)))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
