@@ -99,11 +99,17 @@ def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest.select("customerId", "total", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg"))
 
 
-def start_running_totals(messages: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the running-totals stream into the keyed totals table."""
+def start_running_totals(
+    messages: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None, mode: str = "update"
+) -> StreamingQuery:
+    """Start the running-totals stream into the keyed totals table.
+
+    ``update`` emits only the groups a micro-batch changed; ``complete`` emits
+    every group each time.  The keyed table ends the same either way.
+    """
     return (
         running_totals(sale_amounts(messages))
-        .writeStream.outputMode("update")
+        .writeStream.outputMode(mode)
         .foreachBatch(write_totals_batch(table_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))

@@ -101,6 +101,9 @@ def test_running_totals_restart_neither_loses_nor_repeats(spark, tmp_path):
     sales_stream.start_running_totals(stream(), table, ckpt).awaitTermination()
     sales_stream.start_running_totals(stream(), table, ckpt).awaitTermination()
     got = sales_stream.read_totals(spark, table)
+    complete_table, complete_ckpt = str(tmp_path / "table_c"), str(tmp_path / "ckpt_c")
+    sales_stream.start_running_totals(stream(), complete_table, complete_ckpt, mode="complete").awaitTermination()
+    same_multiset(got, sales_stream.read_totals(spark, complete_table))
     every = spark.createDataFrame(first + second, schema)
     want = sales_stream.running_totals(sales_stream.sale_amounts(every))
     want = want.select("customerId", "total", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg"))
