@@ -200,3 +200,13 @@ def test_linking_audit_appends_and_stops_at_a_failure(spark, tmp_path):
     assert len(after) == 5 + 3
     failed = [r for r in after if not r.status]
     assert [r.tablename for r in failed] == ["plilinking_stage"] and failed[0]["count"] is None
+
+
+def test_consolidation_is_repeatable(spark):
+    """Two runs on the same input give the same sliorders, ties included."""
+    from collections import Counter
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    first = linking.LinkingRun.load(spark, data_dir).sliorders.repartition(5)
+    second = linking.LinkingRun.load(spark, data_dir).sliorders.repartition(3)
+    assert Counter(tuple(r) for r in first.collect()) == Counter(tuple(r) for r in second.collect())
