@@ -203,10 +203,11 @@ def test_linking_audit_appends_and_stops_at_a_failure(spark, tmp_path):
 
 
 def test_consolidation_is_repeatable(spark):
-    """Two runs on the same input give the same sliorders, ties included."""
+    """Two runs on the same rows in another order give the same sliorders, ties included."""
     from collections import Counter
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    first = linking.LinkingRun.load(spark, data_dir).sliorders.repartition(5)
-    second = linking.LinkingRun.load(spark, data_dir).sliorders.repartition(3)
+    first = linking.LinkingRun.load(spark, data_dir).sliorders
+    reordered = {t: spark.read.parquet(f"{data_dir}/{t}.parquet").repartition(7).sortWithinPartitions(F.rand(5)) for t in linking.LINKING_TABLES}
+    second = linking.LinkingRun(reordered).sliorders
     assert Counter(tuple(r) for r in first.collect()) == Counter(tuple(r) for r in second.collect())
