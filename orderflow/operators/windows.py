@@ -36,17 +36,6 @@ def global_row_numbers(df: DataFrame, order_by: list[Column], name: str = "row_n
     return numbered.withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("bigint")).drop("_mid", "_part", "_idx", "_off")
 
 
-def ranks(partition_by: list[str], order_by: list[Column]) -> dict[str, Column]:
-    """rank, dense rank, percent rank and row number over one window."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return {
-        "rnk": F.rank().over(w),
-        "dense_rnk": F.dense_rank().over(w),
-        "percent_rnk": F.percent_rank().over(w),
-        "rn": F.row_number().over(w),
-    }
-
-
 HOT_GROUP_ROWS = 1_000_000
 
 
