@@ -130,3 +130,33 @@ def spread_ranks(
         F.when(F.col("_n") > 1, (rnk - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias("percent_rnk"),
     )
     return out
+
+
+def running_max_before(
+    df: DataFrame, group_cols: list[str], order_col: str, value: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over all earlier rows of the group (by ``order_col``).
+
+    Groups such as the partitions of a topic are few and large, so the
+    running maximum is never one window per group.  Rows are range-partitioned
+    on (group, order); each partition's piece of a group takes a running
+    maximum locally, and a table with one row per piece carries the maximum
+    of all earlier pieces of the group, which is combined with the local one.
+    Rows with equal (group, order) keys never straddle two partitions.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.asc_nulls_first(g) for g in group_cols] + [F.asc_nulls_first(order_col)]
+    tagged = materialize(
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), spark
+    ).withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    local = Window.partitionBy("_part", *group_cols).orderBy(order_col, "_mid").rowsBetween(Window.unboundedPreceding, -1)
+    with_local = tagged.withColumn("_local", F.max(value).over(local))
+    pieces = tagged.groupBy("_part", *group_cols).agg(F.max(value).alias("_piece"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        F.col("_part").alias("_p2"), *[F.col(g).alias("_g_" + g) for g in group_cols], F.max("_piece").over(earlier).alias("_before")
+    )
+    cond = [with_local["_part"] == offsets["_p2"]] + [with_local[g].eqNullSafe(offsets["_g_" + g]) for g in group_cols]
+    joined = with_local.join(offsets, cond)
+    return joined.select(*df.columns, F.greatest("_local", "_before").alias(name))

@@ -230,3 +230,29 @@ f as (select tid, min(ts) as ts, arg_min(amt, ts) as amt, arg_min(cid, ts) as ci
 select timezone('UTC', ts)::date as day, count(*) as sales, sum(amt) as total_amount, count(distinct cid) as customers
 from f group by 1
 """
+
+
+def late_sales_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that arrived later than a message with a smaller offset in the same topic partition.
+
+    ``prev_max_ts`` is the latest arrival among earlier offsets; ``late_seconds``
+    is how far the message's own arrival lies before it, the margin a
+    watermark would need.  Topic partitions are few and large, so the running
+    maximum is computed across many tasks (see ``running_max_before``).
+    """
+    from orderflow.operators.windows import running_max_before
+
+    msgs = load(spark, data_dir, "sale_messages").select("topic", "partition", "offset", "ts")
+    marked = running_max_before(msgs, ["topic", "partition"], "offset", "ts", "prev_max_ts")
+    late = marked.where(F.col("ts") < F.col("prev_max_ts"))
+    return late.withColumn("late_seconds", (F.unix_micros("prev_max_ts") - F.unix_micros("ts")) / 1e6)
+
+
+LATE_SALES_MESSAGES_SQL = """
+select topic, "partition", "offset", ts, prev_max_ts, epoch_us(prev_max_ts) / 1e6 - epoch_us(ts) / 1e6 as late_seconds
+from (select topic, "partition", "offset", ts,
+             max(ts) over (partition by topic, "partition" order by "offset"
+                           rows between unbounded preceding and 1 preceding) as prev_max_ts
+      from sale_messages)
+where ts < prev_max_ts
+"""

@@ -22,3 +22,26 @@ PAIRS = [
 def test_sales_job_matches_sql(spark, job, sql, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_messages_match_sql(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(sales.late_sales_messages(spark, data_dir), data_dir, sales.LATE_SALES_MESSAGES_SQL)
+
+
+def test_running_max_before_spreads_a_large_group(spark):
+    import random
+
+    from orderflow.operators.windows import running_max_before
+
+    rng = random.Random(11)
+    rows = [("p0" if i % 4 else rng.choice(["p1", None]), i, rng.choice([None, float(rng.randint(0, 1000))])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, o int, v double")
+    got = {r.o: r.m for r in running_max_before(df, ["g"], "o", "v", "m", partitions=7).collect()}
+    best = {}
+    for g, o, v in sorted(rows, key=lambda r: r[1]):
+        want = best.get(g)
+        assert got[o] == want, (g, o)
+        if v is not None:
+            best[g] = v if want is None else max(want, v)
