@@ -10,6 +10,21 @@ from orderflow.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def _range_pieces(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, written once, with its position.
+
+    ``_mid`` is the row's position in sort order (partition in the high bits,
+    index within it in the low bits) and ``_part`` its partition.  Writing the
+    sorted rows makes every later read see the same partitions even when tasks
+    are retried.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), spark)
+    return tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+
+
 def global_row_numbers(df: DataFrame, order_by: list[Column], name: str = "row_no", partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in ``order_by`` order without a single-task window.
 
@@ -20,13 +35,7 @@ def global_row_numbers(df: DataFrame, order_by: list[Column], name: str = "row_n
     retried.  Offsets come from a table with one row per partition, whose size
     is bounded by the partition count and which is broadcast.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    tagged = materialize(ordered.withColumn("_mid", F.monotonically_increasing_id()), spark)
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
+    tagged = _range_pieces(df, order_by, partitions).withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     counts = tagged.groupBy("_part").count()
     offsets = counts.select(
         "_part",
@@ -92,13 +101,8 @@ def spread_ranks(
     earlier partitions, which turn local ranks into group ranks.  Nulls sort
     last when descending and first when ascending, as a window would.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.desc_nulls_last(value) if descending else F.asc_nulls_first(value)
-    order = [F.asc_nulls_first(g) for g in group_cols] + [v]
-    tagged = materialize(
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), spark
-    ).withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    tagged = _range_pieces(df, [F.asc_nulls_first(g) for g in group_cols] + [v], partitions)
 
     piece = Window.partitionBy("_part", *group_cols).orderBy(v)
     local = tagged.select(
@@ -144,12 +148,7 @@ def running_max_before(
     of all earlier pieces of the group, which is combined with the local one.
     Rows with equal (group, order) keys never straddle two partitions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.asc_nulls_first(g) for g in group_cols] + [F.asc_nulls_first(order_col)]
-    tagged = materialize(
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), spark
-    ).withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+    tagged = _range_pieces(df, [F.asc_nulls_first(g) for g in group_cols] + [F.asc_nulls_first(order_col)], partitions)
     local = Window.partitionBy("_part", *group_cols).orderBy(order_col, "_mid").rowsBetween(Window.unboundedPreceding, -1)
     with_local = tagged.withColumn("_local", F.max(value).over(local))
     pieces = tagged.groupBy("_part", *group_cols).agg(F.max(value).alias("_piece"))
