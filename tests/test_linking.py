@@ -211,3 +211,47 @@ def test_consolidation_is_repeatable(spark):
     reordered = {t: spark.read.parquet(f"{data_dir}/{t}.parquet").repartition(7).sortWithinPartitions(F.rand(5)) for t in linking.LINKING_TABLES}
     second = linking.LinkingRun(reordered).sliorders
     assert Counter(tuple(r) for r in first.collect()) == Counter(tuple(r) for r in second.collect())
+
+
+STAGE_SCHEMA = "order_id string, line_id string, sli string, pli string, itemid string, qty_per double, quantity double, closed_quantity double"
+
+
+def test_available_quantities_edge_rules(spark):
+    stage = spark.createDataFrame(
+        [
+            ("o", "10", "s1", "P", "a", 3.0, 10.0, 4.0),  # uniform qty_per: floor((10 + 5) / 3) = 5
+            ("o", "20", "s1", "P", "a", 3.0, 5.0, None),
+            ("o", "10", "s2", "P", "b", 2.0, 3.0, 1.0),  # disagreeing qty_per: floor(3/2 + 4/4) = 2
+            ("o", "30", "s2", "P", "b", 4.0, 4.0, 1.0),
+            ("o", "10", "s3", "P", "c", 0.0, 9.0, 9.0),  # zero qty_per gives null
+            ("o", "10", "s4", "P", "d", 2.0, None, None),  # only null quantities give null
+        ],
+        STAGE_SCHEMA,
+    )
+    seed = spark.createDataFrame([("o", "P", i) for i in "abcd"], "orderid string, pliid string, itemid string")
+    got = {r.itemid: (r.available_quantity, r.available_closed_quantity) for r in linking.available_quantities_of(seed, stage).collect()}
+    assert got == {"a": (5.0, 1.0), "b": (2.0, 0.0), "c": (None, None), "d": (None, None)}
+    lines = {r.itemid: r.lineid for r in linking.assign_allocation_line_of(seed, stage).collect()}
+    assert lines == {"a": "20", "b": "30", "c": "10", "d": "10"}
+
+
+def test_pli_links_only_when_every_rule_item_is_staged(spark):
+    rules = spark.createDataFrame(
+        [(1, "K1", "a", 1.0, 1, "ACTIVE"), (2, "K1", "b", 1.0, 1, None), (3, "K2", "a", 1.0, 2, "INACTIVE")],
+        "rule_id bigint, pli string, itemid string, qty_per double, priority int, is_active string",
+    )
+    stage = spark.createDataFrame(
+        [
+            ("o1", "20", "s", "K1", "a", 1.0, 1.0, 0.0),
+            ("o1", "100", "t", "K1", "b", 1.0, 1.0, 0.0),  # text order: '100' < '20'
+            ("o1", "20", "s", "K2", "a", 1.0, 1.0, 0.0),
+            ("o2", "10", "s", "K1", "a", 1.0, 1.0, 0.0),  # o2 lacks item b of K1
+            ("o2", "10", "s", "K2", "a", 1.0, 1.0, 0.0),
+        ],
+        STAGE_SCHEMA,
+    )
+    got = sorted((r.orderid, r.pliid, r.lineid) for r in linking.order_plis_of(stage, rules).collect())
+    assert got == [("o1", "K1", "100"), ("o1", "K2", "20"), ("o2", "K2", "10")]
+    seed = linking.seed_allocation_of(stage, linking.order_plis_of(stage, rules))
+    ranks = {(r.orderid, r.pliid): r.plirank for r in linking.rank_order_plis_of(seed, rules).collect()}
+    assert ranks == {("o1", "K1"): 1, ("o1", "K2"): 2, ("o2", "K2"): 1}
