@@ -420,6 +420,10 @@ def _allocation_rounds(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
     ranks)``; closed quantity consumed equals the largest closed quantity
     awarded at the latest earlier rank with such an award, or 0.  Two windows
     per order, ordered by rank, give both without iterating.
+
+    The form relies on one rank per (order, PLI) and on competing PLIs having
+    no quantity from earlier steps; :func:`allocation_table` and the stage
+    order of :class:`LinkingRun` guarantee both.
     """
     rows = allocation.join(overlap.select("orderid", "pliid"), ["orderid", "pliid"], "left_semi")
     per_pli = rows.groupBy("orderid", "pliid").agg(
