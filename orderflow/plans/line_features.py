@@ -120,6 +120,15 @@ def line_quantity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_order.withColumn("qty_line_10", F.try_element_at("qty_by_line", F.lit("10")))
 
 
+LINE_QUANTITY_MAP_SQL = """
+with pl as (select order_id, line, sum(quantity) as q from demand_lines group by 1, 2),
+m as (select order_id,
+             coalesce(map_from_entries(list(struct_pack(k := line, v := q)) filter (where line is not null)), map()) as qty_by_line
+      from pl group by order_id)
+select order_id, qty_by_line, qty_by_line['10'] as qty_line_10 from m
+"""
+
+
 def normalize_order_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned status and order type, zero-padded line, title-cased and transliterated part names."""
     lines = load(spark, data_dir, "demand_lines")

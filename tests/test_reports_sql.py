@@ -35,6 +35,7 @@ PAIRS = [
     (line_features.clean_line_nulls, line_features.CLEAN_LINE_NULLS_SQL),
     (line_features.shipped_line_flags, line_features.SHIPPED_LINE_FLAGS_SQL),
     (line_features.normalize_order_codes, line_features.NORMALIZE_ORDER_CODES_SQL),
+    (line_features.line_quantity_map, line_features.LINE_QUANTITY_MAP_SQL),
     (line_features.color_keywords, line_features.COLOR_KEYWORDS_SQL),
     (line_features.parse_actual_ship_dates, line_features.PARSE_ACTUAL_SHIP_DATES_SQL),
     (line_features.order_date_features, line_features.ORDER_DATE_FEATURES_SQL),
