@@ -247,6 +247,19 @@ def encode_order_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.select("id", F.to_json(doc).alias("json"))
 
 
+ENCODE_ORDER_JSON_SQL = """
+select id,
+  '{' || concat_ws(',',
+    case when id is not null then '"id":' || to_json(id) end,
+    case when type is not null then '"type":' || to_json(type) end,
+    '"customer":{' || concat_ws(',',
+        case when customer_id is not null then '"customer_id":' || to_json(customer_id) end,
+        case when customer_site is not null then '"customer_site":' || to_json(customer_site) end) || '}',
+    case when u_salesorderuserstatus is not null then '"status":' || to_json(u_salesorderuserstatus) end) || '}' as json
+from demand_orders
+"""
+
+
 def order_revenue_report(spark: SparkSession, data_dir: str, statuses: tuple[str, ...] = ("F",), min_revenue: float = 1000.0) -> DataFrame:
     """Per line of fulfilled orders: order revenue, share, mean and ranks by line value.
 

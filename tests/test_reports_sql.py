@@ -19,6 +19,7 @@ PAIRS = [
     (reports.word_count, reports.WORD_COUNT_SQL),
     (reports.count_rows_with_nulls, reports.COUNT_ROWS_WITH_NULLS_SQL),
     (reports.distinct_customer_sites, reports.DISTINCT_CUSTOMER_SITES_SQL),
+    (reports.encode_order_json, reports.ENCODE_ORDER_JSON_SQL),
     (reports.order_alias_sets, reports.ORDER_ALIAS_SETS_SQL),
     (reports.explode_order_aliases, reports.EXPLODE_ORDER_ALIASES_SQL),
     (reports.top_shipment_customers, reports.TOP_SHIPMENT_CUSTOMERS_SQL),
