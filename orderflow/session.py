@@ -43,36 +43,59 @@ def load_many(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach, taken from the session.
 
-    ``spark.checkpoint.dir`` names it on a cluster.  A session without one
-    falls back to the checkpoint folder of the SparkContext and then to the
-    catalog warehouse, which is shared storage wherever managed tables work.
+    ``spark.checkpoint.dir`` (or the checkpoint folder of the SparkContext)
+    names it on a cluster.  Without one the catalog warehouse is used, but a
+    warehouse on the local disk serves only a local session: on a cluster each
+    executor would write to its own disk, so that raises ``ValueError``.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.sql.warehouse.dir") + "/_orderflow_work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.sparkContext.master
+        one_machine = master == "local" or master.startswith("local[")
+        if not one_machine and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        found = warehouse + "/_orderflow_work"
     return found.rstrip("/")
 
 
+_made_folders: list[str] = []
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under :func:`shared_dir` for one run of one job."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made_folders.append(path)
+    return path
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to shared storage.
+def remove_run_folders(spark: SparkSession) -> int:
+    """Delete the folders that :func:`run_dir` named in this process; returns how many existed.
 
-    Uses a reliable checkpoint when the SparkContext has a checkpoint folder,
-    otherwise writes Parquet under :func:`shared_dir` and reads it back.  Either
-    way a lost executor re-reads the written data instead of recomputing it.
+    Call it once the results of the finished jobs are read or stored elsewhere:
+    DataFrames that read from these folders stop working.
     """
-    spark = spark or df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    path = run_dir(spark, "materialized")
+    removed = 0
+    while _made_folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made_folders.pop())
+        removed += bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True))
+    return removed
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, read back.
+
+    Cuts the lineage: a lost executor re-reads the table instead of computing
+    it again, and later reads prune columns and see measured sizes.
+    """
+    path = run_dir(df.sparkSession, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to shared storage."""
+    return written(df, "materialized")
 
 
 def run_table_name(base: str) -> str:
