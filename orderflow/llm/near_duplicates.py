@@ -200,3 +200,15 @@ def link_sets(docs: DataFrame, key: str, text: str, words_each: int = 5, percent
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-identical documents each document belongs to, to keep one of each."""
     return link_sets(load(spark, data_dir, "documents"), "doc_id", "text", words_each=4, percent=85)
+
+
+def keep_one_of_each(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` without all but one row of each group of near-duplicates, by five-word shingles at 0.8.
+
+    The row with the smallest key stays.  Rows without words link with nothing
+    and stay.  Rows that share a key but not a text are told apart; of rows that
+    share both, one stays.
+    """
+    rows = docs.withColumn("_row", F.struct(F.col(key), F.xxhash64(text)))
+    dropped = link_sets(rows, "_row", text).where("component_id < _row").select("_row").distinct()
+    return rows.join(dropped, "_row", "anti").dropDuplicates(["_row"]).drop("_row")
