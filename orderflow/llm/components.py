@@ -11,24 +11,23 @@ from orderflow.session import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of the edges (a, b); the root is its component's smallest node.
 
-    Alternates two steps until nothing changes: each node's larger neighbours
-    are tied to its smallest one, then its smaller neighbours are.  Every step
-    keeps the components and pulls the edges towards stars, in a number of
-    rounds that grows with the logarithm of the graph's size.  Nodes compare by
-    their own order; an edge from a node to itself is left out.
+    Alternates two steps: each node's larger neighbours are tied to its smallest
+    one, then its smaller neighbours are.  Every step keeps the components and
+    pulls the edges towards stars, in a number of rounds that grows with the
+    logarithm of the graph's size.  It ends when only stars are left.  An edge
+    from a node to itself is left out.
     """
     current = written(edges.select("a", "b").where("a <> b").distinct(), "component-edges")
-    state = None
     while True:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        tied = written(larger.distinct(), "component-edges")
+        tied = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         smallest = tied.groupBy("a").agg(F.min("b").alias("least"))
         smaller = tied.join(smallest, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         current = written(smaller.unionByName(smallest.select("a", F.col("least").alias("b"))).distinct(), "component-edges")
-        after = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == state:
+        # In a star, every node but the centre has one edge out and none in.
+        ends = current.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("out")), F.struct(F.col("b").alias("node"), F.lit(0).alias("out")))).alias("end"))
+        between = ends.groupBy("end.node").agg(F.sum("end.out").alias("out"), F.count("*").alias("all")).where("out > 1 or out = 1 and all > 1")
+        if not between.limit(1).count():
             roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
             return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-        state = after

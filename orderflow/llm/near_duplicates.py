@@ -190,7 +190,8 @@ def link_sets(docs: DataFrame, key: str, text: str, words_each: int = 5, percent
     if pairs.where("not linked").limit(1).count():
         # Some pair of the spanning ones failed: settle every remaining pair between components.
         more = _candidates(sets, tiles, roots, percent, every=True).join(pairs, ["a", "b"], "anti")
-        roots = connected_components(pairs.unionByName(settled(more)).where("linked"))
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(known.unionByName(settled(more).where("linked").select("a", "b")))
     grouped = first.join(roots, "node", "left").select("node", "first_key", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
     named = grouped.join(smallest, "root").select("node", "component_id")
