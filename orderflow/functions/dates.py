@@ -23,7 +23,9 @@ def utc_day(c: str | Column) -> Column:
 
 def wall_clock(c: str | Column, zone: str) -> Column:
     """The instant as a zone-less wall-clock time in ``zone``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(c).cast("timestamp_ntz"))
+    # through UTC: the session's zone may repeat an hour
+    utc = F.make_dt_interval(secs=(F.unix_micros(_col(c)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + utc)
 
 
 def format_in_zone(c: str | Column, zone: str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:

@@ -45,36 +45,6 @@ def global_row_numbers(df: DataFrame, order_by: list[Column], name: str = "row_n
     return numbered.withColumn(name, (F.col("_off") + F.col("_idx") + 1).cast("bigint")).drop("_mid", "_part", "_idx", "_off")
 
 
-HOT_GROUP_ROWS = 1_000_000
-
-
-def ranks_within_groups(
-    df: DataFrame,
-    group_cols: list[str],
-    value: str,
-    descending: bool = True,
-    partitions: int | None = None,
-    hot_rows: int = HOT_GROUP_ROWS,
-) -> DataFrame:
-    """rank, dense rank, row number and percent rank of ``value`` within each group.
-
-    Groups are split by size first (a pre-aggregated count per group).  Groups
-    up to ``hot_rows`` rows are ranked by an ordinary window, one group per
-    task.  Larger groups go through :func:`spread_ranks`, which spreads each
-    over many tasks.  The list of large groups has at most
-    ``rows / hot_rows`` entries, so it is broadcast.
-    """
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > hot_rows).select(*group_cols)
-    if hot.isEmpty():
-        return window_ranks(df, group_cols, value, descending)
-    keys = F.broadcast(hot).alias("_h")
-    cond = [F.col("_d." + g).eqNullSafe(F.col("_h." + g)) for g in group_cols]
-    normal = df.alias("_d").join(keys, cond, "left_anti").select(*df.columns)
-    large = df.alias("_d").join(keys, cond, "left_semi").select(*df.columns)
-    return window_ranks(normal, group_cols, value, descending).unionByName(spread_ranks(large, group_cols, value, descending, partitions))
-
-
 def window_ranks(df: DataFrame, group_cols: list[str], value: str, descending: bool = True) -> DataFrame:
     """The four ranks by one window per group (each group sorted in one task)."""
     v = F.desc_nulls_last(value) if descending else F.asc_nulls_first(value)

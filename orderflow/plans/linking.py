@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import dates, text
 from orderflow.operators import mutations
 from orderflow.operators.quality import StageAudit
-from orderflow.session import load, run_dir
+from orderflow.session import load, run_dir, written
 
 LINKING_TABLES = [
     "demand_lines",
@@ -471,21 +471,17 @@ def allocation_after_awards(allocation: DataFrame, overlap: DataFrame) -> DataFr
     return mutations.upsert_columns(allocation, reduced, ALLOCATION_KEY)
 
 
-def bill_of_materials(rules: DataFrame) -> DataFrame:
-    """Planning bill of materials: the sales items (rule items) each PLI is built from."""
-    return rules.select("pli", F.col("itemid").alias("sli")).distinct()
+def link_by_bom_of(sliorders: DataFrame, bom: DataFrame) -> DataFrame:
+    """Links of order lines to each planning item whose bill of materials lists the line's part."""
+    lines = sliorders.select(F.col("order_id").alias("orderid"), F.col("line").alias("lineid"), F.col("part_name").alias("sli"))
+    return lines.join(bom.select("sli", F.col("pli").alias("pliid")).distinct(), "sli").select("orderid", "lineid", "pliid").distinct()
 
 
-def link_by_bom_of(sliorders: DataFrame, stage: DataFrame, bom: DataFrame) -> DataFrame:
-    """Links for order lines that have no staged row: each PLI whose BOM lists the line's item."""
-    unstaged = sliorders.select("order_id", "line", "part_name").join(
-        stage.select("order_id", F.col("line_id").alias("line")), ["order_id", "line"], "left_anti"
-    )
-    j = unstaged.join(bom, unstaged.part_name == bom.sli)
-    return j.select(
-        F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), F.col("line").alias("lineid"),
-        F.lit(None).cast("double").alias("pliqty"), F.lit(None).cast("double").alias("closed_pliqty"),
-    ).distinct()
+def add_links(orderspli: DataFrame, links: DataFrame) -> DataFrame:
+    """``orderspli`` with the links it lacks, which have no quantities yet."""
+    none = F.lit(None).cast("double")
+    new = links.join(orderspli, LINK_KEY, "left_anti").select(*LINK_KEY, none.alias("pliqty"), none.alias("closed_pliqty"))
+    return orderspli.select(*LINK_KEY, "pliqty", "closed_pliqty").unionByName(new)
 
 
 def upsert_links(*versions: DataFrame) -> DataFrame:
@@ -596,10 +592,6 @@ class LinkingRun:
     def allocation_after(self) -> DataFrame:
         return self.keep("orderspli_allocation_final", allocation_after_awards(self.allocation, self.overlap))
 
-    @cached_property
-    def bom_links(self) -> DataFrame:
-        return link_by_bom_of(self.sliorders, self.stage, bill_of_materials(self.t("linking_rules")))
-
     @cached_property
     def links_before_purge(self) -> DataFrame:
         return upsert_links(self.order_plis, self.pli_quantities, self.awards)
@@ -657,7 +649,7 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
             count = df.count()
             audit.record(name, started, count, True, f"{name} written")
         except Exception as exc:  # the failure is the audit row's content
-            audit.record(name, started, None, False, f"{type(exc).__name__}: {str(exc)[:500]}")
+            audit.record(name, started, None, False, f"{type(exc).__name__}: {exc}")
             break
     path = audit_path or f"{base}/link_audit"
     audit.to_frame(spark).write.mode("append").parquet(path)
@@ -675,6 +667,13 @@ def _stage_run(spark: SparkSession, data_dir: str, *own: str) -> LinkingRun:
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark, names=REUSED_TABLES | set(own)))
 
 
+def _upserted(run: LinkingRun, quantities: DataFrame) -> DataFrame:
+    """``quantities``, once they are in a new version of ``orderspli``."""
+    rows = written(quantities, "orderspli-quantities")
+    written(upsert_links(run.order_plis, rows), "orderspli")
+    return rows
+
+
 def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current demand lines eligible for linking (the current part of ``sliorders``)."""
     return _stage_run(spark, data_dir).current
@@ -709,7 +708,7 @@ def order_plis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One allocation row per order, linked PLI and rule item."""
-    return _stage_run(spark, data_dir).seed
+    return written(_stage_run(spark, data_dir).seed, "orderspli_allocation")
 
 
 def available_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -737,27 +736,33 @@ def overlapping_plis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pli_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities of PLIs that compete with no other PLI of their order."""
-    return _stage_run(spark, data_dir).pli_quantities
+    run = _stage_run(spark, data_dir)
+    return _upserted(run, run.pli_quantities)
 
 
 def allocate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities awarded to competing PLIs in rank order."""
-    return _stage_run(spark, data_dir).awards
+    run = _stage_run(spark, data_dir)
+    written(run.allocation_after, "orderspli_allocation")
+    return _upserted(run, run.awards)
 
 
 def link_by_bom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links from the planning bill of materials for lines without a staged row."""
-    return _stage_run(spark, data_dir).bom_links
+    """Links from the planning bill of materials, added to ``orderspli``."""
+    run = _stage_run(spark, data_dir)
+    links = written(link_by_bom_of(run.sliorders, load(spark, data_dir, "plan_bom")), "bom-links")
+    written(add_links(run.order_plis, links), "orderspli")
+    return links
 
 
 def purge_unallocated_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """``orderspli`` after all upserts, without unallocated links, nulls zeroed."""
-    return _stage_run(spark, data_dir).purged_unallocated
+    return written(_stage_run(spark, data_dir).purged_unallocated, "orderspli")
 
 
 def purge_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final ``orderspli``: one link per order and PLI."""
-    return _stage_run(spark, data_dir).orderspli
+    return written(_stage_run(spark, data_dir).orderspli, "orderspli")
 
 
 def link_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ registered under their own names; tests compare the Spark job with it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.operators import aggregates, relational
-from orderflow.operators.windows import global_row_numbers, ranks_within_groups
+from orderflow.operators.windows import global_row_numbers, spread_ranks, window_ranks
 from orderflow.session import load
 
 HIGH_VALUE_THRESHOLD = 3_000_000.0
@@ -263,20 +263,17 @@ from demand_orders
 def order_revenue_report(spark: SparkSession, data_dir: str, statuses: tuple[str, ...] = ("F",), min_revenue: float = 1000.0) -> DataFrame:
     """Per line of fulfilled orders: order revenue, share, mean and ranks by line value.
 
-    Order totals are a grouped aggregate joined back to the lines, and the
-    ranks come from :func:`ranks_within_groups`, so even an order holding a
-    large share of all lines is spread over many tasks.
+    Totals and ranks are windows over one order, so the lines move once.
     """
     orders = load(spark, data_dir, "orders").where(F.col("o_orderstatus").isin(*statuses))
     items = load(spark, data_dir, "lineitem").select("l_orderkey", "l_extendedprice")
     joined = orders.select("o_orderkey", "o_orderdate", "o_orderstatus").join(items, F.col("o_orderkey") == F.col("l_orderkey")).drop("l_orderkey")
     # money is summed as exact decimals, so rounding half-cents does not depend on summation order
     price = F.col("l_extendedprice").cast("decimal(18,2)")
-    totals = joined.groupBy("o_orderkey").agg(
-        F.round(F.sum(price), 2).cast("double").alias("order_revenue"), F.round(F.avg(price), 2).cast("double").alias("avg_revenue")
-    ).where(F.col("order_revenue") > min_revenue)
-    kept = joined.join(totals, "o_orderkey")
-    ranked = ranks_within_groups(kept, ["o_orderkey"], "l_extendedprice", descending=True)
+    order = Window.partitionBy("o_orderkey")
+    revenue, mean = (F.round(f(price).over(order), 2).cast("double") for f in (F.sum, F.avg))
+    kept = joined.withColumns({"order_revenue": revenue, "avg_revenue": mean}).where(F.col("order_revenue") > min_revenue)
+    ranked = window_ranks(kept, ["o_orderkey"], "l_extendedprice", descending=True)
     out = ranked.withColumn("pct_revenue", F.when(F.col("order_revenue") != 0, F.col("l_extendedprice") / F.col("order_revenue")))
     return out.select(
         "o_orderkey", "o_orderdate", "o_orderstatus", "l_extendedprice", "order_revenue", "pct_revenue", "avg_revenue", "rnk", "dense_rnk", "percent_rnk", "rn"
@@ -332,13 +329,13 @@ def customer_shipment_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked by shipped quantity within each site.
 
     Ranks run on the aggregated (site, customer) table.  Sites are few, so each
-    is a hot group; :func:`ranks_within_groups` spreads a site over many tasks.
+    is a hot group; :func:`spread_ranks` spreads a site over many tasks.
     """
     acts = load(spark, data_dir, "demand_actuals")
     totals = acts.groupBy(
         F.col("header_partcustomer_part_site").alias("site"), F.col("header_partcustomer_customer_id").alias("customer_id")
     ).agg(F.sum("quantity").alias("total"))
-    ranked = ranks_within_groups(totals, ["site"], "total", descending=True)
+    ranked = spread_ranks(totals, ["site"], "total", descending=True)
     return ranked.select("site", "customer_id", "total", "rnk", "dense_rnk")
 
 

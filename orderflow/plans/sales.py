@@ -106,7 +106,8 @@ def decode_json_sales(
     Missing fields and JSON nulls give null; other fields are ignored.
     """
     v = F.col(col)
-    is_object = F.json_object_keys(v).isNotNull()
+    # the second test fails if anything follows the object
+    is_object = F.json_object_keys(v).isNotNull() & F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
     parsed = F.from_json(v, schema)
     out = [F.col(k) for k in (keep or [])] + [F.when(is_object, parsed[f.name]).alias(f.name) for f in schema.fields]
     if corrupt_col:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -12,6 +13,8 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def save_table(df: DataFrame, name: str, fmt: str = "parquet", mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Create, replace or append to a managed table."""
+    if partition_by:  # else every task writes a file for each partition
+        df = df.hint("rebalance", *(F.col(c) for c in partition_by))
     w = df.write.format(fmt).mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -43,6 +46,9 @@ def save_bucketed(df: DataFrame, name: str, buckets: int, bucket_by: list[str],
     Joins and aggregations on the bucket columns between tables with the same
     bucket count read matching buckets without a shuffle.
     """
+    # rows of one bucket meet before the write, else every task writes a file for each
+    bucket = F.pmod(F.hash(*bucket_by), F.lit(buckets))
+    df = df.repartition(*(F.col(c) for c in partition_by or []), bucket)
     w = df.write.format(fmt).mode("overwrite").bucketBy(buckets, *bucket_by)
     if sort_by:
         w = w.sortBy(*sort_by)

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from orderflow.operators.mutations import latest_by_key
 from orderflow.plans.sales import CSV_TOPIC, JSON_TOPIC, decode_json_sales
-from orderflow.session import load, run_dir
+from orderflow.session import load, run_dir, table_path
 from orderflow.sources.files import read_text_lines_csv
 
 STREAM_JSON_SCHEMA = StructType(
@@ -32,14 +32,15 @@ DECODE_AS_OF = dt.date(2026, 1, 31)
 RAW_LINES_TRIGGER = "10 seconds"
 
 
-def stream_files(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Stream of message rows from Parquet files arriving in ``folder``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def stream_files(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
+    """Stream of message rows from Parquet files arriving in ``folder``.
+
+    A batch takes all files that are there, or ``max_files`` of them.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, **options) -> DataFrame:
@@ -51,8 +52,11 @@ def stream_topic(spark: SparkSession, servers: str, topic: str, **options) -> Da
 
 
 def message_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales message table of a data folder, replayed as a stream."""
+    """The sales message table of a data folder, a file or a folder of part files, replayed as a stream."""
     schema = load(spark, data_dir, "sale_messages").schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "sale_messages"))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_files(spark, path.toString(), schema)
     return stream_files(spark, data_dir, schema, file_glob="sale_messages.parquet")
 
 

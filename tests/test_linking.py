@@ -255,3 +255,13 @@ def test_pli_links_only_when_every_rule_item_is_staged(spark):
     seed = linking.seed_allocation_of(stage, linking.order_plis_of(stage, rules))
     ranks = {(r.orderid, r.pliid): r.plirank for r in linking.rank_order_plis_of(seed, rules).collect()}
     assert ranks == {("o1", "K1"): 1, ("o1", "K2"): 2, ("o2", "K2"): 1}
+
+
+def test_bill_of_materials_links(spark):
+    lines = spark.createDataFrame([("O1", "10", "A"), ("O1", "20", "a"), ("O2", "10", None), ("O3", "10", "B")], "order_id string, line string, part_name string")
+    bom = spark.createDataFrame([("P1", "A"), ("P1", "A"), ("P2", "A"), ("P3", "B"), ("P4", None)], "pli string, sli string")
+    links = linking.link_by_bom_of(lines, bom)
+    assert sorted(map(tuple, links.collect())) == [("O1", "10", "P1"), ("O1", "10", "P2"), ("O3", "10", "P3")]
+    old = spark.createDataFrame([("O1", "P1", "10", 5.0, 1.0)], "orderid string, pliid string, lineid string, pliqty double, closed_pliqty double")
+    added = {(r.orderid, r.pliid): r.pliqty for r in linking.add_links(old, links).collect()}
+    assert added == {("O1", "P1"): 5.0, ("O1", "P2"): None, ("O3", "P3"): None}

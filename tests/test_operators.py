@@ -174,10 +174,10 @@ def test_sql_and_dataframe_forms_agree(spark):
     assert bag(reports.high_value_customers(spark, d)) == bag(reports.high_value_customers_sql(spark, d))
 
 
-def test_ranks_within_groups_match_windows_with_a_hot_group(spark):
+def test_spread_ranks_match_windows_with_a_hot_group(spark):
     from pyspark.sql import Window
 
-    from orderflow.operators.windows import ranks_within_groups, spread_ranks
+    from orderflow.operators.windows import spread_ranks, window_ranks
 
     rows = []
     import random
@@ -192,9 +192,8 @@ def test_ranks_within_groups_match_windows_with_a_hot_group(spark):
     want = df.select("g", "v", "id", F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("dense_rnk"), F.percent_rank().over(w).alias("percent_rnk"))
     b = {r.id: (r.rnk, r.dense_rnk, round(r.percent_rnk, 12)) for r in want.collect()}
     for got in (
-        ranks_within_groups(df, ["g"], "v", descending=True, partitions=9, hot_rows=500),  # the hot group is spread
         spread_ranks(df, ["g"], "v", descending=True, partitions=9),  # every group is spread
-        ranks_within_groups(df, ["g"], "v", descending=True),  # no group is large: plain windows
+        window_ranks(df, ["g"], "v", descending=True),
     ):
         rows_out = got.collect()
         assert {r.id: (r.rnk, r.dense_rnk, round(r.percent_rnk, 12)) for r in rows_out} == b

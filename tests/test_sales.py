@@ -45,3 +45,20 @@ def test_running_max_before_spreads_a_large_group(spark):
         assert got[o] == want, (g, o)
         if v is not None:
             best[g] = v if want is None else max(want, v)
+
+
+def test_text_after_a_json_object_is_corrupt(spark):
+    lines = spark.createDataFrame([('{"transactionId":"a"}',), ('{"transactionId":"a"} x',), ('{"transactionId":"a"},{}',)], "value string")
+    assert [r["corrupt"] is None for r in sales.decode_json_sales(lines).collect()] == [True, False, False]
+
+
+def test_wall_clock_in_a_repeated_hour(spark):
+    from orderflow.functions.dates import format_in_zone
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        instants = spark.sql("select timestamp_seconds(x) as t from values (1730611800), (1730615400) as v(x)")
+        assert [r[0] for r in instants.select(format_in_zone("t", "Asia/Kolkata")).collect()] == ["2024-11-03 11:00:00", "2024-11-03 12:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -143,3 +143,19 @@ def test_raw_line_archive_restart_neither_loses_nor_repeats(spark, tmp_path):
     got = Counter(r.value for r in read_text_lines_csv(spark, out).collect())
     want = Counter(r[4] for r in first + second if r[0] == "sales-csv")
     assert got == want
+
+
+def test_message_stream_reads_a_folder_of_part_files(spark, sf001, tmp_path):
+    log = spark.read.parquet(f"{sf001}/sale_messages.parquet")
+    log.repartition(5).write.parquet(str(tmp_path / "sale_messages.parquet"))
+    want, got = ({r.customerId: r.total for r in sales_stream.stream_running_totals(spark, d).collect()} for d in (sf001, str(tmp_path)))
+    assert got == pytest.approx(want)
+
+
+def test_bucketed_write_bounds_the_number_of_files(spark):
+    from orderflow.sources import catalog
+
+    name = "bucketed_from_many_tasks"
+    catalog.save_bucketed(spark.range(2000, numPartitions=20).selectExpr("id", "id % 3 as part"), name, 4, ["id"], ["part"])
+    assert len(spark.table(name).inputFiles()) <= 12
+    catalog.drop_table(spark, name)
