@@ -13,7 +13,7 @@ from orderflow.llm.decontamination import find_passages
 from orderflow.llm.mixing import mix_sources, rotating_weights, word_count
 from orderflow.llm.near_duplicates import keep_one_of_each
 from orderflow.llm.secrets import find_secrets, mask_spans
-from orderflow.llm.toxicity import labelled_texts, score_toxicity
+from orderflow.llm.toxicity import score_toxicity, training_labels
 from orderflow.session import load, written
 
 TOXIC_FROM = 0.7
@@ -21,8 +21,8 @@ TOXIC_FROM = 0.7
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below ``TOXIC_FROM``."""
-    examples = labelled_texts(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
-    return score_toxicity(docs, examples).where(F.col("toxicity.score") < TOXIC_FROM).select(*docs.columns)
+    texts = load(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return score_toxicity(docs, training_labels(load(spark, data_dir, "labels")), texts).where(F.col("toxicity.score") < TOXIC_FROM).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.session import load
@@ -173,32 +173,34 @@ def _scorer(shared, doubt: float) -> Column:
     return score
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", doubt: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, texts: DataFrame, text: str = "text", doubt: float = 0.5) -> DataFrame:
     """``docs`` with ``toxicity``: (score, similarity, evidence).
 
-    ``labelled`` has rows (id, text, label), with 1 for toxic; ids are integers.
-    The score is the vote of the nearest examples, each weighted by its cosine
-    and by how many labelled texts it stands for, drawn towards the share of
-    toxic texts among all labelled ones.  ``evidence`` lists the ids of these
-    examples, the nearest first.  A null or empty text, or one without telling
-    words, scores that share.  Labels other than 0 and 1 are left out.
+    ``labels`` has rows (id, label), with 1 for toxic, and ``texts`` the texts
+    they are about, as (id, text); ids are integers.  The score is the vote of
+    the nearest examples, each weighted by its cosine and by how many labelled
+    texts it stands for, drawn towards the share of toxic texts among all
+    labelled ones.  ``evidence`` lists the ids of these examples, the nearest
+    first.  A null or empty text, or one without telling words, scores that
+    share.  Labels other than 0 and 1, and those without a text, are left out.
 
     Up to ``EXAMPLES_PER_LABEL`` examples of each label, in an order drawn from
     their ids, reach the driver and then every task; all texts are scored whole.
+    The examples are chosen by id alone, so that no other text is moved.
     """
-    known = labelled.where(F.col("label").isin(0, 1) & F.col("id").isNotNull())
+    usable = texts.where(F.col("text").isNotNull()).select("id", "text")
+    known = labels.where(F.col("label").isin(0, 1)).select("id", F.col("label").cast("int").alias("label")).join(usable.select("id"), "id", "left_semi")
     totals = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.select("id", "label").distinct().withColumn("_rank", rank).where(F.col("_rank") <= EXAMPLES_PER_LABEL)
-    texts = known.join(F.broadcast(chosen.drop("_rank")), ["id", "label"]).select("id", "text", "label").where(F.col("text").isNotNull())
-    shared = docs.sparkSession.sparkContext.broadcast(build_index(texts.toPandas(), totals))
+    by_label = [known.where(F.col("label") == k).distinct().orderBy(F.xxhash64("id"), "id").limit(EXAMPLES_PER_LABEL) for k in (0, 1)]
+    examples = usable.join(F.broadcast(by_label[0].unionByName(by_label[1])), "id").select("id", "text", "label").toPandas()
+    index = build_index(examples.sort_values(["id", "label", "text"]), totals)
+    shared = docs.sparkSession.sparkContext.broadcast(index)
     return docs.withColumn("toxicity", _scorer(shared, doubt)(text))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with a toxicity label, as (id, text, label), without the third held out for testing."""
-    marked = labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")).where(~held_out(F.col("id")))
-    return marked.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Toxicity labels as (id, label), without the third held out for testing."""
+    return labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")).where(~held_out(F.col("id")))
 
 
 def held_out(key: Column) -> Column:
@@ -209,6 +211,7 @@ def held_out(key: Column) -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, judged by the most similar labelled documents."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, labelled_texts(docs, load(spark, data_dir, "labels")))
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    scored = score_toxicity(docs, training_labels(load(spark, data_dir, "labels")), texts)
     score = F.col("toxicity.score")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"), "toxicity.evidence")

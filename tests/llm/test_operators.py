@@ -142,7 +142,7 @@ def test_toxicity_of_held_out_texts(spark):
     # made-up insults
     labelled = spark.createDataFrame([(k, text(k, k % 4 == 0), int(k % 4 == 0)) for k in range(200)], "id long, text string, label int")
     tests = [text(1000 + k, k % 2 == 0) for k in range(20)] + [None, ""]
-    scores = [r[0] for r in toxicity.score_toxicity(documents(spark, tests), labelled).orderBy("doc_id").select("toxicity.score").collect()]
+    scores = [r[0] for r in toxicity.score_toxicity(documents(spark, tests), labelled, labelled).orderBy("doc_id").select("toxicity.score").collect()]
     assert min(scores[:20:2]) >= 0.7 and max(scores[1:20:2]) < 0.5
     assert scores[20] == scores[21] == pytest.approx(0.25)
 
@@ -208,4 +208,4 @@ def test_operators_accept_empty_tables(spark):
     assert secrets.find_secrets(none).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
     labelled = spark.createDataFrame([], "id long, text string, label int")
-    assert toxicity.score_toxicity(documents(spark, ["a"]), labelled).count() == 1
+    assert toxicity.score_toxicity(documents(spark, ["a"]), labelled, labelled).count() == 1
