@@ -64,9 +64,9 @@ def trigram_query(pattern: str) -> list[set[str]]:
 
 def trigram_postings(keyed: DataFrame, text: str, key: str, trigrams: list[str]) -> DataFrame:
     """The inverted index: a row (trigram, key) for each text that holds the trigram."""
-    folded = F.lower(F.col(text))
-    held = F.array_compact(F.array(*(F.when(folded.contains(t), F.lit(t)) for t in trigrams)))
-    return keyed.select(F.explode(held).alias("trigram"), key).distinct()
+    folded = keyed.select(key, F.lower(text).alias("_folded"))  # a column of its own is folded once, not for each trigram
+    held = F.array_compact(F.array(*(F.when(F.col("_folded").contains(t), F.lit(t)) for t in trigrams)))
+    return folded.select(F.explode(held).alias("trigram"), key).distinct()
 
 
 def candidate_rules(postings: DataFrame, key: str, queries: dict[str, list[set[str]]]) -> DataFrame:
