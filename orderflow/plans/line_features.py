@@ -129,6 +129,16 @@ select order_id, qty_by_line, qty_by_line['10'] as qty_line_10 from m
 """
 
 
+def line_quantity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of each order's quantity map as rows, for readers that take flat tables only."""
+    return line_quantity_map(spark, data_dir).select("order_id", F.explode("qty_by_line").alias("line", "quantity"))
+
+
+LINE_QUANTITY_ROWS_SQL = """
+select order_id, line, sum(quantity) as quantity from demand_lines where line is not null group by 1, 2
+"""
+
+
 def normalize_order_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned status and order type, zero-padded line, title-cased and transliterated part names."""
     lines = load(spark, data_dir, "demand_lines")

@@ -357,13 +357,13 @@ def assign_allocation_line_of(seed: DataFrame, stage: DataFrame) -> DataFrame:
     return seed.select(*ALLOCATION_KEY).join(staged_item_stats(stage).select(*ALLOCATION_KEY, "lineid"), ALLOCATION_KEY, "left")
 
 
-def pli_ranks(seed: DataFrame, rules: DataFrame) -> DataFrame:
+def pli_ranks(links: DataFrame, rules: DataFrame) -> DataFrame:
     """Dense rank of each linked PLI within its order by rule priority (smallest first).
 
     The window runs over distinct (order, PLI) pairs, one partition per order.
     """
     prio = rules.groupBy(F.col("pli").alias("pliid")).agg(F.min("priority").alias("_prio"))
-    per_order = seed.select("orderid", "pliid").distinct().join(prio, "pliid", "left")
+    per_order = links.select("orderid", "pliid").distinct().join(prio, "pliid", "left")
     return per_order.select("orderid", "pliid", F.dense_rank().over(Window.partitionBy("orderid").orderBy("_prio")).alias("plirank"))
 
 
@@ -372,15 +372,14 @@ def rank_order_plis_of(seed: DataFrame, rules: DataFrame) -> DataFrame:
     return seed.select(*ALLOCATION_KEY).join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
 
 
-def allocation_table(seed: DataFrame, stage: DataFrame, rules: DataFrame) -> DataFrame:
-    """``orderspli_allocation``: seed rows with available quantities, line and rank set.
+def allocation_table(order_plis: DataFrame, stage: DataFrame, rules: DataFrame) -> DataFrame:
+    """``orderspli_allocation`` with available quantities, line and rank set.
 
-    Every derived column is keyed by the seed's key (or its order and PLI), so
-    the table is the seed left-joined to one grouped aggregate of the stage and
-    to the rank table.
+    One grouped pass over the stage gives a row per order, PLI and rule item.
+    Those of linked PLIs are the allocation rows, and the ranks of the linked
+    PLIs pick them out.
     """
-    with_stats = seed.select(*ALLOCATION_KEY).join(staged_item_stats(stage), ALLOCATION_KEY, "left")
-    ranked = with_stats.join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
+    ranked = staged_item_stats(stage).join(pli_ranks(order_plis, rules), ["orderid", "pliid"])
     return ranked.select(*ALLOCATION_KEY, "lineid", "available_quantity", "available_closed_quantity", "plirank")
 
 
@@ -494,9 +493,9 @@ def upsert_links(*versions: DataFrame) -> DataFrame:
     return best.select("_b.pliqty", "_b.closed_pliqty", *LINK_KEY).select("orderid", "pliid", "lineid", "pliqty", "closed_pliqty")
 
 
-def purge_unallocated_of(links: DataFrame, seed: DataFrame) -> DataFrame:
+def purge_unallocated_of(links: DataFrame, allocation: DataFrame) -> DataFrame:
     """Delete links with no quantity whose PLI is allocated in the order, then zero null quantities."""
-    alloc = seed.select("orderid", "pliid").distinct().withColumn("_alloc", F.lit(True))
+    alloc = allocation.select("orderid", "pliid").distinct().withColumn("_alloc", F.lit(True))
     j = links.join(alloc, ["orderid", "pliid"], "left")
     kept = j.where(~(F.col("pliqty").isNull() & F.col("_alloc").isNotNull())).drop("_alloc")
     return kept.na.fill(0.0, subset=["pliqty", "closed_pliqty"]).select("orderid", "pliid", "lineid", "pliqty", "closed_pliqty")
@@ -574,7 +573,7 @@ class LinkingRun:
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return self.keep("orderspli_allocation", allocation_table(self.seed, self.stage, self.t("linking_rules")))
+        return self.keep("orderspli_allocation", allocation_table(self.order_plis, self.stage, self.t("linking_rules")))
 
     @cached_property
     def overlap(self) -> DataFrame:
@@ -598,7 +597,7 @@ class LinkingRun:
 
     @cached_property
     def purged_unallocated(self) -> DataFrame:
-        return purge_unallocated_of(self.links_before_purge, self.seed)
+        return purge_unallocated_of(self.links_before_purge, self.allocation)
 
     @cached_property
     def orderspli(self) -> DataFrame:
@@ -714,19 +713,19 @@ def seed_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def available_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available open and closed PLI units per allocation row."""
     run = _stage_run(spark, data_dir)
-    return available_quantities_of(run.seed, run.stage)
+    return written(available_quantities_of(run.seed, run.stage), "orderspli_allocation")
 
 
 def assign_allocation_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representative (largest) line of each allocation row."""
     run = _stage_run(spark, data_dir)
-    return assign_allocation_line_of(run.seed, run.stage)
+    return written(assign_allocation_line_of(run.seed, run.stage), "orderspli_allocation")
 
 
 def rank_order_plis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each allocation row's PLI within its order."""
     run = _stage_run(spark, data_dir)
-    return rank_order_plis_of(run.seed, run.t("linking_rules"))
+    return written(rank_order_plis_of(run.seed, run.t("linking_rules")), "orderspli_allocation")
 
 
 def overlapping_plis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -440,6 +440,35 @@ where not exists (select 1 from demand_lines d where d.order_id = o.id and d.ord
 """
 
 
+def order_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and quantity of the lines of every order header; an order without lines has 0 and null."""
+    orders = load(spark, data_dir, "demand_orders")
+    key = ["order_id", "order_type", "order_type_controlset"]
+    lines = load(spark, data_dir, "demand_lines").groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("quantity"))
+    cond = (lines.order_id == orders.id) & (lines.order_type == orders.type) & (lines.order_type_controlset == orders.type_controlset)
+    joined = lines.join(orders, cond, "right")
+    return joined.select("id", "type", "type_controlset", F.coalesce("n", F.lit(0)).alias("n_lines"), "quantity")
+
+
+ORDER_LINE_COUNTS_SQL = """
+with l as (select order_id, order_type, order_type_controlset, count(*) as n, sum(quantity) as quantity
+           from demand_lines group by 1, 2, 3)
+select o.id, o.type, o.type_controlset, coalesce(l.n, 0) as n_lines, l.quantity
+from l right join demand_orders o on l.order_id = o.id and l.order_type = o.type and l.order_type_controlset = o.type_controlset
+"""
+
+
+def quantity_by_part_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand lines and quantity per part family: the first two characters of the part name."""
+    family = F.substring("part_name", 1, 2).alias("family")
+    return load(spark, data_dir, "demand_lines").groupBy(family).agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("quantity"))
+
+
+QUANTITY_BY_PART_FAMILY_SQL = """
+select substring(part_name, 1, 2) as family, count(*) as n_lines, sum(quantity) as quantity from demand_lines group by 1
+"""
+
+
 def lines_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand lines whose order header exists."""
     lines = load(spark, data_dir, "demand_lines")

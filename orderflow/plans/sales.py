@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from orderflow.functions import pricing
+from orderflow.functions import pricing, udfs
 from orderflow.operators.aggregates import nth_highest_rows
 from orderflow.session import load
-from orderflow.sources.files import split_typed
+from orderflow.sources.files import decode_csv_column, split_typed
 
 CSV_TOPIC = "sales-csv"
 JSON_TOPIC = "sales-json"
@@ -69,6 +69,18 @@ def sale_discounts_and_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sale_amounts_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount of each delimited sale and what remains to pay with tax, by user functions called from SQL."""
+    udfs.register(spark, "sale_discount", udfs.discount_series, "double")
+    udfs.register(spark, "amount_with_tax", udfs.amount_with_tax_series, "double")
+    return spark.sql(
+        "SELECT transactionId, amountPaid, sale_discount(amountPaid) AS discount, "
+        "amount_with_tax(amountPaid - sale_discount(amountPaid), double({tax})) AS to_pay FROM {sales}",
+        sales=delimited_sales(spark, data_dir),
+        tax=pricing.TAX_AMOUNT,
+    )
+
+
 def sales_message_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total amount, number and largest amount of the delimited sales in the log."""
     sales = delimited_sales(spark, data_dir)
@@ -89,7 +101,9 @@ def topic_lookback_sales_of(messages: DataFrame, as_of: dt.datetime = LOOKBACK_A
     """Recent CSV messages of a bounded topic read, decoded into sales columns."""
     since = as_of - dt.timedelta(days=days)
     recent = topic_values(messages, CSV_TOPIC).where(F.col("ts") >= F.lit(since))
-    return split_typed(recent, "value", SALES_SCHEMA, ",", keep=["offset", "msg_key"])
+    fields = ", ".join(f"{f.name} string" for f in SALES_SCHEMA)
+    record = decode_csv_column(recent, "value", fields, keep=["offset", "msg_key"])
+    return record.select("offset", "msg_key", *[F.trim(f.name).try_cast(f.dataType).alias(f.name) for f in SALES_SCHEMA])
 
 
 def topic_lookback_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +141,15 @@ select transactionId, amountPaid,
 from sales
 """
 
+SALE_AMOUNTS_BY_FUNCTION_SQL = """
+with lines as (select value from sale_messages
+               where topic = 'sales-csv' and not starts_with(value, 'transactionId') and not starts_with(value, 'Count')),
+sales as (select try_cast(trim(string_split(value, ',')[1]) as bigint) as transactionId,
+                 try_cast(trim(string_split(value, ',')[4]) as double) as amountPaid from lines),
+d as (select *, case when amountPaid < 2000 then amountPaid * 0.10 else amountPaid * 0.20 end as discount from sales)
+select transactionId, amountPaid, discount, amountPaid - discount + 200 as to_pay from d
+"""
+
 SALES_MESSAGE_TOTALS_SQL = """
 with lines as (select value from sale_messages
                where topic = 'sales-csv' and not starts_with(value, 'transactionId') and not starts_with(value, 'Count'))

@@ -46,6 +46,9 @@ PAIRS = [
     (table_versions.delete_blocked_order_lines, table_versions.DELETE_BLOCKED_ORDER_LINES_SQL),
     (table_versions.default_rule_status, table_versions.DEFAULT_RULE_STATUS_SQL),
     (table_versions.split_business_units, table_versions.SPLIT_BUSINESS_UNITS_SQL),
+    (reports.order_line_counts, reports.ORDER_LINE_COUNTS_SQL),
+    (reports.quantity_by_part_family, reports.QUANTITY_BY_PART_FAMILY_SQL),
+    (line_features.line_quantity_rows, line_features.LINE_QUANTITY_ROWS_SQL),
     (reports.order_fill_rate, reports.ORDER_FILL_RATE_SQL),
     (reports.global_line_numbers, reports.GLOBAL_LINE_NUMBERS_SQL),
 ]

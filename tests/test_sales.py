@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 PAIRS = [
     (sales.sale_discounts_and_tiers, sales.SALE_DISCOUNTS_AND_TIERS_SQL),
+    (sales.sale_amounts_by_function, sales.SALE_AMOUNTS_BY_FUNCTION_SQL),
     (sales.sales_message_totals, sales.SALES_MESSAGE_TOTALS_SQL),
     (sales.second_highest_sale_per_customer, sales.SECOND_HIGHEST_SALE_PER_CUSTOMER_SQL),
     (sales.topic_lookback_sales, sales.TOPIC_LOOKBACK_SALES_SQL),
@@ -24,6 +25,15 @@ def test_sales_job_matches_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, data_dir), data_dir, sql)
 
 
+def test_topic_records_honour_quotes(spark):
+    # payloads made up for the test: quoted, padded, unreadable, short and null
+    values = ['"7","8",9,"10.5"', " 1 , 2 , x , 4 ", "5", None]
+    rows = [(i, "k", "sales-csv", v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "offset long, msg_key string, topic string, value string").selectExpr("*", "timestamp'2026-01-01' as ts")
+    found = {r[0]: tuple(r[2:]) for r in sales.topic_lookback_sales_of(messages).collect()}
+    assert found == {0: (7, 8, 9, 10.5), 1: (1, 2, None, 4.0), 2: (5, None, None, None), 3: (None,) * 4}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_late_messages_match_sql(spark, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
