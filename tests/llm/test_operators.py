@@ -79,7 +79,9 @@ def test_mix_meets_capped_targets(spark):
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("bucket_rows", [repeated_passages.BUCKET_ROWS, 3, 0])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(repeated_passages, "BUCKET_ROWS", bucket_rows)
     shared = words(30, 1)
     texts = [" ".join(words(k % 40, k) + (shared if k % 2 else []) + words(15, -k)) for k in range(40)] + [None, "", "one"]
     window, first = 12, {}
@@ -95,6 +97,30 @@ def test_repeated_passages_match_brute_force(spark):
     assert {r["doc_id"]: r["kept"] for r in found} == expected
 
 
+def test_no_bucket_holds_all_windows_around_a_common_phrase(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_ROWS", 20)
+    sizes = spark.sparkContext.accumulator(0)
+    repeats = repeated_passages._repeats
+
+    def counting(window):
+        def find(batches):
+            def counted():
+                for batch in batches:
+                    sizes.add(int((batch["minimiser"].value_counts() > 20).sum()))
+                    yield batch
+
+            return repeats(window)(counted())
+
+        return find
+
+    monkeypatch.setattr(repeated_passages, "_repeats", counting)
+    phrase = "one phrase for all".split()
+    texts = [" ".join(words(8, k, 10**6) + phrase + words(8, 1000 + k, 10**6)) for k in range(200)]
+    found = repeated_passages.remove_repeats(documents(spark, [*texts, texts[7]]), window=5).select("doc_id", "unique_text.n_removed").collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {k: 0 for k in range(200)} | {200: 20}
+    assert sizes.value == 0
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = [None, "", "two words", "Two words"]
     for k in range(25):
