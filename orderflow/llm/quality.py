@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderflow.llm.toxicity import held_out
 from orderflow.session import load
 
-#: Rows to learn from: at most so many with a label, and as many without.
+#: Rows to learn from: at most so many with a label, half of them of each kind, and as many without.
 SAMPLE_ROWS = 4000
 ROUNDS = 5
 _SURE = 100  # texts of each class that a view labels in a round
@@ -61,30 +61,34 @@ class LogisticView:
     def _design(self, features: np.ndarray) -> np.ndarray:
         return np.column_stack([np.clip((features - self.mean) / self.scale, -8, 8), np.ones(len(features))])
 
-    def fit(self, features: np.ndarray, labels: np.ndarray) -> None:
+    def fit(self, features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> None:
+        """``counts`` says how many texts each row stands for."""
         x, self.weights = self._design(features), np.zeros_like(self.weights)
         for _ in range(15):  # Newton steps
             p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
-            hessian = (x * (p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
-            self.weights -= np.linalg.solve(hessian, x.T @ (p - labels) + self.weights)
+            hessian = (x * (counts * p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
+            self.weights -= np.linalg.solve(hessian, x.T @ (counts * (p - labels)) + self.weights)
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         return np.clip(self._design(features) @ self.weights, -30, 30)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> tuple[list[LogisticView], LogisticView]:
+def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS, stands_for: tuple[float, float] = (1.0, 1.0)) -> tuple[list[LogisticView], LogisticView]:
     """Two classifiers and their calibrated combination; ``labels`` is -1 where unknown.
 
-    A fifth of the labelled rows only serves the calibration.
+    A fifth of the labelled rows of each kind only serves the calibration.
+    ``stands_for`` says how many labelled texts each bad and each good row was
+    drawn from.
     """
-    labelled = np.flatnonzero(labels >= 0)
-    apart, known = labelled[::5], np.setdiff1d(labelled, labelled[::5])
+    apart = np.sort(np.concatenate([np.flatnonzero(labels == kind)[::5] for kind in (0, 1)]))
+    known = np.setdiff1d(np.flatnonzero(labels >= 0), apart)
+    counts = np.where(labels < 0, 1.0, np.array(stands_for)[np.maximum(labels, 0)])
     taught = [{int(i): int(labels[i]) for i in known} for _ in views]
     models = [LogisticView(v) for v in views]
     for turn in range(rounds + 1):
         for model, view, lesson in zip(models, views, taught):
             rows = np.array(sorted(lesson), dtype=np.int64)
-            model.fit(view[rows], np.array([lesson[i] for i in rows], dtype=float))
+            model.fit(view[rows], np.array([lesson[i] for i in rows], dtype=float), counts[rows])
         if turn == rounds:
             break
         for k, (model, view) in enumerate(zip(models, views)):
@@ -94,7 +98,7 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS)
             taught[1 - k] |= {int(i): 0 for i in order[:_SURE] if odds[i] < -2} | {int(i): 1 for i in order[-_SURE:] if odds[i] > 2}
     both = np.column_stack([m.log_odds(v) for m, v in zip(models, views)])
     final = LogisticView(both)
-    final.fit(both[apart], labels[apart].astype(float))
+    final.fit(both[apart], labels[apart].astype(float), counts[apart])
     return models, final
 
 
@@ -115,13 +119,17 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` (with doc_id, text, source, lang, n_chars) with ``quality_score``, higher for better texts.
 
     ``labels`` has rows (doc_id, quality) with 1 for good.  Up to
-    ``SAMPLE_ROWS`` labelled rows and as many others, in an order drawn from
-    their ids, are learned from; every text is scored whole.  Null metadata is a
-    value of its own, a null text reads as empty.  Without labels of both kinds
-    every score is 0.5.
+    ``SAMPLE_ROWS`` labelled rows, half of them of each kind, and as many others,
+    in an order drawn from their ids, are learned from; every text is scored
+    whole.  The scores are calibrated for the shares of both kinds among all
+    labels.  Null metadata is a value of its own, a null text reads as empty.
+    With fewer than five labelled texts of either kind every score is 0.5.
     """
     order = F.xxhash64("doc_id")
-    marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct().orderBy(order, "doc_id").limit(SAMPLE_ROWS)
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    bad, good = (known.where(F.col("quality") == kind).orderBy(order, "doc_id").limit(SAMPLE_ROWS // 2) for kind in (0, 1))
+    marked = bad.unionByName(good)
     others = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "anti").orderBy(order, "doc_id").limit(SAMPLE_ROWS)
     chosen = marked.unionByName(others.select("doc_id", F.lit(-1).alias("quality")))
     sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "source", "lang", "n_chars", "quality").toPandas()
@@ -129,7 +137,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     quality = sample["quality"].to_numpy(dtype=np.int64)
     if min((quality == 0).sum(), (quality == 1).sum()) < 5:
         return docs.withColumn("quality_score", F.lit(0.5))
-    learned = co_train([content_features(sample["text"]), metadata_features(sample)], quality)
+    stands_for = tuple(max(totals[kind] / (SAMPLE_ROWS // 2), 1.0) for kind in (0, 1))
+    learned = co_train([content_features(sample["text"]), metadata_features(sample)], quality, stands_for=stands_for)
     shared = docs.sparkSession.sparkContext.broadcast(learned)
     return docs.withColumn("quality_score", _scorer(shared)("text", "source", "lang", "n_chars"))
 

@@ -227,6 +227,14 @@ def test_quality_of_held_out_texts(spark):
     assert all((r["quality_score"] > 0.5) == (r["doc_id"] % 3 > 0) for r in scored)
 
 
+def test_quality_learns_from_a_rare_kind(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 100)
+    docs = documents(spark, [" ".join(words(80, k) if k % 100 else ["#$%&!"] * 80) for k in range(3000)])
+    labels = docs.where("doc_id < 2500").select("doc_id", (F.col("doc_id") % 100 > 0).cast("int").alias("quality"))
+    scored = quality.score_quality(docs, labels).where("doc_id >= 2500").select("doc_id", "quality_score").collect()
+    assert all((r["quality_score"] > 0.5) == (r["doc_id"] % 100 > 0) for r in scored)
+
+
 def test_operators_accept_empty_tables(spark):
     none = documents(spark, [])
     assert repeated_passages.remove_repeats(none).count() == 0
