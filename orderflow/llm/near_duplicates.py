@@ -15,7 +15,7 @@ blocks that meet in pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -86,12 +86,21 @@ def _shingles(words_each: int, text: str) -> Column:
     return shingles(text)
 
 
-def tile_pairs(sizes: np.ndarray, bitmaps: np.ndarray, groups: np.ndarray, percent: int, every: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of a tile, sorted by size, whose bitmaps allow the similarity.
+def _similar(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each of several sorted sets reaches the similarity with ``own``."""
+    sizes = np.array([len(o) for o in others])
+    joined = np.concatenate(others)
+    hits = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+    common = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(own) + sizes - common)
 
-    Pairs of one group are known to be connected and left out.  Unless
-    ``every`` such pair is wanted, each pair found joins its groups, so that the
-    pairs just span what could be connected.
+
+def tile_pairs(sizes: np.ndarray, bitmaps: np.ndarray, groups: np.ndarray, percent: int, shingles: Sequence[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Pairs of a tile, sorted by size, that join its groups.
+
+    Without ``shingles`` these are pairs whose bitmaps allow the similarity; with
+    them, only pairs that have it.  Pairs of one group are known to be connected and
+    left out, and each pair found joins its groups: there are fewer pairs than sets.
     """
     groups = groups.copy()
     for i in range(len(sizes) - 1):
@@ -102,15 +111,19 @@ def tile_pairs(sizes: np.ndarray, bitmaps: np.ndarray, groups: np.ndarray, perce
         lacking = np.bitwise_count(bitmaps[i] & ~bitmaps[others]).sum(axis=1, dtype=np.int64)
         extra = np.bitwise_count(bitmaps[others] & ~bitmaps[i]).sum(axis=1, dtype=np.int64)
         overlap = np.minimum(sizes[i] - lacking, sizes[others] - extra)
-        for j in others[100 * overlap >= percent * (sizes[i] + sizes[others] - overlap)]:
-            if every:
-                yield i, int(j)
-            elif groups[j] != groups[i]:
-                groups[groups == groups[j]] = groups[i]
-                yield i, int(j)
-
-
-def _pairs_in_tiles(percent: int, every: bool):
+        others = others[100 * overlap >= percent * (sizes[i] + sizes[others] - overlap)]
+        while len(others):
+            some, others = others[:64], others[64:]
+            if shingles is not None:
+                some = some[_similar(shingles[i], [shingles[j] for j in some], percent)]
+            for j in some:
+                if groups[j] != groups[i]:
+                    groups[groups == groups[j]] = groups[i]
+                    yield i, int(j)
+            others = others[groups[others] != groups[i]]
+
+
+def _pairs_in_tiles(percent: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in _with_end(batches):
@@ -122,14 +135,15 @@ def _pairs_in_tiles(percent: int, every: bool):
                 rest, cuts, ends = rows.iloc[cuts[-1] :].reset_index(drop=True), cuts[:-1], ends[:-1]
             sizes, nodes = rows["n_shingles"].to_numpy(), rows["node"].to_numpy()
             groups, maps = rows["group"].to_numpy(), rows["bitmap"].to_numpy()
+            shingles = rows["shingles"].to_numpy() if "shingles" in rows else None
             found = []
             for low, high in zip(cuts, ends):
                 if high - low > 1:
                     bitmaps = np.frombuffer(b"".join(maps[low:high]), dtype=np.uint64).reshape(high - low, -1)
                     numbered = np.unique(groups[low:high], return_inverse=True)[1]
-                    found += [(nodes[low + i], nodes[low + j]) for i, j in tile_pairs(sizes[low:high], bitmaps, numbered, percent, every)]
-            pairs = {(min(p), max(p)) for p in found}
-            yield pd.DataFrame(sorted(pairs), columns=["a", "b"])
+                    pairs = tile_pairs(sizes[low:high], bitmaps, numbered, percent, None if shingles is None else shingles[low:high])
+                    found += [(tiles[low], min(p), max(p)) for p in ((nodes[low + i], nodes[low + j]) for i, j in pairs)]
+            yield pd.DataFrame(found, columns=["tile", "a", "b"])
 
     return find
 
@@ -145,13 +159,10 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
         yield None
 
 
-def _candidates(sets: DataFrame, tiles: DataFrame, groups: DataFrame | None, percent: int, every: bool) -> DataFrame:
-    """Distinct pairs (a, b) of sets that their tiles' bitmaps let through."""
-    rows = tiles.join(sets.select("node", "n_shingles", "bitmap"), "node")
-    rows = rows.withColumn("root", F.lit(None).cast("binary")) if groups is None else rows.join(groups, "node", "left")
-    rows = rows.select("tile", "node", "n_shingles", "bitmap", F.coalesce("root", "node").alias("group"))
+def _joining_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """(tile, a, b) for the pairs that join the groups of each tile."""
     sorted_rows = rows.repartition("tile").sortWithinPartitions("tile", "n_shingles", "node")
-    return written(sorted_rows.mapInPandas(_pairs_in_tiles(percent, every), "a binary, b binary").distinct(), "near-duplicate-pairs")
+    return written(sorted_rows.mapInPandas(_pairs_in_tiles(percent), "tile long, a binary, b binary"), "near-duplicate-pairs")
 
 
 def link_sets(docs: DataFrame, key: str, text: str, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -163,8 +174,9 @@ def link_sets(docs: DataFrame, key: str, text: str, words_each: int = 5, percent
     words is one shingle; a null text or one without words has none and links
     with nothing.  A row without a key can join components but never names one.
     """
-    signed = written(docs.select(F.col(key).alias("key"), _signatures(words_each, text).alias("s")).select("key", "s.*"), "shingle-signatures")
-    first = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("first_key"))
+    signed = written(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_key"), _signatures(words_each, text).alias("s")).select("key", "text_key", "s.*"), "shingle-signatures")
+    # One row stands for each set; a missing key must not lose it.
+    first = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("first_key"), F.min(F.struct("text_key", "key")).alias("stands"))
     sets = signed.where("node is not null").select("node", "n_shingles", "keys", "bitmap").dropDuplicates(["node"])
     keyed = sets.select("node", F.explode("keys").alias("shared_key"))
     met = keyed.groupBy("shared_key").agg(F.count("*").alias("rows")).where("rows > 1")
@@ -174,24 +186,32 @@ def link_sets(docs: DataFrame, key: str, text: str, words_each: int = 5, percent
     tiles = keyed.join(met, "shared_key").select("node", "shared_key", own.alias("own"), other.alias("other"))
     tiles = written(tiles.select("node", F.xxhash64("shared_key", F.least("own", "other"), F.greatest("own", "other")).alias("tile")), "shingle-tiles")
 
-    def settled(pairs: DataFrame) -> DataFrame:
-        """The pairs with ``linked``, by intersecting the shingle arrays of one text for each set."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(first, "node")
-        texts = docs.select(F.col(key).alias("first_key"), F.col(text).alias("_text")).join(wanted, "first_key")
-        exact = texts.select("node", _signatures(words_each, "_text")["node"].alias("_own"), _shingles(words_each, "_text").alias("shingles"))
-        arrays = written(exact.where("node = _own").drop("_own").dropDuplicates(["node"]), "shingle-arrays")
-        left, right = (arrays.select(F.col("node").alias(n), F.col("shingles").alias(f"in_{n}")) for n in ("a", "b"))
-        both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("in_a", "in_b")))
-        linked = 100 * F.col("common") >= percent * (F.size("in_a") + F.size("in_b") - F.col("common"))
-        return written(both.select("a", "b", linked.alias("linked")), "near-duplicate-links")
-
-    pairs = settled(_candidates(sets, tiles, None, percent, every=False))
-    roots = connected_components(pairs.where("linked"))
-    if pairs.where("not linked").limit(1).count():
-        # Some pair of the spanning ones failed: settle every remaining pair between components.
-        more = _candidates(sets, tiles, roots, percent, every=True).join(pairs, ["a", "b"], "anti")
-        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = connected_components(known.unionByName(settled(more).where("linked").select("a", "b")))
+    def arrays(nodes: DataFrame) -> DataFrame:
+        """(node, shingles): the sorted shingles of distinct sets."""
+        wanted = nodes.join(first.select("node", "stands"), "node")
+        texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+        found = texts.join(wanted, (F.xxhash64("_text") == F.col("stands.text_key")) & F.col("_key").eqNullSafe(F.col("stands.key")))
+        return written(found.select("node", _shingles(words_each, "_text").alias("shingles")).dropDuplicates(["node"]), "shingle-arrays")
+
+    rows = tiles.join(sets.select("node", "n_shingles", "bitmap"), "node")
+    possible = _joining_pairs(rows.withColumn("group", F.col("node")), percent)
+    pairs = possible.select("a", "b").distinct()
+    known = arrays(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    left, right = (known.select(F.col("node").alias(n), F.col("shingles").alias(f"in_{n}")) for n in ("a", "b"))
+    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("in_a", "in_b")))
+    linked = 100 * F.col("common") >= percent * (F.size("in_a") + F.size("in_b") - F.col("common"))
+    settled = written(both.select("a", "b", linked.alias("linked")), "near-duplicate-links")
+    roots = connected_components(settled.where("linked"))
+    failed = settled.where("not linked")
+    if failed.limit(1).count():
+        # A pair that isn't similar after all may have hidden links in its tile: test the tile's other pairs there.
+        grouped = rows.join(possible.join(failed, ["a", "b"]).select("tile").distinct(), "tile").join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
+        contents = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.bit_xor(F.xxhash64("node")).alias("nodes"), F.count("*").alias("rows"))
+        open_tiles = contents.where("low < high").groupBy("nodes", "rows").agg(F.min("tile").alias("tile"))
+        again = written(grouped.join(open_tiles.select("tile"), "tile").select("tile", "node", "n_shingles", "bitmap", "group"), "open-tiles")
+        more = _joining_pairs(again.join(arrays(again.select("node").distinct()), "node"), percent)
+        tied = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(tied.unionByName(more.select("a", "b")))
     grouped = first.join(roots, "node", "left").select("node", "first_key", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_key").alias("component_id"))
     named = grouped.join(smallest, "root").select("node", "component_id")

@@ -129,15 +129,54 @@ def test_near_duplicates_match_brute_force(spark):
             copy = list(base)
             copy[edits * 7 : edits * 7 + edits] = ["changed"] * edits
             texts.append(" ".join(copy))
+    found = near_duplicates.link_sets(documents(spark, texts), "doc_id", "text").collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == linked_by_pairs(texts)
+
+
+def linked_by_pairs(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Size of each text's set of five-word shingles, and the first text that it reaches by links."""
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if (w := (t or "").lower().split()) else set() for t in texts]
-    root = list(range(len(texts)))
-    for _ in range(4):
-        for a in range(len(texts)):
-            for b in range(len(texts)):
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    links = [(a, b) for a in range(len(texts)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    root, before = list(range(len(texts))), None
+    while root != before:
+        before = list(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return {k: (len(s), root[k]) for k, s in enumerate(sets)}
+
+
+def edited(base: list[str], edits: int, seed: int) -> str:
+    """``base`` with other words at some places."""
+    copy = list(base)
+    for k in random.Random(seed).sample(range(len(base)), edits):
+        copy[k] = f"edit{seed}.{k}"
+    return " ".join(copy)
+
+
+def test_links_among_many_copies_around_the_threshold(spark):
+    # Sets this large fill the bitmaps, so that most pairs below 0.8 pass them and only an exact test tells.
+    texts = [edited(words(1000, 5, 10**6), 12 + k % 3, k) for k in range(120)]
+    expected = linked_by_pairs(texts)
+    assert 10 < len({root for _, root in expected.values()}) < 110
     found = near_duplicates.link_sets(documents(spark, texts), "doc_id", "text").collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {k: (len(s), root[k]) for k, s in enumerate(sets)}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+
+
+def test_no_set_of_a_tile_is_listed_with_all_others():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 3000, 1000)) for _ in range(80)]  # alike for full bitmaps, but for no exact test
+    sizes, full = np.array([900] * 80), np.full((80, 32), 2**64 - 1, dtype=np.uint64)
+    assert len(list(near_duplicates.tile_pairs(sizes, full, np.arange(80), 80))) == 79
+    assert not list(near_duplicates.tile_pairs(sizes, full, np.arange(80), 80, sets))
+    assert len(list(near_duplicates.tile_pairs(sizes, full, np.arange(80), 80, sets[:1] * 80))) == 79
+
+
+def test_a_row_without_an_id_joins_others(spark):
+    base = words(300, 8, 10**6)
+    texts = {1: edited(base, 3, 1), 2: edited(base, 3, 2), None: edited(base, 0, 0), 4: "something else entirely"}
+    rows = spark.createDataFrame([(k, t) for k, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.link_sets(rows, "doc_id", "text").collect()}
+    assert found == {1: 1, 2: 1, None: 1, 4: 4}
 
 
 def test_components_of_a_chain_and_a_star(spark):
