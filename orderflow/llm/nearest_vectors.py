@@ -32,6 +32,29 @@ def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", gap, gap)
 
 
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances between each row of ``a`` and its own rows of ``b``, where squares could overflow or vanish as well."""
+    gap = b - a[:, None, :]
+    largest = np.abs(gap).max(axis=2, initial=0)
+    plain = (largest == 0) | ((largest > 1e-140) & (largest < 1e140))
+    scale = np.where(plain, 1.0, largest)
+    gap /= scale[:, :, None]
+    return scale * np.sqrt(np.einsum("ijk,ijk->ij", gap, gap))
+
+
+def as_searched(*vectors: np.ndarray) -> list[np.ndarray]:
+    """Arrays of vectors in the precision in which graphs are searched.
+
+    32 bits hold the squares of ordinary numbers.  If any vector is very large or
+    very small, all keep 64 bits, and are scaled where even those don't do.
+    """
+    sizes = np.concatenate([np.abs(v).max(axis=1) for v in vectors])
+    if sizes.min() > 1e-12 and sizes.max() < 1e15:
+        return [v.astype(np.float32) for v in vectors]
+    scale = 1.0 if sizes.min() > 1e-140 and sizes.max() < 1e140 else sizes.max()
+    return [v / scale for v in vectors]
+
+
 def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` nearest points each query meets, nearest first, and their squared distances.
 
@@ -123,7 +146,7 @@ def _usable(vector: Column) -> Column:
 
 
 def _index(shard: pd.DataFrame) -> pd.DataFrame:
-    edges, start = build_graph(np.stack(shard["vector"].to_numpy()).astype(np.float32))
+    edges, start = build_graph(*as_searched(np.stack(shard["vector"].to_numpy()).astype(np.float64)))
     return shard.assign(node=np.arange(len(shard)), edges=list(edges), start=start)
 
 
@@ -133,13 +156,14 @@ def _searcher(k: int):
             return pd.DataFrame(columns=["query_id", "vec_id", "score"])
         shard = shard.sort_values("node")
         exact = np.stack(shard["vector"].to_numpy()).astype(np.float64)
-        points, edges, ids = exact.astype(np.float32), np.stack(shard["edges"].to_numpy()), shard["ids"].to_numpy()
+        edges, ids = np.stack(shard["edges"].to_numpy()), shard["ids"].to_numpy()
         out = []
         for low in range(0, len(queries), _BATCH):
             part = queries.iloc[low : low + _BATCH]
             wanted = np.stack(part["vector"].to_numpy()).astype(np.float64)
-            found = beam_search(points, edges, int(shard["start"].iat[0]), wanted.astype(np.float32))[0]
-            distance = np.where(found >= 0, np.sqrt(_squared(wanted, exact[found])), np.inf)
+            points, asked = as_searched(exact, wanted)
+            found = beam_search(points, edges, int(shard["start"].iat[0]), asked, max(BEAM, 2 * k))[0]
+            distance = np.where(found >= 0, _distances(wanted, exact[found]), np.inf)
             for query, near, far in zip(part["query_id"], found, distance):
                 members = [(d, i, query) for n, d in zip(near, far) if n >= 0 for i in ids[n] if i != query]
                 out += sorted(members)[:k]
@@ -156,6 +180,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, key: st
     zeros, or hold a null or non-finite component take no part, and vectors of
     different length never meet.  Equal vectors are one point of the graph, which
     carries their ``k + 1`` smallest ids: no query can return more of them.
+    Components may be of any finite size.
     """
     usable = lambda d: d.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where(F.col("id").isNotNull() & _usable(F.col("vector"))).distinct()
     copies = Window.partitionBy("vector").orderBy("id")
@@ -166,7 +191,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, key: st
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
     length = F.size("vector").alias("length")
     dealt = points.select("ids", "vector", length, F.pmod(F.xxhash64("vector"), F.lit(shards)).alias("shard"))
-    graph = written(dealt.groupBy("length", "shard").applyInPandas(_index, "ids array<long>, vector array<float>, length int, shard long, node long, edges array<long>, start long"), "vector-graph")
+    graph = written(dealt.groupBy("length", "shard").applyInPandas(_index, f"ids array<long>, vector {points.schema['vector'].dataType.simpleString()}, length int, shard long, node long, edges array<long>, start long"), "vector-graph")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     served = graph.withColumn("block", every(blocks))
     sent = asked.select("query_id", "vector", length, F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), every(shards).alias("shard"))

@@ -16,7 +16,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.spans import count_spans, find_spans, spans_text
+from orderflow.llm.spans import count_spans, find_spans, in_chunks, spans_text
 from orderflow.session import load
 
 # Rules in order; "base" rules are the general forms, the rest name one issuer's format.
@@ -108,12 +108,19 @@ def mask_spans(text: Column, spans: Column, mask: str) -> Column:
     """``text`` with each span replaced by ``mask``; overlapping spans share one mask."""
 
     def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        gap = F.substring(done["part"], done["at"] - done["from"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         shown = F.when(span["start"] < done["at"], F.lit("")).otherwise(F.lit(mask))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], gap, shown).alias("out"))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["from"].alias("from"), done["part"].alias("part"), F.concat(done["out"], F.array(F.concat(gap, shown))).alias("out"))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, first, add, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        # Only the chunk's own part of a long text is searched for its gaps.
+        past = F.greatest(done["at"], F.coalesce(F.array_max(chunk["end"]), F.lit(0)))
+        part = F.substring(text, done["at"] + 1, past - done["at"])
+        first = F.struct(done["at"].alias("at"), done["at"].alias("from"), part.alias("part"), F.array().cast("array<string>").alias("out"))
+        return F.transform(F.array(F.aggregate(chunk, first, add)), lambda a: F.struct(a["at"].alias("at"), F.concat(done["out"], F.array(F.array_join(a["out"], ""))).alias("out")))[0]
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    return F.aggregate(in_chunks(spans), first, add_chunk, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

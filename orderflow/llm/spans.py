@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
+#: An array that grows is copied for each addition; items are gathered in chunks of so many, so that the work stays in proportion.
+CHUNK = 200
+
+
+def in_chunks(items: Column) -> Column:
+    """The items of an array in consecutive arrays of ``CHUNK``; an empty array gives one empty chunk."""
+    numbers = lambda a: F.sequence(F.lit(0), F.greatest(F.ceil(F.size(a) / CHUNK).cast("int") - 1, F.lit(0)))
+    # The one-element array makes Spark compute the items once, not for each chunk.
+    return F.transform(F.array(items), lambda a: F.transform(numbers(a), lambda k: F.slice(a, k * CHUNK + 1, F.lit(CHUNK))))[0]
 
 
 def find_spans(text: Column, pattern: str, possible: Column, context: int = 24) -> Column:
@@ -29,9 +38,13 @@ def find_spans(text: Column, pattern: str, possible: Column, context: int = 24)
         span = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        added = F.aggregate(chunk, F.struct(done["at"].alias("at"), F.array().cast(_FOUND).alias("spans")), add)
+        return F.transform(F.array(added), lambda a: F.struct(a["at"].alias("at"), F.concat(done["spans"], F.array(a["spans"])).alias("spans")))[0]
+
     pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("spans"))
-    located = F.aggregate(pairs, first, add, lambda done: done["spans"])
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_FOUND}>").alias("spans"))
+    located = F.aggregate(in_chunks(pairs), first, add_chunk, lambda done: F.flatten(done["spans"]))
     return F.when(possible, located).otherwise(F.array().cast(_FOUND))
 
 

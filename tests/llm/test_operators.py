@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontamination, language, mixing, near_duplicates, nearest_vectors, personal_data, quality, repeated_passages, secrets, toxicity
+from orderflow.llm import decontamination, language, mixing, near_duplicates, nearest_vectors, personal_data, quality, repeated_passages, secrets, spans, toxicity
 from orderflow.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -67,6 +67,16 @@ def test_masking_merges_overlapping_spans(spark):
     assert row.select(secrets.mask_spans(F.col("t"), F.col("s"), "*")).first()[0] == "a*fgh"
 
 
+def test_spans_and_masks_of_many_matches(spark):
+    # Made-up addresses; each text has matches for several chunks, and the longest would take minutes if each match copied all before.
+    texts = [" é".join(f"a{k}@b.c{k % 7}" for k in range(n)) for n in (1, 199, 200, 201, 999, 40_000)]
+    docs = documents(spark, texts).withColumn("spans", spans.find_spans(F.col("text"), r"a\d+@b\.c", F.col("text").isNotNull()))
+    for row in docs.withColumn("masked", secrets.mask_spans(F.col("text"), F.col("spans"), "*")).collect():
+        expected = [m.span() for m in re.finditer(r"a\d+@b\.c", row["text"])]
+        assert [(s["start"], s["end"]) for s in row["spans"]] == expected
+        assert row["masked"] == re.sub(r"a\d+@b\.c", "*", row["text"])
+
+
 def test_mix_meets_capped_targets(spark):
     rows = [(k, "abc"[k % 3] if k % 7 else None, 1 + k % 50) for k in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
@@ -274,6 +284,26 @@ def test_quality_learns_from_a_rare_kind(spark, monkeypatch):
     assert all((r["quality_score"] > 0.5) == (r["doc_id"] % 100 > 0) for r in scored)
 
 
+@pytest.mark.parametrize(("kind", "size"), [("float", 1e20), ("float", 1e-25), ("double", 1e200), ("double", 1e-200)])
+def test_nearest_vectors_of_any_size(spark, kind, size):
+    rng = np.random.default_rng(4)
+    numbers = rng.normal(0, size, (300, 8)).astype(np.float32 if kind == "float" else np.float64).astype(np.float64)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(numbers)], f"vec_id long, embedding array<{kind}>")
+    found = nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).toPandas()
+    gaps = np.linalg.norm((numbers[::20, None] - numbers[None]) / size, axis=2)
+    best = {(20 * q, i) for q, row in enumerate(gaps) for i in np.argsort(row)[1:11]}
+    assert len(found) == 150 and len(best & set(zip(found["query_id"], found["vec_id"]))) >= 140
+    assert found["score"].to_numpy() / size == pytest.approx([gaps[q // 20, i] for q, i in zip(found["query_id"], found["vec_id"])])
+
+
+def test_one_huge_vector_and_many_neighbours(spark):
+    rng = np.random.default_rng(6)
+    rows = [(k, v) for k, v in enumerate(rng.normal(0, 1, (300, 8)).tolist())] + [(300, [1e20] * 8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=100).toPandas()
+    assert set(found.groupby("query_id").size()) == {100} and found["query_id"].nunique() == 7
+
+
 def test_operators_accept_empty_tables(spark):
     none = documents(spark, [])
     assert repeated_passages.remove_repeats(none).count() == 0
