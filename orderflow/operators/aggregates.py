@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -72,3 +72,18 @@ def nth_highest_rows(df: DataFrame, keys: list[str], value: str, n: int = 2) ->
         how="left_semi",
     )
     return hit
+
+
+def percentiles_by_count(df: DataFrame, group_cols: list[str], value: str, shares: dict[str, tuple[int, int]], *sums: Column) -> DataFrame:
+    """Exact percentiles per group, for values that take few different ones.
+
+    ``shares`` maps a name to a fraction (numerator, denominator): the smallest value
+    that at least this share of the group doesn't exceed.  ``sums`` are aggregates
+    over the counts, with columns ``value`` and ``n``.  Rows are counted by value
+    in each task, so that no task sees a whole group; null values must be left out before.
+    """
+    counted = df.groupBy(*group_cols, value).agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*group_cols)
+    reached = counted.withColumn("_reached", F.sum("n").over(group.orderBy(value))).withColumn("_all", F.sum("n").over(group))
+    found = [F.min(F.when(F.col("_reached") * below >= F.col("_all") * share, F.col(value))).alias(name) for name, (share, below) in shares.items()]
+    return reached.groupBy(*group_cols).agg(*sums, *found)

@@ -6,7 +6,7 @@ import datetime as dt
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -28,6 +28,23 @@ def split_valid(df: DataFrame, col: str, expected: str) -> tuple[DataFrame, Data
     return df.where(ok), df.where(~ok).distinct()
 
 
+def run_checks(df: DataFrame, table: str, checks: dict[str, Column], columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Counts of each named check, and the failing rows with their check.
+
+    ``checks`` maps names to conditions that are true for rows that fail, and never null.  The
+    first result has (table_name, check_name, checked, failed) for every check, also
+    without failures or rows; one pass counts them all.  The second has
+    (table_name, check_name, row), the row's ``columns`` as JSON text, so that rows
+    of different tables fit into one.
+    """
+    counted = df.agg(F.count("*").alias("checked"), *[F.count_if(fails).alias(f"_{name}") for name, fails in checks.items()])
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(f"_{name}").alias("failed")) for name in checks]))
+    counts = counted.select("checked", each).select(F.lit(table).alias("table_name"), "check_name", "checked", "failed")
+    failed = F.explode(F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in checks.items()])))
+    rows = df.select(F.lit(table).alias("table_name"), failed.alias("check_name"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row"))
+    return counts, rows
+
+
 AUDIT_SCHEMA = StructType(
     [
         StructField("tablename", StringType()),

@@ -64,3 +64,14 @@ def not_null_violations(df: DataFrame, schema) -> DataFrame:
             c = F.col(f.name).isNull()
             cond = c if cond is None else cond | c
     return df.where(cond) if cond is not None else df.limit(0)
+
+
+def mark_matches(df: DataFrame, other: DataFrame, keys: dict[str, str], name: str) -> DataFrame:
+    """``df`` with the flag ``name``: whether ``other`` has a row with equal keys.
+
+    ``keys`` maps columns of ``df`` to those of ``other``, whose repeats don't multiply
+    rows.  Text is compared exactly, and a null matches nothing.
+    """
+    found = other.select(*[F.col(theirs).alias(f"_key_{k}") for k, theirs in enumerate(keys.values())]).distinct().withColumn(name, F.lit(True))
+    equal = [F.col(own) == F.col(f"_key_{k}") for k, own in enumerate(keys)]
+    return df.join(found, equal, "left").select(*df.columns, F.coalesce(name, F.lit(False)).alias(name))

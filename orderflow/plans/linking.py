@@ -38,7 +38,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import dates, text
@@ -121,6 +121,18 @@ def eligible_items(versions: DataFrame, hierarchy: DataFrame, parts: DataFrame,
     return v.join(p, "sales_item_id").join(r, "referencepart").select("sales_item_id", "_site", "u_isrlii")
 
 
+def line_qualifies() -> Column:
+    """What linking asks of the demand line itself: its status, order type and exclusion flag."""
+    status, otype, uf5 = _low("status"), _low("order_type"), _low("u_userfield_05")
+    return (
+        (F.col("u_userfield_05").isNull() | ~uf5.like("iso_exclude%"))
+        & (_like_any(otype, LINKED_ORDER_TYPES) | F.col("status").isin(*LINKED_RAW_STATUSES))
+        & (status.like("what_comp%") | _not_like_what_bill(status))
+        & ~status.like("not_approved")
+        & (otype != "sto")
+    )
+
+
 def current_order_lines_of(
     lines: DataFrame,
     orders: DataFrame,
@@ -154,15 +166,8 @@ def current_order_lines_of(
     j = j.join(o, (j.order_id == o._oid) & (j.order_type == o._otype) & (j.order_type_controlset == o._octl))
     j = j.join(cat, j.u_schedulelinecategory == cat._cat_value, "left")
 
-    status, otype, uf5, ctype = _low("status"), _low("order_type"), _low("u_userfield_05"), _low("_cat_type")
-    keep = (
-        (F.col("u_userfield_05").isNull() | ~uf5.like("iso_exclude%"))
-        & (_like_any(otype, LINKED_ORDER_TYPES) | F.col("status").isin(*LINKED_RAW_STATUSES))
-        & (status.like("what_comp%") | _not_like_what_bill(status))
-        & (~ctype.like("billable%") | (F.col("u_isrlii") == F.lit(True)))
-        & ~status.like("not_approved")
-        & (otype != "sto")
-    )
+    status = _low("status")
+    keep = line_qualifies() & (~_low("_cat_type").like("billable%") | (F.col("u_isrlii") == F.lit(True)))
     shipped = status.isin(*SHIPPED_STATUSES)
     out = j.where(keep).select(
         *[F.col(c) for c in ("line", "order_id", "part_name", "part_site", "u_actual_ship_date", "u_crd_ship", "quantity")],

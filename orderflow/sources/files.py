@@ -120,11 +120,11 @@ def read_text_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     ).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False, corrupt_col: str | None = None) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False, corrupt_col: str | None = None, mode: str = "PERMISSIVE") -> DataFrame:
     """JSON Lines (or whole-file documents).  Corrupt lines land in ``corrupt_col``."""
-    r = spark.read.option("multiLine", multiline)
+    r = spark.read.option("multiLine", multiline).option("mode", mode)
     if corrupt_col:
-        r = r.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_col)
+        r = r.option("columnNameOfCorruptRecord", corrupt_col)
     if schema is not None:
         r = r.schema(schema)
     return r.json(path)

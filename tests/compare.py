@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "demand_lines", "demand_orders", "demand_actuals", "demand_headers", "plan_parts", "reference_parts",
     "code_values", "salesitem_versions", "product_hierarchy", "item_aliases", "linking_rules", "sale_messages",
-    "orders", "customer", "part", "supplier", "lineitem", "documents",
+    "plan_bom", "orders", "customer", "part", "supplier", "lineitem", "documents",
 ]
 
 
