@@ -33,6 +33,7 @@ order, whose size is bounded by the lines of one order.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -44,7 +45,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import dates, text
 from orderflow.operators import mutations
 from orderflow.operators.quality import StageAudit
-from orderflow.session import load, run_dir, written
+from orderflow.session import load, run_dir, shared_dir, written
 
 LINKING_TABLES = [
     "demand_lines",
@@ -634,7 +635,8 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
     final version, success flag, message and time of the record.  The run
     stops at the first failed stage, which is recorded with status false.
     The audit rows are appended to the audit table at ``audit_path`` (by
-    default ``link_audit`` inside the run's folder).
+    default ``order_link_audit`` in the shared folder, where all runs meet).
+    Counts come from the footers of the written files.
     """
     base = run_dir(spark, "order_linking")
     run = LinkingRun(tables, keep=LinkingRun.written(spark, base))
@@ -655,7 +657,7 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
         except Exception as exc:  # the failure is the audit row's content
             audit.record(name, started, None, False, f"{type(exc).__name__}: {exc}")
             break
-    path = audit_path or f"{base}/link_audit"
+    path = audit_path or f"{shared_dir(spark)}/order_link_audit"
     audit.to_frame(spark).write.mode("append").parquet(path)
     return run, spark.read.parquet(path)
 
@@ -776,9 +778,10 @@ def link_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole linking job; returns its audit table."""
+    """The whole linking job; returns its records in the audit table, which all runs share."""
+    started = dt.datetime.now(dt.timezone.utc)
     _, audit = run_order_linking(spark, {t: load(spark, data_dir, t) for t in LINKING_TABLES})
-    return audit
+    return audit.where(F.col("generatedate") >= F.lit(started))
 
 
 # --------------------------------------------------------------------------- statements of results

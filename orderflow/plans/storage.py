@@ -52,13 +52,13 @@ def xml_round_trip_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_partitioned_actuals(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Actuals as a managed table partitioned by business unit, then scanned.
 
-    Spark stores an empty partition value like a null one; keys are read back
-    from the written files, so every other value round-trips exactly.
+    Spark stores an empty partition value like a null one, so empty units are
+    marked in the table; every value comes back as it was.
     """
     acts = load(spark, data_dir, "demand_actuals")
-    table = table or run_table_name("demand_actuals_by_unit")
-    catalog.save_table(acts, table, mode="overwrite", partition_by=["u_business_unit"])
-    return spark.table(table).select(*acts.columns)
+    table, unit = table or run_table_name("demand_actuals_by_unit"), ["u_business_unit"]
+    catalog.save_table(catalog.mark_empty(acts, unit), table, mode="overwrite", partition_by=unit)
+    return catalog.restore_empty(spark.table(table), unit).select(*acts.columns)
 
 
 def bucket_order_lines(spark: SparkSession, data_dir: str, table: str | None = None, buckets: int = 16) -> DataFrame:
@@ -68,9 +68,9 @@ def bucket_order_lines(spark: SparkSession, data_dir: str, table: str | None = N
     same way read matching buckets and skip the shuffle.
     """
     lines = load(spark, data_dir, "demand_lines")
-    table = table or run_table_name("demand_lines_bucketed")
-    catalog.save_bucketed(lines, table, buckets, ["order_id"], partition_by=["u_business_unit"])
-    return spark.table(table).select(*lines.columns)
+    table, unit = table or run_table_name("demand_lines_bucketed"), ["u_business_unit"]
+    catalog.save_bucketed(catalog.mark_empty(lines, unit), table, buckets, ["order_id"], partition_by=unit)
+    return catalog.restore_empty(spark.table(table), unit).select(*lines.columns)
 
 
 def cache_tables(spark: SparkSession, data_dir: str, names: list[str], level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> dict[str, DataFrame]:

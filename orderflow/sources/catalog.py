@@ -6,6 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def mark_empty(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with text that partition columns can hold: empty text becomes ``~``.
+
+    Spark stores empty and null partition values alike.  Text that begins with ``~``
+    gets another one, so that :func:`restore_empty` gives back every value.
+    """
+    return df.withColumns({c: F.when((F.col(c) == "") | F.col(c).startswith("~"), F.concat(F.lit("~"), c)).otherwise(F.col(c)) for c in columns})
+
+
+def restore_empty(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The values before :func:`mark_empty`."""
+    return df.withColumns({c: F.regexp_replace(c, "^~", "") for c in columns})
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a catalog table."""
     return spark.table(name)
@@ -30,8 +44,13 @@ def insert_dynamic_partitions(df: DataFrame, name: str) -> None:
     """Overwrite only the partitions present in ``df``; others keep their rows.
 
     Partition columns must come last in ``df``, as for any positional insert.
+    Rows of one partition are brought together first, in pieces of bounded size, so
+    that the number of files follows the data and not the tasks.
     """
     spark = df.sparkSession
+    partitions = sum(c.isPartition for c in spark.catalog.listColumns(name))
+    if partitions:
+        df = df.hint("rebalance", *(F.col(c) for c in df.columns[-partitions:]))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -46,9 +65,9 @@ def save_bucketed(df: DataFrame, name: str, buckets: int, bucket_by: list[str],
     Joins and aggregations on the bucket columns between tables with the same
     bucket count read matching buckets without a shuffle.
     """
-    # rows of one bucket meet before the write, else every task writes a file for each
+    # rows of one bucket meet before the write, else every task writes a file for each; large buckets are split
     bucket = F.pmod(F.hash(*bucket_by), F.lit(buckets))
-    df = df.repartition(*(F.col(c) for c in partition_by or []), bucket)
+    df = df.withColumn("_bucket", bucket).hint("rebalance", *(F.col(c) for c in partition_by or []), F.col("_bucket")).drop("_bucket")
     w = df.write.format(fmt).mode("overwrite").bucketBy(buckets, *bucket_by)
     if sort_by:
         w = w.sortBy(*sort_by)

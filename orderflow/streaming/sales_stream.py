@@ -83,28 +83,40 @@ def running_totals(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy("customerId").agg(F.sum("amount").alias("total"), F.count("amount").alias("n"))
 
 
-def write_totals_batch(table_dir: str):
-    """``foreachBatch`` sink: each micro-batch's changed groups go to their own batch folder.
+#: Batches after which a totals table is summed up in a snapshot.
+SNAPSHOT_EVERY = 50
 
-    A batch re-run after a restart overwrites its own folder, so no change is
-    lost or counted twice; :func:`read_totals` keeps the latest row per key.
+
+def write_totals_batch(table_dir: str, snapshot_every: int = SNAPSHOT_EVERY):
+    """``foreachBatch`` sink: each micro-batch's changed groups go to a folder of their own.
+
+    A snapshot of the latest rows replaces every ``snapshot_every`` batches.  Their folders
+    are then written anew, one round later, so that the table never has more than
+    twice as many and two snapshots.  What a batch reads is never what it writes: a batch
+    re-run after a restart gives the same folders, and no change is lost or counted twice.
     """
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        turn, place = divmod(batch_id, snapshot_every)
+        this, last = turn % 2, (turn - 1) % 2
+        if turn and not place:
+            pieces = [f"{table_dir}/piece=batch-{last}-{k}" for k in range(snapshot_every)] + ([f"{table_dir}/piece=snapshot-{last}"] if turn > 1 else [])
+            latest = latest_by_key(changed.sparkSession.read.parquet(*pieces), ["customerId"], "batch_id")
+            latest.write.mode("overwrite").parquet(f"{table_dir}/piece=snapshot-{this}")
+        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table_dir}/piece=batch-{this}-{place}")
 
     return sink
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Keyed totals table: the latest written row of each customer."""
+    """Keyed totals table: the latest written row of each customer, from snapshots and batches alike."""
     log = spark.read.parquet(table_dir)
     latest = latest_by_key(log.select("customerId", "batch_id", "total", "n"), ["customerId"], "batch_id")
     return latest.select("customerId", "total", F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg"))
 
 
 def start_running_totals(
-    messages: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None, mode: str = "update"
+    messages: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None, mode: str = "update", snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
     """Start the running-totals stream into the keyed totals table.
 
@@ -114,7 +126,7 @@ def start_running_totals(
     return (
         running_totals(sale_amounts(messages))
         .writeStream.outputMode(mode)
-        .foreachBatch(write_totals_batch(table_dir))
+        .foreachBatch(write_totals_batch(table_dir, snapshot_every))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.plans import linking
+from orderflow.session import shared_dir
 from tests.compare import assert_same_rows
 
 ALLOC_SCHEMA = "orderid string, pliid string, itemid string, lineid string, available_quantity double, available_closed_quantity double, plirank int"
@@ -202,6 +203,15 @@ def test_linking_audit_appends_and_stops_at_a_failure(spark, tmp_path):
     assert [r.tablename for r in failed] == ["plilinking_stage"] and failed[0]["count"] is None
 
 
+def test_runs_share_one_audit_table(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = f"{shared_dir(spark)}/order_link_audit"
+    assert linking.order_link_audit(spark, data_dir).count() == 5
+    before = spark.read.parquet(table).count()
+    assert linking.order_link_audit(spark, data_dir).count() == 5
+    assert spark.read.parquet(table).count() == before + 5
+
+
 def test_consolidation_is_repeatable(spark):
     """Two runs on the same rows in another order give the same sliorders, ties included."""
     from collections import Counter

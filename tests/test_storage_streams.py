@@ -159,3 +159,42 @@ def test_bucketed_write_bounds_the_number_of_files(spark):
     catalog.save_bucketed(spark.range(2000, numPartitions=20).selectExpr("id", "id % 3 as part"), name, 4, ["id"], ["part"])
     assert len(spark.table(name).inputFiles()) <= 12
     catalog.drop_table(spark, name)
+
+
+def test_empty_and_missing_partition_text_stay_apart(spark):
+    from orderflow.sources import catalog
+
+    rows = spark.createDataFrame([(k, u) for k, u in enumerate(["", None, "~", "~~x", "A B", "", "é/1"])], "id long, unit string")
+    for save in (catalog.save_table, lambda df, name, partition_by: catalog.save_bucketed(df, name, 2, ["id"], partition_by)):
+        save(catalog.mark_empty(rows, ["unit"]), "units_with_gaps", partition_by=["unit"])
+        same_multiset(rows, catalog.restore_empty(spark.table("units_with_gaps"), ["unit"]).select("id", "unit"))
+        catalog.drop_table(spark, "units_with_gaps")
+
+
+def test_partition_inserts_bound_the_number_of_files(spark):
+    from orderflow.sources import catalog
+
+    catalog.create_table(spark, "months_from_many_tasks", "id bigint, month string", ["month"])
+    catalog.insert_dynamic_partitions(spark.range(2000, numPartitions=20).selectExpr("id", "concat('m', id % 3)"), "months_from_many_tasks")
+    catalog.insert_dynamic_partitions(spark.range(5).selectExpr("id", "'m0'"), "months_from_many_tasks")
+    table = spark.table("months_from_many_tasks")
+    assert len(table.inputFiles()) <= 3 and table.where("month = 'm0'").count() == 5 and table.count() == 5 + 667 + 666
+    catalog.drop_table(spark, "months_from_many_tasks")
+
+
+def test_totals_table_stays_small_over_many_batches(spark, tmp_path):
+    # made-up messages for the test: nine files, one micro-batch each, and a restart after the fifth
+    table, ckpt, src = str(tmp_path / "table"), str(tmp_path / "ckpt"), str(tmp_path / "in")
+    messages = spark.range(90).selectExpr("'sales-csv' as topic", "concat(id, ',c', id % 7 + id div 30, ',1,', id) as value", "id div 10 as part")
+
+    def arrive(parts):
+        for part in parts:
+            messages.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema("topic string, value string").option("maxFilesPerTrigger", 1).parquet(src)
+        sales_stream.start_running_totals(stream, table, ckpt, snapshot_every=2).awaitTermination()
+
+    arrive(range(5))
+    arrive(range(5, 9))
+    want = sales_stream.running_totals(sales_stream.sale_amounts(messages))
+    same_multiset(want.selectExpr("customerId", "total", "total / n as avg"), sales_stream.read_totals(spark, table))
+    assert len([f for f in os.listdir(table) if f.startswith("piece=")]) <= 6
