@@ -37,15 +37,15 @@ def folded_words(text: str | None) -> list[bytes]:
 
 @dataclass
 class Passages:
-    """The suffixes of some benchmark items, cut to one window each.
+    """The distinct suffixes of some benchmark items, cut to one window each.
 
+    ``items_of`` has the items that hold each window.
     ``low`` and ``high`` bound the sort keys of all texts that start with the
     window; both are equal but for windows shorter than ``WINDOW``.
     """
 
     vocabulary: dict[bytes, int]
-    items: list[str]
-    item_of: np.ndarray
+    items_of: list[list[str]]
     length: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -60,24 +60,29 @@ def _keys(rows: np.ndarray) -> np.ndarray:
 def passages(items: list[tuple[str, str | None]]) -> Passages:
     """Prepare (item id, text) pairs for the search.  Items without words have no window."""
     vocabulary: dict[bytes, int] = {}
-    item_of, length, rows = [], [], []
-    for k, (_, text) in enumerate(items):
+    places: dict[tuple[int, ...], int] = {}
+    items_of, length, rows = [], [], []
+    for item, text in items:
         numbers = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in folded_words(text)]
         for start in range(max(1, len(numbers) - WINDOW + 1) if numbers else 0):
             window = numbers[start : start + WINDOW]
-            item_of.append(k)
-            length.append(len(window))
-            rows.append(window + [0] * (WINDOW - len(window)))
+            place = places.setdefault(tuple(window), len(rows))
+            if place == len(rows):
+                items_of.append([])
+                length.append(len(window))
+                rows.append(window + [0] * (WINDOW - len(window)))
+            if item not in items_of[place][-1:]:
+                items_of[place].append(item)
     table = np.array(rows, dtype=np.int64).reshape(-1, WINDOW)
     lengths = np.array(length, dtype=np.int64)
     padding = np.arange(WINDOW) >= lengths[:, None]
     shortest = np.full(len(vocabulary) + 1, np.iinfo(np.int64).max)
     np.minimum.at(shortest, table[:, 0], lengths)
-    return Passages(vocabulary, [i for i, _ in items], np.array(item_of, dtype=np.int64), lengths, _keys(table), _keys(np.where(padding, 0xFFFFFFFF, table)), shortest)
+    return Passages(vocabulary, items_of, lengths, _keys(table), _keys(np.where(padding, 0xFFFFFFFF, table)), shortest)
 
 
 def search_shard(texts: list[str | None], wanted: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Where each text starts among all words of the shard, and the finds as (position, length, item)."""
+    """Where each text starts among all words of the shard, and the finds as (position, length, window)."""
     numbered = [np.fromiter(map(wanted.vocabulary.get, words, repeat(0)), dtype=np.int64, count=len(words)) for words in map(folded_words, texts)]
     bounds = np.cumsum([0, *(len(n) + 1 for n in numbered)])  # a 0 after each text keeps passages within it
     words = np.zeros(bounds[-1] + WINDOW, dtype=np.int64)
@@ -93,12 +98,12 @@ def search_shard(texts: list[str | None], wanted: Passages) -> tuple[np.ndarray,
     found = np.maximum(last - first, 0)
     query = np.repeat(np.arange(len(found)), found)
     within = np.arange(len(query)) - np.repeat(np.cumsum(found) - found, found)
-    return bounds, suffixes[first[query] + within], wanted.length[query], wanted.item_of[query]
+    return bounds, suffixes[first[query] + within], wanted.length[query], query
 
 
 def _matches(wanted: Passages, texts: list, items: list, starts: list, ends: list) -> Iterator[tuple]:
     """A row of ``_MATCHES`` for each text; items, starts and ends are what was found before."""
-    bounds, position, length, item = search_shard(texts, wanted)
+    bounds, position, length, window = search_shard(texts, wanted)
     edges = np.zeros(bounds[-1] + 1, dtype=np.int64)
     np.add.at(edges, position, 1)
     np.add.at(edges, position + length, -1)
@@ -109,12 +114,12 @@ def _matches(wanted: Passages, texts: list, items: list, starts: list, ends: lis
     turns = np.flatnonzero(covered[1:] != covered[:-1])
     run_starts, run_ends = turns[::2], turns[1::2]
     cuts = np.searchsorted(run_starts, bounds)
-    held = [set(x) for x in items]
-    for text, which in np.unique(np.stack([np.searchsorted(bounds, position, "right") - 1, item]), axis=1).T:
-        held[text].add(wanted.items[which])
+    in_text, held = np.unique(np.stack([np.searchsorted(bounds, position, "right") - 1, window]), axis=1)
+    parts = np.searchsorted(in_text, np.arange(len(texts) + 1))
     for k, (low, high) in enumerate(zip(cuts[:-1], cuts[1:])):
+        own = set(items[k]).union(*(wanted.items_of[w] for w in held[parts[k] : parts[k + 1]]))
         s, e = run_starts[low:high] - bounds[k], run_ends[low:high] - bounds[k]
-        yield bounds[k + 1] - bounds[k] - 1, int((e - s).sum()), sorted(held[k]), s, e
+        yield bounds[k + 1] - bounds[k] - 1, int((e - s).sum()), sorted(own), s, e
 
 
 def _matcher(shared) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orderflow.llm.columns import apart
 from orderflow.operators.windows import global_row_numbers
 from orderflow.session import load, written
 
@@ -51,6 +52,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: str = "size", source:
     Reruns agree; rows with the same key are taken alike.
     """
     slot = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(_SLICES))
+    docs, restored = apart(docs, size, source, key)
     slotted = docs.withColumn("_slot", slot)
     slices = slotted.groupBy(F.col(source).alias("source"), "_slot").agg(F.sum(size).alias("_slice")).transform(lambda d: written(d, "mix-slices"))
     sizes = slices.groupBy("source").agg(F.sum("_slice").alias("source_size"))
@@ -67,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: str = "size", source:
     plan = plan.select("_of", F.col("_slot").alias("_in"), "source_size", "target", F.coalesce(epochs + part, F.lit(0.0)).alias("_times"))
     joined = slotted.join(plan, F.col(source).eqNullSafe(F.col("_of")) & (F.col("_slot") == F.col("_in")))
     taken = F.round(F.col(size) * F.col("_times")).cast("bigint")
-    return joined.withColumn("taken", taken).drop("_slot", "_of", "_in", "_times")
+    return restored(joined.withColumn("taken", taken).drop("_slot", "_of", "_in", "_times"))
 
 
 def rotating_weights(docs: DataFrame, source: str = "source") -> DataFrame:

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.columns import apart
 from orderflow.llm.components import connected_components
 from orderflow.session import load, written
 
@@ -230,6 +231,7 @@ def keep_one_of_each(docs: DataFrame, key: str, text: str) -> DataFrame:
     and stay.  Rows that share a key but not a text are told apart; of rows that
     share both, one stays.
     """
+    docs, restored = apart(docs, key, text)
     rows = docs.withColumn("_row", F.struct(F.col(key), F.xxhash64(text)))
     dropped = link_sets(rows, "_row", text).where("component_id < _row").select("_row").distinct()
-    return rows.join(dropped, "_row", "anti").dropDuplicates(["_row"]).drop("_row")
+    return restored(rows.join(dropped, "_row", "anti").dropDuplicates(["_row"]).drop("_row"))

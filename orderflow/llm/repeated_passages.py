@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.batches import text_slices
+from orderflow.llm.columns import apart
 from orderflow.session import load, written
 
 WINDOW = 50
@@ -158,20 +159,21 @@ def _remover(window: int) -> Column:
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with ``unique_text``: (n_words, n_removed, kept).
 
-    Each word goes that lies in a window whose words also start in a row with a
+    ``key`` is an integer.  Each word goes that lies in a window whose words also start in a row with a
     smaller key.  Windows are judged on the texts as given, so that the result
     doesn't depend on the order of removal.  ``kept`` joins the other words by
     single spaces.  Null texts and texts shorter than a window lose nothing.
     Rows that share a key don't repeat each other; rows without a key take no
     part and stay whole.
     """
+    docs, restored = apart(docs, key, text)
     hashed = docs.withColumn("_text_key", F.xxhash64(text))
     taking_part = hashed.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col("_text_key").alias("text_key"), F.col(text).alias("text"))
     runs = written(_repeated_windows(taking_part, window), "repeated-windows")
     by_row = runs.groupBy("key", "text_key").agg(F.collect_list("first").alias("_first"), F.collect_list("past").alias("_past"))
     renamed = by_row.select(F.col("key").alias("_key"), F.col("text_key").alias("_of_text"), "_first", "_past")
     joined = hashed.join(renamed, (F.col(key) == F.col("_key")) & (F.col("_text_key") == F.col("_of_text")), "left")
-    return joined.withColumn("unique_text", _remover(window)(text, "_first", "_past")).drop("_text_key", "_key", "_of_text", "_first", "_past")
+    return restored(joined.withColumn("unique_text", _remover(window)(text, "_first", "_past")).drop("_text_key", "_key", "_of_text", "_first", "_past"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

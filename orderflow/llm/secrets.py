@@ -15,7 +15,9 @@ from re import _parser as regex_parser
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from orderflow.llm.columns import apart
 from orderflow.llm.spans import count_spans, find_spans, in_chunks, spans_text
 from orderflow.session import load
 
@@ -83,13 +85,15 @@ def candidate_rules(postings: DataFrame, key: str, queries: dict[str, list[set[s
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``secret_spans``: (kind, start, end), by start and then in rule order.
 
-    Texts are indexed by their hash, so copies share their postings; a clash of
-    hashes only adds a text to scan.  A null or empty text has no spans;
+    Rows are indexed by a hash, in which columns beside the text keep copies of it in
+    different tasks; a clash of hashes only adds a text to scan.  A null or empty text has no spans;
     repeated rows are judged alike; an empty table gives an empty result.
     """
     queries = {rule: q for rule, pattern in RULES.items() if (q := trigram_query(pattern))}
     trigrams = sorted({t for q in queries.values() for any_of in q for t in any_of})
-    keyed = docs.withColumn("_text_key", F.xxhash64(text))
+    docs, restored = apart(docs, text)
+    hashed = [f.name for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    keyed = docs.withColumn("_text_key", F.xxhash64(*hashed))
     candidates = candidate_rules(trigram_postings(keyed, text, "_text_key", trigrams), "_text_key", queries)
 
     def matches(rule: str, order: int) -> Column:
@@ -101,7 +105,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ordered = F.array_sort(F.concat(*(matches(rule, k) for k, rule in enumerate(RULES))))
     spans = F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    return keyed.join(candidates, "_text_key", "left").withColumn("secret_spans", spans).drop("_text_key", "_rules")
+    return restored(keyed.join(candidates, "_text_key", "left").withColumn("secret_spans", spans).drop("_text_key", "_rules"))
 
 
 def mask_spans(text: Column, spans: Column, mask: str) -> Column:
