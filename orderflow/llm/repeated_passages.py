@@ -169,7 +169,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     docs, restored = apart(docs, key, text)
     hashed = docs.withColumn("_text_key", F.xxhash64(text))
     taking_part = hashed.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col("_text_key").alias("text_key"), F.col(text).alias("text"))
-    runs = written(_repeated_windows(taking_part, window), "repeated-windows")
+    spark, cleanup = docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")  # the packed words take several times the room of the texts, and go before these are shuffled
+    try:
+        runs = written(_repeated_windows(taking_part, window), "repeated-windows")
+    finally:
+        spark.conf.set(cleanup, before)
     by_row = runs.groupBy("key", "text_key").agg(F.collect_list("first").alias("_first"), F.collect_list("past").alias("_past"))
     renamed = by_row.select(F.col("key").alias("_key"), F.col("text_key").alias("_of_text"), "_first", "_past")
     joined = hashed.join(renamed, (F.col(key) == F.col("_key")) & (F.col("_text_key") == F.col("_of_text")), "left")
