@@ -10,6 +10,7 @@ written per batch id, so a re-run batch replaces its own output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,23 +88,37 @@ def running_totals(amounts: DataFrame) -> DataFrame:
 SNAPSHOT_EVERY = 50
 
 
-def write_totals_batch(table_dir: str, snapshot_every: int = SNAPSHOT_EVERY):
+def write_totals_batch(
+    table_dir: str,
+    snapshot_every: int = SNAPSHOT_EVERY,
+    keys: tuple[str, ...] = ("customerId",),
+    merge: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
+):
     """``foreachBatch`` sink: each micro-batch's changed groups go to a folder of their own.
 
     A snapshot of the latest rows replaces every ``snapshot_every`` batches.  Their folders
     are then written anew, one round later, so that the table never has more than
     twice as many and two snapshots.  What a batch reads is never what it writes: a batch
     re-run after a restart gives the same folders, and no change is lost or counted twice.
+
+    ``merge(changed, before)`` makes the rows to write from those of the batch and the
+    table as earlier batches left it (None for the first).  By default the batch's rows
+    are written as they are.
     """
 
     def sink(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
         turn, place = divmod(batch_id, snapshot_every)
         this, last = turn % 2, (turn - 1) % 2
         if turn and not place:
             pieces = [f"{table_dir}/piece=batch-{last}-{k}" for k in range(snapshot_every)] + ([f"{table_dir}/piece=snapshot-{last}"] if turn > 1 else [])
-            latest = latest_by_key(changed.sparkSession.read.parquet(*pieces), ["customerId"], "batch_id")
+            latest = latest_by_key(spark.read.parquet(*pieces), list(keys), "batch_id")
             latest.write.mode("overwrite").parquet(f"{table_dir}/piece=snapshot-{this}")
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table_dir}/piece=batch-{this}-{place}")
+        own = f"batch-{this}-{place}"
+        if merge:
+            before = latest_by_key(spark.read.parquet(table_dir).where(F.col("piece") != own).drop("piece"), list(keys), "batch_id").drop("batch_id") if batch_id else None
+            changed = merge(changed, before)
+        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table_dir}/piece={own}")
 
     return sink
 

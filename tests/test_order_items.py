@@ -4,9 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderflow.plans import item_master, order_status
-from tests.compare import assert_same_rows, spark_rows
+from orderflow.plans import item_master, link_updates, linking, order_status
+from orderflow.session import load
+from orderflow.sources.layouts import LayoutDifference, merge_extracts
+from orderflow.streaming import item_sales, sales_stream
+from tests.compare import assert_same_rows, duckdb_rows, norm, spark_rows
 
 PAIRS = [
     (order_status.order_followup_report, order_status.ORDER_FOLLOWUP_REPORT_SQL),
@@ -15,6 +20,7 @@ PAIRS = [
     (item_master.product_master_export, item_master.PRODUCT_MASTER_EXPORT_SQL),
     (item_master.part_name_repairs, item_master.PART_NAME_REPAIRS_SQL),
     (item_master.items_ordered_together, item_master.ITEMS_ORDERED_TOGETHER_SQL),
+    (item_sales.stream_item_sales, item_sales.STREAM_ITEM_SALES_SQL),
 ]
 
 
@@ -55,3 +61,63 @@ def test_ambiguous_part_names_stay(spark):
     repaired = item_master.with_repaired_names(lines, repairs)
     assert sorted(spark_rows(repaired), key=str) == sorted([("AB", 1), ("AB", 1), ("CD", 2), ("cd ", 3), ("e f", 4), (None, 5)], key=str)
     assert item_master.part_name_repairs_of(repaired, parts).where("repaired_name is not null").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_requirements_and_refreshed_links(spark, folder, tmp_path):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    tables = {t: load(spark, data_dir, t) for t in linking.LINKING_TABLES}
+    whole = linking.LinkingRun(tables, keep=linking.LinkingRun.written(spark))
+    links = set(spark_rows(whole.orderspli))
+
+    needed = link_updates.component_requirements_of(whole.orderspli, load(spark, data_dir, "plan_bom"), whole.sliorders)
+    frames = {"orderspli": whole.orderspli.toPandas(), "sliorders": whole.sliorders.select("order_id", "part_name", "quantity").toPandas()}
+    expected = {tuple(norm(x) for x in r) for r in duckdb_rows(data_dir, link_updates.COMPONENT_REQUIREMENTS_SQL, frames)}
+    assert expected and set(spark_rows(needed)) == expected
+
+    since, audit = utc(2025, 6, 1), str(tmp_path / "audit")
+    late = F.coalesce(F.col("modified_date") >= F.lit(since), F.lit(False))
+    first, _ = linking.run_order_linking(spark, tables | {"demand_lines": tables["demand_lines"].where(~late)}, audit)
+    assert set(spark_rows(first.orderspli)) != links
+    second = link_updates.refresh_links(tables, first.orderspli, since, audit)
+    changed = {r[0] for r in tables["demand_lines"].where(late).select("order_id").collect()}
+    assert sorted(spark_rows(second), key=str) == sorted(((*r, r[0] in changed) for r in links), key=str)
+    again = link_updates.refresh_links(tables, second, since, audit)
+    assert set(spark_rows(again)) == set(spark_rows(second))
+    assert spark.read.parquet(audit).count() == 15
+
+
+def test_extracts_of_other_layouts(spark):
+    layout = StructType.fromDDL("id string, amount double, site string")
+    old = spark.createDataFrame([("2.5", "a"), (None, "")], "AMOUNT string, Id string")
+    new = spark.createDataFrame([("x", "S", None, 1.0)], "note string, site string, id string, amount double")
+    rows, differences = merge_extracts({1: old, 2: new}, layout)
+    assert {tuple(r) for r in rows.collect()} == {("a", 2.5, None, 1), ("", None, None, 1), (None, 1.0, "S", 2)}
+    assert differences == {1: LayoutDifference(["site"], []), 2: LayoutDifference([], ["note"])}
+
+
+def test_item_sales_over_many_batches_and_a_restart(spark, tmp_path):
+    # messages made up for the test: each third sale comes again 7 messages later, on another day and at another price; some lack an amount
+    src, base = str(tmp_path / "in"), str(tmp_path / "out")
+    sales = [(k - 7 if k % 3 == 2 else k, k % 4 or None, None if k % 10 == 9 else float(k), k // 9) for k in range(80)]
+    rows = [("sales-csv", 0, k, f"{sale},1,{item or ''},{'' if amount is None else amount}", utc(2025, 1, 1 + day)) for k, (sale, item, amount, day) in enumerate(sales)]
+    schema = "topic string, partition int, offset long, value string, ts timestamp"
+
+    def arrive(parts):
+        for part in parts:
+            spark.createDataFrame(rows[10 * part : 10 * part + 10], schema).coalesce(1).write.mode("append").parquet(src)
+        for query in item_sales.start_item_sales(sales_stream.stream_files(spark, src, StructType.fromDDL(schema), max_files=1), base, snapshot_every=2):
+            query.awaitTermination()
+
+    arrive(range(5))
+    arrive(range(5, 8))
+    first, want = {}, {}
+    for sale, item, amount, day in sales:
+        if amount is not None:
+            first.setdefault(sale, (item, amount, day))
+    for item, amount, day in first.values():
+        n, total = want.get((utc(2025, 1, 1 + day).date(), item), (0, 0.0))
+        want[utc(2025, 1, 1 + day).date(), item] = (n + 1, total + amount)
+    got = {(r["day"], r["itemId"]): (r["sales"], r["amount"]) for r in item_sales.read_item_sales(spark, base).collect()}
+    assert got == want
+    assert [r[0] for r in spark.read.parquet(f"{base}/rejected").orderBy("offset").select("offset").collect()] == list(range(9, 80, 10))
