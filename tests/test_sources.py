@@ -110,3 +110,12 @@ def test_jdbc_update_delete_and_reads(spark, derby):
     doomed = spark.createDataFrame([("o2",)], "id string")
     jdbc.delete_by_key(spark, doomed, url, "T", ["id"], "T_DOOMED", props, key_cast="VARCHAR(100)")
     assert sorted((r.id or "-") for r in jdbc.read_jdbc(spark, url, "T", props).collect()) == ["-", "o1", "o1", "o3"]
+
+
+def test_update_compares_long_keys(spark, derby):
+    url, props = derby
+    long = "k" * 30_000
+    jdbc.write_jdbc(spark.createDataFrame([(long + "a", "old"), (long + "b", "old"), (None, "old")], "id string, status string"), url, "T", properties=props)
+    changes = spark.createDataFrame([(long + "b", "new"), (long + "c", "new")], "id string, status string")
+    jdbc.update_by_key(spark, changes, url, "T", ["id"], ["status"], "T_CHANGES", props, key_cast="VARCHAR(32672)")
+    assert {((r.id or "-")[-1], r.status) for r in jdbc.read_jdbc(spark, url, "T", props).collect()} == {("a", "old"), ("b", "new"), ("-", "old")}
