@@ -189,7 +189,7 @@ def read_json_sales(spark: SparkSession, path: str) -> DataFrame:
 def copy_json_sales_to_csv(spark: SparkSession, json_path: str, csv_path: str) -> None:
     """Valid JSON sales records into one CSV file with a header; an existing folder is refused.
 
-    One file means one writing task: meant for extracts, not for the full log.
+    One file means one writing task; the messages are decoded in many tasks before.
     """
     from orderflow.sources.files import write_csv
 

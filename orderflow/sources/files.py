@@ -95,10 +95,10 @@ def read_with_schema_file(spark: SparkSession, path: str, schema_path: str, sep:
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", mode: str = "errorifexists", files: int | None = None) -> None:
     """Delimited output.  The default mode refuses an existing folder.
 
-    ``files=1`` writes one file; that funnels all rows through one task and is
-    meant for small extracts only.
+    ``files=1`` writes one file.  One task writes it, so the rows are made in as many
+    tasks as ever, and only their finished columns are sent to it.
     """
-    out = df.coalesce(files) if files else df
+    out = df.repartition(files) if files else df
     out.write.mode(mode).options(header=header, sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 

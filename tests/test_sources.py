@@ -7,6 +7,8 @@ trailers, padded and malformed fields, blank lines and repeats.
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from orderflow.sources import files, jdbc
@@ -119,3 +121,12 @@ def test_update_compares_long_keys(spark, derby):
     changes = spark.createDataFrame([(long + "b", "new"), (long + "c", "new")], "id string, status string")
     jdbc.update_by_key(spark, changes, url, "T", ["id"], ["status"], "T_CHANGES", props, key_cast="VARCHAR(32672)")
     assert {((r.id or "-")[-1], r.status) for r in jdbc.read_jdbc(spark, url, "T", props).collect()} == {("a", "old"), ("b", "new"), ("-", "old")}
+
+
+def test_one_csv_file_holds_rows_made_in_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    out = tmp_path / "one"
+    files.write_csv(spark.range(0, 40, 1, 4).select("id", task("id").alias("task")), str(out), files=1)
+    assert len(list(out.glob("part-*"))) == 1
+    back = spark.read.csv(str(out), header=True, schema="id long, task int").collect()
+    assert sorted(r.id for r in back) == list(range(40)) and {r.task for r in back} == {0, 1, 2, 3}
