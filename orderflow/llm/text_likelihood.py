@@ -9,8 +9,8 @@ normalised probabilities.
 
 The commonest words have an output of their own.  All others share one with the
 words of the same ending, and their part of it follows from their count.  Counts
-cover every training text.  Training runs in all tasks at once: each starts from
-the same weights and learns from its own texts, and the results are averaged.
+cover every training text.  Training reads every text too and runs in all tasks at once: each
+starts from the same weights and learns from its own texts, and the results are averaged.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ OUTPUTS, INPUTS = 128, 8192
 HELD = 1_000_000
 ENDINGS = 48
 CONTEXT, WIDTH = 3, 32
-#: Share of the training texts that the network reads in each round; a corpus below ``ALL_TOKENS`` is read whole.
-SHARE, ALL_TOKENS, ROUNDS = 1 / 16, 1_000_000, 2
+#: Each round of training reads a part of its own, and all rounds together every text once.
+ROUNDS = 2
 END = b""
 
 _BATCH, _NOISE, _RATE = 1024, 64, 0.1
@@ -168,7 +168,7 @@ class Network:
         self._move(3, rows, np.concatenate([real, drawn.sum(axis=0)]), squares)
 
     def _move(self, which: int, rows: np.ndarray, gradient: np.ndarray, squares: list[np.ndarray]) -> None:
-        order = np.argsort(rows, kind="stable")
+        order = np.argsort(rows.astype(np.int16), kind="stable")  # short numbers are sorted in linear time
         first = np.flatnonzero(np.diff(rows[order], prepend=-1))
         moved, total = rows[order][first], np.add.reduceat(gradient[order], first, axis=0) / _BATCH
         squares[which][moved] += total**2
@@ -225,15 +225,15 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Network:
     """A network that has learned from the column ``text``, in all tasks at once."""
     context = texts.sparkSession.sparkContext
     net = Network.new((vocabulary.tokens + 0.5) / (vocabulary.tokens + 0.5).sum())
-    shared, share = context.broadcast(vocabulary), max(SHARE, ALL_TOKENS / max(vocabulary.total, 1))
+    shared = context.broadcast(vocabulary)
     for turn in range(ROUNDS):
-        chosen = texts if share >= 1 else texts.where(F.pmod(F.xxhash64("text", F.lit(turn)), F.lit(1000)) < int(1000 * share))
+        chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
         learned = written(chosen.mapInPandas(_learner(shared, context.broadcast(net)), "weights binary, tokens long"), "trained-weights")
         while (count := learned.count()) > 4:  # so that the sums of few tasks reach the driver
             learned = written(learned.repartition(count // 16 + 1).mapInPandas(_total, "weights binary, tokens long"), "trained-weights")
         sums = pd.concat(_total([learned.toPandas()]), ignore_index=True) if count else None
         if sums is None:
-            return net
+            continue
         mean = np.frombuffer(sums["weights"][0], dtype=np.float32) / np.float32(sums["tokens"][0])
         ends = np.cumsum([a.size for a in net.arrays()])[:-1]
         net = Network(*(part.reshape(a.shape) for part, a in zip(np.split(mean, ends), net.arrays())))

@@ -62,3 +62,25 @@ def test_nothing_to_learn_from(spark):
     assert text_likelihood.score_texts(none, none).count() == 0
     row = text_likelihood.score_texts(frame(spark, ["two words"]), none).first()
     assert row["n_tokens"] == 3 and row["n_known"] == 0 and row["base_score"] == pytest.approx(0) and row["score"] < 0
+
+
+@pytest.mark.parametrize("texts", [3, 300])
+def test_every_training_text_is_read_once_whatever_their_number(spark, monkeypatch, texts):
+    monkeypatch.setattr(text_likelihood, "ALL_TOKENS", 100, raising=False)
+    read = spark.sparkContext.accumulator(0)
+    learner = text_likelihood._learner
+
+    def counting(vocabulary, network):
+        train = learner(vocabulary, network)
+
+        def counted(batches):
+            for learned in train(batches):
+                read.add(int(learned["tokens"].sum()))
+                yield learned
+
+        return counted
+
+    monkeypatch.setattr(text_likelihood, "_learner", counting)
+    training = [f"w{k} is text {k}" for k in range(texts)]
+    text_likelihood.score_texts(frame(spark, ["one"]), frame(spark, training)).count()
+    assert read.value == 5 * texts
