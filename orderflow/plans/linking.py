@@ -294,14 +294,15 @@ def item_alias_final_of(aliases: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def link_candidates_of(sliorders: DataFrame, alias_final: DataFrame, rules: DataFrame) -> DataFrame:
-    """Order lines staged against linking rules through their item aliases (``plilinking_stage``)."""
-    r = rules.select(F.col("itemid").alias("itemaliasid"), "pli", "itemid", "qty_per")
-    staged = sliorders.select("order_id", "line", "part_name", "quantity", "closed_quantity").join(
-        alias_final.select(F.col("sales_item_id").alias("part_name"), "itemaliasid"), "part_name"
-    ).join(r, "itemaliasid")
-    return staged.select(
-        "order_id", F.col("line").alias("line_id"), F.col("part_name").alias("sli"), "pli", "itemid", "qty_per", "quantity", "closed_quantity"
-    ).distinct()
+    """Order lines staged against linking rules through their item aliases (``plilinking_stage``).
+
+    A staged row holds its line, alias and rule whole, so it is enough that each of
+    them comes once; the many staged rows themselves are never compared.
+    """
+    r = rules.select("pli", "itemid", "qty_per").distinct()
+    aliases = alias_final.select(F.col("sales_item_id").alias("sli"), F.col("itemaliasid").alias("itemid")).join(r, "itemid", "left_semi").distinct()
+    lines = sliorders.select("order_id", F.col("line").alias("line_id"), F.col("part_name").alias("sli"), "quantity", "closed_quantity").distinct()
+    return lines.join(aliases, "sli").join(r, "itemid").select("order_id", "line_id", "sli", "pli", "itemid", "qty_per", "quantity", "closed_quantity")
 
 
 def order_plis_of(stage: DataFrame, rules: DataFrame) -> DataFrame:
