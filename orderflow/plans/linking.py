@@ -308,17 +308,35 @@ def link_candidates_of(sliorders: DataFrame, alias_final: DataFrame, rules: Data
 def order_plis_of(stage: DataFrame, rules: DataFrame) -> DataFrame:
     """PLIs linked to each order: every rule item of the PLI occurs among the order's staged lines.
 
-    ``lineid`` is the smallest staged line id (text order); quantities are unset.
+    ``lineid`` is the smallest staged line id (text order) of the PLI's items; quantities are
+    unset.  A line is staged for every PLI that has its item, so which PLIs link follows
+    from the order's items alone and is settled once for all orders with the same ones.
     """
-    need = rules.groupBy("pli").agg(F.countDistinct("itemid").alias("_need"))
-    have = stage.groupBy("order_id", "pli").agg(F.countDistinct("itemid").alias("_have"), F.min("line_id").alias("lineid"))
-    linked = have.join(need, "pli").where(F.col("_have") == F.col("_need"))
-    return linked.select(
-        F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), "lineid",
+    items = stage.select("order_id", "itemid", "line_id").distinct().repartition("order_id").groupBy("order_id", "itemid").agg(F.min("line_id").alias("line_id"))
+    orders = items.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("itemid", "line_id"))).alias("_lines")).withColumn("_items", F.col("_lines.itemid"))
+    need = rules.groupBy("pli").agg(F.collect_set("itemid").alias("_need"))
+    met = orders.select("_items").distinct().select("_items", F.explode("_items").alias("itemid")).join(rules.select("pli", "itemid").distinct(), "itemid")
+    linked = met.groupBy("_items", "pli").count().join(need, "pli").where(F.col("count") == F.size("_need"))
+    plis = linked.groupBy("_items").agg(F.collect_list(F.struct("pli", "_need")).alias("_plis"))
+    each = orders.join(plis, "_items").select("order_id", "_lines", F.explode("_plis").alias("_p"))
+    own = F.filter("_lines", lambda x: F.array_contains(F.col("_p._need"), x["itemid"]))
+    return each.select(
+        F.col("order_id").alias("orderid"), F.col("_p.pli").alias("pliid"), F.array_min(F.transform(own, lambda x: x["line_id"])).alias("lineid"),
         F.lit(None).cast("double").alias("pliqty"), F.lit(None).cast("double").alias("closed_pliqty"),
     )
 
 
+def linked_stage_of(stage: DataFrame, order_plis: DataFrame, rules: DataFrame) -> DataFrame:
+    """The staged rows of linked PLIs, the only ones that allocation needs.
+
+    They are put together from the staged lines and the rules of the linked PLIs, so
+    the rows of all other PLIs aren't moved.
+    """
+    lines = stage.select("order_id", "line_id", "sli", "itemid", "quantity", "closed_quantity").distinct()
+    wanted = order_plis.select(F.col("orderid").alias("order_id"), F.col("pliid").alias("pli")).join(rules.select("pli", "itemid", "qty_per").distinct(), "pli")
+    return lines.join(wanted, ["order_id", "itemid"]).select(*stage.columns)
+
+
 def seed_allocation_of(stage: DataFrame, order_plis: DataFrame) -> DataFrame:
     """One allocation row per order, linked PLI and rule item (``orderspli_allocation``)."""
     s = stage.select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), "itemid")
@@ -379,15 +397,17 @@ def rank_order_plis_of(seed: DataFrame, rules: DataFrame) -> DataFrame:
     return seed.select(*ALLOCATION_KEY).join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
 
 
-def allocation_table(order_plis: DataFrame, stage: DataFrame, rules: DataFrame) -> DataFrame:
+def allocation_table(linked_stage: DataFrame, rules: DataFrame) -> DataFrame:
     """``orderspli_allocation`` with available quantities, line and rank set.
 
-    One grouped pass over the stage gives a row per order, PLI and rule item.
-    Those of linked PLIs are the allocation rows, and the ranks of the linked
-    PLIs pick them out.
+    The staged rows of linked PLIs are dealt out by order once.  There they are grouped
+    by PLI and rule item, which gives the allocation rows, and ranked by the priority
+    of their PLI; a dense rank is the same over rows as over PLIs.
     """
-    ranked = staged_item_stats(stage).join(pli_ranks(order_plis, rules), ["orderid", "pliid"])
-    return ranked.select(*ALLOCATION_KEY, "lineid", "available_quantity", "available_closed_quantity", "plirank")
+    prio = rules.groupBy(F.col("pli").alias("pliid")).agg(F.min("priority").alias("_prio"))
+    stats = staged_item_stats(linked_stage.repartition("order_id")).join(prio, "pliid", "left")
+    rank = F.dense_rank().over(Window.partitionBy("orderid").orderBy("_prio"))
+    return stats.select(*ALLOCATION_KEY, "lineid", "available_quantity", "available_closed_quantity", rank.alias("plirank"))
 
 
 def overlapping_plis_of(stage: DataFrame, allocation: DataFrame, order_plis: DataFrame) -> DataFrame:
@@ -491,12 +511,15 @@ def add_links(orderspli: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def upsert_links(*versions: DataFrame) -> DataFrame:
-    """Apply link sets in order on (lineid, orderid, pliid): later quantities replace earlier ones."""
+    """Apply link sets in order on (lineid, orderid, pliid): later quantities replace earlier ones.
+
+    Links are dealt out by order and PLI, as the purges that follow need them.
+    """
     tagged = [v.select(*LINK_KEY, "pliqty", "closed_pliqty").withColumn("_v", F.lit(i)) for i, v in enumerate(versions)]
     allv = tagged[0]
     for t in tagged[1:]:
         allv = allv.unionByName(t)
-    best = allv.groupBy(*LINK_KEY).agg(F.max(F.struct("_v", "pliqty", "closed_pliqty")).alias("_b"))
+    best = allv.repartition("orderid", "pliid").groupBy(*LINK_KEY).agg(F.max(F.struct("_v", "pliqty", "closed_pliqty")).alias("_b"))
     return best.select("_b.pliqty", "_b.closed_pliqty", *LINK_KEY).select("orderid", "pliid", "lineid", "pliqty", "closed_pliqty")
 
 
@@ -574,17 +597,21 @@ class LinkingRun:
     def order_plis(self) -> DataFrame:
         return self.keep("orderspli_linked", order_plis_of(self.stage, self.t("linking_rules")))
 
+    @cached_property
+    def linked_stage(self) -> DataFrame:
+        return self.keep("plilinking_stage_linked", linked_stage_of(self.stage, self.order_plis, self.t("linking_rules")))
+
     @cached_property
     def seed(self) -> DataFrame:
-        return seed_allocation_of(self.stage, self.order_plis)
+        return seed_allocation_of(self.linked_stage, self.order_plis)
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return self.keep("orderspli_allocation", allocation_table(self.order_plis, self.stage, self.t("linking_rules")))
+        return self.keep("orderspli_allocation", allocation_table(self.linked_stage, self.t("linking_rules")))
 
     @cached_property
     def overlap(self) -> DataFrame:
-        return self.keep("overlapping_plis", overlapping_plis_of(self.stage, self.allocation, self.order_plis))
+        return self.keep("overlapping_plis", overlapping_plis_of(self.linked_stage, self.allocation, self.order_plis))
 
     @cached_property
     def pli_quantities(self) -> DataFrame:
@@ -667,7 +694,7 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
 
 # Stage tables that later stages read more than once; single-stage jobs write
 # these (cutting lineage where plans branch) and leave once-read tables lazy.
-REUSED_TABLES = {"plilinking_stage", "orderspli_linked", "orderspli_allocation", "overlapping_plis"}
+REUSED_TABLES = {"plilinking_stage", "orderspli_linked", "plilinking_stage_linked", "orderspli_allocation", "overlapping_plis"}
 
 
 def _stage_run(spark: SparkSession, data_dir: str, *own: str) -> LinkingRun:
@@ -721,13 +748,13 @@ def seed_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def available_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Available open and closed PLI units per allocation row."""
     run = _stage_run(spark, data_dir)
-    return written(available_quantities_of(run.seed, run.stage), "orderspli_allocation")
+    return written(available_quantities_of(run.seed, run.linked_stage), "orderspli_allocation")
 
 
 def assign_allocation_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representative (largest) line of each allocation row."""
     run = _stage_run(spark, data_dir)
-    return written(assign_allocation_line_of(run.seed, run.stage), "orderspli_allocation")
+    return written(assign_allocation_line_of(run.seed, run.linked_stage), "orderspli_allocation")
 
 
 def rank_order_plis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -275,3 +275,21 @@ def test_bill_of_materials_links(spark):
     old = spark.createDataFrame([("O1", "P1", "10", 5.0, 1.0)], "orderid string, pliid string, lineid string, pliqty double, closed_pliqty double")
     added = {(r.orderid, r.pliid): r.pliqty for r in linking.add_links(old, links).collect()}
     assert added == {("O1", "P1"): 5.0, ("O1", "P2"): None, ("O3", "P3"): None}
+
+
+def test_staged_rows_are_never_dealt_out_between_tasks(spark):
+    """The staging table has a row for each line, alias and rule; only the fewer lines may be shuffled for it."""
+    lines = spark.createDataFrame([("O1", "10", "A", 1.0, 0.0)] * 2 + [("O1", "20", "B", 2.0, None)], "order_id string, line string, part_name string, quantity double, closed_quantity double")
+    aliases = spark.createDataFrame([("A", "x"), ("A", "x"), ("B", "x"), ("B", "y")], "sales_item_id string, itemaliasid string")
+    rules = spark.createDataFrame([("P", "x", 1.0), ("P", "x", 1.0), ("Q", "x", 2.0), ("Q", "y", 1.0)], "pli string, itemid string, qty_per double")
+    stage = linking.link_candidates_of(lines, aliases, rules)
+    assert sorted(tuple(r)[:6] for r in stage.collect()) == [
+        ("O1", "10", "A", "P", "x", 1.0), ("O1", "10", "A", "Q", "x", 2.0), ("O1", "20", "B", "P", "x", 1.0), ("O1", "20", "B", "Q", "x", 2.0), ("O1", "20", "B", "Q", "y", 1.0),
+    ]
+    top = stage._jdf.queryExecution().optimizedPlan()
+    while top.nodeName() == "Project":
+        top = top.children().head()
+    assert top.nodeName() == "Join"
+    links = linking.order_plis_of(stage, rules)
+    assert sorted(tuple(r)[:3] for r in links.collect()) == [("O1", "P", "10"), ("O1", "Q", "10")]
+    assert sorted(map(str, linking.linked_stage_of(stage, links, rules).collect())) == sorted(map(str, stage.collect()))
