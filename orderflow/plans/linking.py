@@ -28,7 +28,9 @@ an equi-join on the item, and the masters are pre-joined into one small
 eligibility table first, so Spark broadcasts it when its runtime size is
 under the broadcast threshold and otherwise the skew-join rule of adaptive
 execution splits the hot partition.  All per-order windows partition by
-order, whose size is bounded by the lines of one order.
+order, whose size is bounded by the lines of one order.  Links, allocation
+rows and competing PLIs outnumber the lines by far; they are made from one row
+per order and the PLIs of its set of items, not from the staging table.
 """
 
 from __future__ import annotations
@@ -293,37 +295,77 @@ def item_alias_final_of(aliases: DataFrame, versions: DataFrame) -> DataFrame:
     return aliases.select("sales_item_id", "itemaliasid").unionByName(own).distinct()
 
 
+def staged_lines_of(sliorders: DataFrame, alias_final: DataFrame, rules: DataFrame) -> DataFrame:
+    """Order lines with each rule item that they count for through their item aliases, each pair once."""
+    items = rules.select("itemid").distinct()
+    aliases = alias_final.select(F.col("sales_item_id").alias("sli"), F.col("itemaliasid").alias("itemid")).join(items, "itemid", "left_semi").distinct()
+    lines = sliorders.select("order_id", F.col("line").alias("line_id"), F.col("part_name").alias("sli"), "quantity", "closed_quantity").distinct()
+    return lines.join(aliases, "sli").select("order_id", "line_id", "sli", "itemid", "quantity", "closed_quantity")
+
+
+def staged_rules_of(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Staged lines with every linking rule of their item."""
+    r = rules.select("pli", "itemid", "qty_per").distinct()
+    return lines.join(r, "itemid").select("order_id", "line_id", "sli", "pli", "itemid", "qty_per", "quantity", "closed_quantity")
+
+
 def link_candidates_of(sliorders: DataFrame, alias_final: DataFrame, rules: DataFrame) -> DataFrame:
     """Order lines staged against linking rules through their item aliases (``plilinking_stage``).
 
     A staged row holds its line, alias and rule whole, so it is enough that each of
     them comes once; the many staged rows themselves are never compared.
     """
-    r = rules.select("pli", "itemid", "qty_per").distinct()
-    aliases = alias_final.select(F.col("sales_item_id").alias("sli"), F.col("itemaliasid").alias("itemid")).join(r, "itemid", "left_semi").distinct()
-    lines = sliorders.select("order_id", F.col("line").alias("line_id"), F.col("part_name").alias("sli"), "quantity", "closed_quantity").distinct()
-    return lines.join(aliases, "sli").join(r, "itemid").select("order_id", "line_id", "sli", "pli", "itemid", "qty_per", "quantity", "closed_quantity")
+    return staged_rules_of(staged_lines_of(sliorders, alias_final, rules), rules)
+
+
+def order_items_of(lines: DataFrame) -> DataFrame:
+    """One row per order: its rule items, sorted, and for each of them what the order's staged lines give.
+
+    The other columns are lists with one entry per item: the smallest and the largest line
+    id (text order), the summed quantities, and the quantities of the single lines.
+    """
+    by_item = lines.repartition("order_id").groupBy("order_id", "itemid").agg(
+        F.min("line_id").alias("first"), F.max("line_id").alias("last"), F.sum("quantity").alias("open"), F.sum("closed_quantity").alias("closed"),
+        F.collect_list("quantity").alias("each_open"), F.collect_list("closed_quantity").alias("each_closed"),
+    )
+    orders = by_item.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("itemid", "first", "last", "open", "closed", "each_open", "each_closed"))).alias("_i"))
+    return orders.select("order_id", F.col("_i.itemid").alias("items"), *[F.col(f"_i.{c}").alias(c) for c in ("first", "last", "open", "closed", "each_open", "each_closed")])
+
+
+def linked_sets_of(orders: DataFrame, rules: DataFrame) -> DataFrame:
+    """The PLIs that link to each set of items that some order has.
+
+    Which PLIs link follows from the order's items alone, so it is settled once for all
+    orders with the same ones.  ``rules`` lists the PLI's items: their
+    place ``at`` in the set, the number of rules, and the quantity per PLI; that is null where
+    rules disagree or lack one, and ``each`` then holds the usable ones.
+    """
+    safe, count = F.when(F.col("qty_per") != 0, F.col("qty_per")), F.count(F.lit(1))
+    agreed = F.when((F.min(safe) == F.max(safe)) & (F.count("qty_per") == count), F.min(safe))
+    per_item = rules.select("pli", "itemid", "qty_per").distinct().groupBy("pli", "itemid").agg(count.alias("n"), agreed.alias("qty_per"), F.collect_list(safe).alias("each"))
+    need = rules.groupBy("pli").agg(F.count_distinct("itemid").alias("_need"))
+    met = orders.select("items").distinct().select("items", F.posexplode("items").alias("at", "itemid")).join(per_item, "itemid")
+    found = met.groupBy("items", "pli").agg(F.sort_array(F.collect_list(F.struct("at", "n", "qty_per", "each"))).alias("rules"))
+    return found.join(need, "pli").where(F.size("rules") == F.col("_need")).select("items", "pli", "rules")
+
+
+def links_of_sets(orders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every order with the PLIs that link to its items, and the smallest line id of their items."""
+    first = F.array_min(F.transform("rules.at", lambda at: F.get("first", at)))
+    none = F.lit(None).cast("double")
+    return orders.select("order_id", "items", "first").join(sets, "items").select(
+        F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), F.when(F.size("rules") == 1, F.get("first", F.get("rules.at", F.lit(0)))).otherwise(first).alias("lineid"),
+        none.alias("pliqty"), none.alias("closed_pliqty"),
+    )
 
 
 def order_plis_of(stage: DataFrame, rules: DataFrame) -> DataFrame:
     """PLIs linked to each order: every rule item of the PLI occurs among the order's staged lines.
 
-    ``lineid`` is the smallest staged line id (text order) of the PLI's items; quantities are
-    unset.  A line is staged for every PLI that has its item, so which PLIs link follows
-    from the order's items alone and is settled once for all orders with the same ones.
+    ``lineid`` is the smallest staged line id (text order) of the PLI's items; quantities are unset.
     """
-    items = stage.select("order_id", "itemid", "line_id").distinct().repartition("order_id").groupBy("order_id", "itemid").agg(F.min("line_id").alias("line_id"))
-    orders = items.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct("itemid", "line_id"))).alias("_lines")).withColumn("_items", F.col("_lines.itemid"))
-    need = rules.groupBy("pli").agg(F.collect_set("itemid").alias("_need"))
-    met = orders.select("_items").distinct().select("_items", F.explode("_items").alias("itemid")).join(rules.select("pli", "itemid").distinct(), "itemid")
-    linked = met.groupBy("_items", "pli").count().join(need, "pli").where(F.col("count") == F.size("_need"))
-    plis = linked.groupBy("_items").agg(F.collect_list(F.struct("pli", "_need")).alias("_plis"))
-    each = orders.join(plis, "_items").select("order_id", "_lines", F.explode("_plis").alias("_p"))
-    own = F.filter("_lines", lambda x: F.array_contains(F.col("_p._need"), x["itemid"]))
-    return each.select(
-        F.col("order_id").alias("orderid"), F.col("_p.pli").alias("pliid"), F.array_min(F.transform(own, lambda x: x["line_id"])).alias("lineid"),
-        F.lit(None).cast("double").alias("pliqty"), F.lit(None).cast("double").alias("closed_pliqty"),
-    )
+    orders = order_items_of(stage)
+    return links_of_sets(orders, linked_sets_of(orders, rules))
 
 
 def linked_stage_of(stage: DataFrame, order_plis: DataFrame, rules: DataFrame) -> DataFrame:
@@ -334,7 +376,7 @@ def linked_stage_of(stage: DataFrame, order_plis: DataFrame, rules: DataFrame) -
     """
     lines = stage.select("order_id", "line_id", "sli", "itemid", "quantity", "closed_quantity").distinct()
     wanted = order_plis.select(F.col("orderid").alias("order_id"), F.col("pliid").alias("pli")).join(rules.select("pli", "itemid", "qty_per").distinct(), "pli")
-    return lines.join(wanted, ["order_id", "itemid"]).select(*stage.columns)
+    return lines.join(wanted, ["order_id", "itemid"]).select("order_id", "line_id", "sli", "pli", "itemid", "qty_per", "quantity", "closed_quantity")
 
 
 def seed_allocation_of(stage: DataFrame, order_plis: DataFrame) -> DataFrame:
@@ -397,34 +439,44 @@ def rank_order_plis_of(seed: DataFrame, rules: DataFrame) -> DataFrame:
     return seed.select(*ALLOCATION_KEY).join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
 
 
-def allocation_table(linked_stage: DataFrame, rules: DataFrame) -> DataFrame:
+def allocation_table(orders: DataFrame, sets: DataFrame, rules: DataFrame) -> DataFrame:
     """``orderspli_allocation`` with available quantities, line and rank set.
 
-    The staged rows of linked PLIs are dealt out by order once.  There they are grouped
-    by PLI and rule item, which gives the allocation rows, and ranked by the priority
-    of their PLI; a dense rank is the same over rows as over PLIs.
+    The rows and the dense ranks by priority follow from the PLIs of each order's set of
+    items; the quantities and lines are those of :func:`staged_item_stats`, whose sums :func:`order_items_of` has made.
     """
-    prio = rules.groupBy(F.col("pli").alias("pliid")).agg(F.min("priority").alias("_prio"))
-    stats = staged_item_stats(linked_stage.repartition("order_id")).join(prio, "pliid", "left")
-    rank = F.dense_rank().over(Window.partitionBy("orderid").orderBy("_prio"))
-    return stats.select(*ALLOCATION_KEY, "lineid", "available_quantity", "available_closed_quantity", rank.alias("plirank"))
+    at = F.col("_r.at")
+
+    def units(total: str, each: str) -> Column:
+        shares = F.flatten(F.transform("_r.each", lambda per: F.transform(F.get(each, at), lambda q: q / per)))
+        apart = F.when(F.size(shares) > 0, F.aggregate(shares, F.lit(0.0), lambda a, b: a + b))
+        agreed = F.get(total, at) * F.col("_r.n") / F.col("_r.qty_per")
+        return F.floor(F.when(F.col("_r.qty_per").isNotNull(), agreed).otherwise(apart)).cast("double")
+
+    prio = rules.groupBy("pli").agg(F.min("priority").alias("_prio"))
+    ranked = sets.join(prio, "pli").withColumn("plirank", F.dense_rank().over(Window.partitionBy("items").orderBy("_prio")))
+    each_rule = ranked.select("items", "pli", "plirank", F.explode("rules").alias("_r"))
+    return orders.join(each_rule, "items").select(
+        F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), F.get("items", at).alias("itemid"), F.get("last", at).alias("lineid"),
+        units("open", "each_open").alias("available_quantity"), units("closed", "each_closed").alias("available_closed_quantity"), "plirank",
+    )
 
 
-def overlapping_plis_of(stage: DataFrame, allocation: DataFrame, order_plis: DataFrame) -> DataFrame:
+def overlapping_plis_of(lines: DataFrame, orders: DataFrame, sets: DataFrame) -> DataFrame:
     """PLIs of each order that compete for one sales item.
 
-    Staged rows are joined to allocation rows on order, PLI, item and line; an
-    (order, sales item) with more than one joined row is contested, and every
-    linked PLI with a staged row for a contested item competes.
+    An item's largest line stands for it in every allocation row of the item.  A sales item is
+    contested when its lines stand in more than one such row, counted once for each rule; every
+    linked PLI with an item that has a line of a contested sales item competes.
     """
-    a = allocation.select("orderid", "pliid", "itemid", "lineid")
-    joined = stage.join(
-        a,
-        (stage.order_id == a.orderid) & (stage.pli == a.pliid) & (stage.itemid == a.itemid) & (stage.line_id == a.lineid),
-    )
-    contested = joined.groupBy("order_id", "sli").count().where(F.col("count") > 1).select("order_id", "sli")
-    comp = stage.join(contested, ["order_id", "sli"], "left_semi").select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid")).distinct()
-    return comp.join(order_plis.select("orderid", "pliid"), ["orderid", "pliid"], "left_semi")
+    uses = sets.select("items", F.explode("rules").alias("_r")).groupBy("items", F.col("_r.at").alias("at")).agg(F.sum("_r.n").alias("_uses"))
+    staged = lines.select("order_id", "line_id", "sli", "itemid").join(orders.select("order_id", "items"), "order_id")
+    staged = staged.withColumn("at", (F.array_position("items", F.col("itemid")) - 1).cast("int")).join(uses, ["items", "at"])
+    last = F.max("line_id").over(Window.partitionBy("order_id", "at"))
+    standing = staged.withColumn("_uses", F.when(F.col("line_id") == last, F.col("_uses")))
+    contested = standing.withColumn("_rows", F.sum("_uses").over(Window.partitionBy("order_id", "sli"))).where("_rows > 1")
+    competing = contested.groupBy("order_id", "items").agg(F.collect_set("at").alias("_at"))
+    return competing.join(sets, "items").where(F.arrays_overlap("_at", "rules.at")).select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"))
 
 
 def pli_quantities_of(order_plis: DataFrame, allocation: DataFrame, overlap: DataFrame) -> DataFrame:
@@ -436,8 +488,8 @@ def pli_quantities_of(order_plis: DataFrame, allocation: DataFrame, overlap: Dat
     return free.join(mins, ["orderid", "pliid"], "left").select("orderid", "pliid", "lineid", "pliqty", "closed_pliqty")
 
 
-def _allocation_rounds(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
-    """Per competing (order, PLI): its award and the offsets consumed before its rank.
+def allocation_rounds(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
+    """Per competing (order, PLI): its award and what was consumed before its rank, and in the end.
 
     Ranks are processed in order within each order.  A PLI of rank r is worth
     ``m`` (its smallest available quantity) minus what earlier ranks consumed.
@@ -464,13 +516,19 @@ def _allocation_rounds(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
     t = per_pli.withColumn("_used", used).withColumn("_won", (F.col("_m") - F.col("_used")) > 0)
     t = t.withColumn("_rank_c", F.max(F.when(F.col("_won"), F.col("_c"))).over(same_rank))
     t = t.withColumn("_used_c", F.coalesce(F.last("_rank_c", ignorenulls=True).over(earlier), F.lit(0.0)))
-    return t
+    whole = Window.partitionBy("orderid").orderBy("plirank").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    t = t.withColumn("_total_used", F.greatest(F.lit(0.0), F.coalesce(F.max("_m").over(whole), F.lit(0.0))))
+    return t.withColumn("_total_used_c", F.coalesce(F.last("_rank_c", ignorenulls=True).over(whole), F.lit(0.0)))
 
 
 def allocate_by_rank_of(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
     """Awards to competing PLIs in rank order: (orderid, pliid, lineid, pliqty, closed_pliqty)."""
-    t = _allocation_rounds(allocation, overlap)
-    return t.where(F.col("_won")).select(
+    return awards_of(allocation_rounds(allocation, overlap))
+
+
+def awards_of(rounds: DataFrame) -> DataFrame:
+    """The awards among the rows of :func:`allocation_rounds`."""
+    return rounds.where(F.col("_won")).select(
         "orderid",
         "pliid",
         F.col("_at.lineid").alias("lineid"),
@@ -479,22 +537,12 @@ def allocate_by_rank_of(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
     )
 
 
-def allocation_after_awards(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
-    """Allocation rows with the quantities left once every rank has been awarded."""
-    t = _allocation_rounds(allocation, overlap)
-    last = Window.partitionBy("orderid")
-    final = t.select(
-        "orderid",
-        F.greatest(F.lit(0.0), F.coalesce(F.max("_m").over(last), F.lit(0.0))).alias("_total_used"),
-        F.coalesce(F.last("_rank_c", ignorenulls=True).over(last.orderBy("plirank").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), F.lit(0.0)).alias("_total_used_c"),
-    ).distinct()
-    comp = allocation.join(overlap.select("orderid", "pliid"), ["orderid", "pliid"], "left_semi").join(final, "orderid")
-    reduced = comp.select(
-        *ALLOCATION_KEY,
-        (F.col("available_quantity") - F.col("_total_used")).alias("available_quantity"),
-        (F.col("available_closed_quantity") - F.col("_total_used_c")).alias("available_closed_quantity"),
-    )
-    return mutations.upsert_columns(allocation, reduced, ALLOCATION_KEY)
+def allocation_after_awards(allocation: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Allocation rows with the quantities left once every rank has been awarded (see :func:`allocation_rounds`)."""
+    used = rounds.select("orderid", "pliid", "_total_used", "_total_used_c")
+    left = {"available_quantity": "_total_used", "available_closed_quantity": "_total_used_c"}
+    reduced = {c: F.col(c) - F.coalesce(u, F.lit(0.0)) for c, u in left.items()}
+    return allocation.join(used, ["orderid", "pliid"], "left").withColumns(reduced).select(*allocation.columns)
 
 
 def link_by_bom_of(sliorders: DataFrame, bom: DataFrame) -> DataFrame:
@@ -590,16 +638,30 @@ class LinkingRun:
         return self.keep("itemalias_final", item_alias_final_of(self.t("item_aliases"), self.t("salesitem_versions")))
 
     @cached_property
+    def staged(self) -> tuple[DataFrame, DataFrame]:
+        """The staged lines and the staging table, which has them once for every rule of their item."""
+        lines = self.keep("plilinking_lines", staged_lines_of(self.sliorders, self.alias_final, self.t("linking_rules")))
+        return lines, self.keep("plilinking_stage", staged_rules_of(lines, self.t("linking_rules")))
+
+    @property
     def stage(self) -> DataFrame:
-        return self.keep("plilinking_stage", link_candidates_of(self.sliorders, self.alias_final, self.t("linking_rules")))
+        return self.staged[1]
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return self.keep("order_items", order_items_of(self.staged[0]))
+
+    @cached_property
+    def linked_sets(self) -> DataFrame:
+        return self.keep("linked_sets", linked_sets_of(self.order_items, self.t("linking_rules")))
 
     @cached_property
     def order_plis(self) -> DataFrame:
-        return self.keep("orderspli_linked", order_plis_of(self.stage, self.t("linking_rules")))
+        return self.keep("orderspli_linked", links_of_sets(self.order_items, self.linked_sets))
 
     @cached_property
     def linked_stage(self) -> DataFrame:
-        return self.keep("plilinking_stage_linked", linked_stage_of(self.stage, self.order_plis, self.t("linking_rules")))
+        return self.keep("plilinking_stage_linked", linked_stage_of(self.staged[0], self.order_plis, self.t("linking_rules")))
 
     @cached_property
     def seed(self) -> DataFrame:
@@ -607,23 +669,27 @@ class LinkingRun:
 
     @cached_property
     def allocation(self) -> DataFrame:
-        return self.keep("orderspli_allocation", allocation_table(self.linked_stage, self.t("linking_rules")))
+        return self.keep("orderspli_allocation", allocation_table(self.order_items, self.linked_sets, self.t("linking_rules")))
 
     @cached_property
     def overlap(self) -> DataFrame:
-        return self.keep("overlapping_plis", overlapping_plis_of(self.linked_stage, self.allocation, self.order_plis))
+        return self.keep("overlapping_plis", overlapping_plis_of(self.staged[0], self.order_items, self.linked_sets))
 
     @cached_property
     def pli_quantities(self) -> DataFrame:
         return pli_quantities_of(self.order_plis, self.allocation, self.overlap)
 
+    @cached_property
+    def rounds(self) -> DataFrame:
+        return self.keep("allocation_rounds", allocation_rounds(self.allocation, self.overlap))
+
     @cached_property
     def awards(self) -> DataFrame:
-        return allocate_by_rank_of(self.allocation, self.overlap)
+        return awards_of(self.rounds)
 
     @cached_property
     def allocation_after(self) -> DataFrame:
-        return self.keep("orderspli_allocation_final", allocation_after_awards(self.allocation, self.overlap))
+        return self.keep("orderspli_allocation_final", allocation_after_awards(self.allocation, self.rounds))
 
     @cached_property
     def links_before_purge(self) -> DataFrame:
@@ -694,7 +760,10 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
 
 # Stage tables that later stages read more than once; single-stage jobs write
 # these (cutting lineage where plans branch) and leave once-read tables lazy.
-REUSED_TABLES = {"plilinking_stage", "orderspli_linked", "plilinking_stage_linked", "orderspli_allocation", "overlapping_plis"}
+REUSED_TABLES = {
+    "plilinking_lines", "plilinking_stage", "order_items", "linked_sets", "orderspli_linked", "plilinking_stage_linked", "orderspli_allocation", "overlapping_plis",
+    "allocation_rounds",
+}
 
 
 def _stage_run(spark: SparkSession, data_dir: str, *own: str) -> LinkingRun:

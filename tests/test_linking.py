@@ -293,3 +293,31 @@ def test_staged_rows_are_never_dealt_out_between_tasks(spark):
     links = linking.order_plis_of(stage, rules)
     assert sorted(tuple(r)[:3] for r in links.collect()) == [("O1", "P", "10"), ("O1", "Q", "10")]
     assert sorted(map(str, linking.linked_stage_of(stage, links, rules).collect())) == sorted(map(str, stage.collect()))
+
+
+def test_allocation_follows_from_the_items_of_orders(spark, tmp_path):
+    """Allocation rows outnumber lines by far: each is made where its order is, and equals what its staged rows give."""
+    lines = spark.createDataFrame(
+        [("O1", "10", "s", "x", 10.0, 4.0), ("O1", "9", "s", "x", 5.0, None), ("O1", "20", "t", "y", 7.0, 1.0), ("O2", "10", "s", "x", None, None), ("O3", "10", "u", "z", 3.0, 3.0)],
+        "order_id string, line_id string, sli string, itemid string, quantity double, closed_quantity double",
+    )
+    rules = spark.createDataFrame(
+        [("P", "x", 3.0, 2), ("P", "y", 2.0, 2), ("Q", "x", 2.0, 1), ("Q", "x", 4.0, 1), ("R", "y", 0.0, 2), ("S", "y", 1.0, 3), ("S", "z", 1.0, 3), ("T", "z", None, 1)],
+        "pli string, itemid string, qty_per double, priority int",
+    )
+    linking.order_items_of(lines).write.parquet(str(tmp_path / "orders"))
+    orders = spark.read.parquet(str(tmp_path / "orders"))
+    sets = linking.linked_sets_of(orders, rules)
+    table = linking.allocation_table(orders, sets, rules)
+    stage = linking.staged_rules_of(lines, rules)
+    seed = linking.seed_allocation_of(stage, linking.order_plis_of(stage, rules))
+    key = linking.ALLOCATION_KEY
+    want = linking.available_quantities_of(seed, stage).join(linking.assign_allocation_line_of(seed, stage), key).join(linking.rank_order_plis_of(seed, rules), key).select(*table.columns)
+    assert sorted(map(str, table.collect())) == sorted(map(str, want.collect()))
+    assert {(r.orderid, r.pliid) for r in table.collect()} == {("O1", "P"), ("O1", "Q"), ("O1", "R"), ("O2", "Q"), ("O3", "T")}
+    # the larger line of s stands in the rows of P and of Q (two rules), that of t in P and R; in O2 the two rules of Q compete
+    assert {tuple(r) for r in linking.overlapping_plis_of(lines, orders, sets).collect()} == {("O1", "P"), ("O1", "Q"), ("O1", "R"), ("O2", "Q")}
+    top = table._jdf.queryExecution().optimizedPlan()
+    while top.nodeName() == "Project":
+        top = top.children().head()
+    assert top.nodeName() == "Join"
