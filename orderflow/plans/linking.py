@@ -439,77 +439,100 @@ def rank_order_plis_of(seed: DataFrame, rules: DataFrame) -> DataFrame:
     return seed.select(*ALLOCATION_KEY).join(pli_ranks(seed, rules), ["orderid", "pliid"], "left")
 
 
+def ranked_sets_of(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """``sets`` with the dense rank by priority of each PLI among those of its set of items."""
+    prio = rules.groupBy("pli").agg(F.min("priority").alias("_prio"))
+    return sets.join(prio, "pli").select("items", "pli", "rules", F.dense_rank().over(Window.partitionBy("items").orderBy("_prio")).alias("plirank"))
+
+
+def _units(rule: Column, total: str, each: str) -> Column:
+    """PLI units that an order's quantities of one item cover, by the sums that :func:`order_items_of` has made."""
+    shares = F.flatten(F.transform(rule["each"], lambda per: F.transform(F.get(each, rule["at"]), lambda q: q / per)))
+    apart = F.when(F.size(shares) > 0, F.aggregate(shares, F.lit(0.0), lambda a, b: a + b))
+    agreed = F.get(total, rule["at"]) * rule["n"] / rule["qty_per"]
+    return F.floor(F.when(rule["qty_per"].isNotNull(), agreed).otherwise(apart)).cast("double")
+
+
+def _allocated(rule: Column) -> list[Column]:
+    """What an allocation row holds besides its order, PLI and rank."""
+    return [
+        F.get("items", rule["at"]).alias("itemid"), F.get("last", rule["at"]).alias("lineid"),
+        _units(rule, "open", "each_open").alias("available_quantity"), _units(rule, "closed", "each_closed").alias("available_closed_quantity"),
+    ]
+
+
 def allocation_table(orders: DataFrame, sets: DataFrame, rules: DataFrame) -> DataFrame:
     """``orderspli_allocation`` with available quantities, line and rank set.
 
     The rows and the dense ranks by priority follow from the PLIs of each order's set of
-    items; the quantities and lines are those of :func:`staged_item_stats`, whose sums :func:`order_items_of` has made.
+    items; the quantities and lines are those of :func:`staged_item_stats`.
     """
-    at = F.col("_r.at")
-
-    def units(total: str, each: str) -> Column:
-        shares = F.flatten(F.transform("_r.each", lambda per: F.transform(F.get(each, at), lambda q: q / per)))
-        apart = F.when(F.size(shares) > 0, F.aggregate(shares, F.lit(0.0), lambda a, b: a + b))
-        agreed = F.get(total, at) * F.col("_r.n") / F.col("_r.qty_per")
-        return F.floor(F.when(F.col("_r.qty_per").isNotNull(), agreed).otherwise(apart)).cast("double")
+    each_rule = ranked_sets_of(sets, rules).select("items", "pli", "plirank", F.explode("rules").alias("_r"))
+    return orders.join(each_rule, "items").select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), *_allocated(F.col("_r")), "plirank")
 
-    prio = rules.groupBy("pli").agg(F.min("priority").alias("_prio"))
-    ranked = sets.join(prio, "pli").withColumn("plirank", F.dense_rank().over(Window.partitionBy("items").orderBy("_prio")))
-    each_rule = ranked.select("items", "pli", "plirank", F.explode("rules").alias("_r"))
-    return orders.join(each_rule, "items").select(
-        F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), F.get("items", at).alias("itemid"), F.get("last", at).alias("lineid"),
-        units("open", "each_open").alias("available_quantity"), units("closed", "each_closed").alias("available_closed_quantity"), "plirank",
-    )
 
-
-def overlapping_plis_of(lines: DataFrame, orders: DataFrame, sets: DataFrame) -> DataFrame:
-    """PLIs of each order that compete for one sales item.
+def contested_items_of(lines: DataFrame, orders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per order, the places ``contested`` of its items that have a line of a contested sales item.
 
     An item's largest line stands for it in every allocation row of the item.  A sales item is
-    contested when its lines stand in more than one such row, counted once for each rule; every
-    linked PLI with an item that has a line of a contested sales item competes.
+    contested when its lines stand in more than one such row, counted once for each rule.
+    Lines are dealt out once, by order.
     """
     uses = sets.select("items", F.explode("rules").alias("_r")).groupBy("items", F.col("_r.at").alias("at")).agg(F.sum("_r.n").alias("_uses"))
-    staged = lines.select("order_id", "line_id", "sli", "itemid").join(orders.select("order_id", "items"), "order_id")
+    staged = lines.select("order_id", "line_id", "sli", "itemid").repartition("order_id").join(orders.select("order_id", "items"), "order_id")
     staged = staged.withColumn("at", (F.array_position("items", F.col("itemid")) - 1).cast("int")).join(uses, ["items", "at"])
     last = F.max("line_id").over(Window.partitionBy("order_id", "at"))
     standing = staged.withColumn("_uses", F.when(F.col("line_id") == last, F.col("_uses")))
     contested = standing.withColumn("_rows", F.sum("_uses").over(Window.partitionBy("order_id", "sli"))).where("_rows > 1")
-    competing = contested.groupBy("order_id", "items").agg(F.collect_set("at").alias("_at"))
-    return competing.join(sets, "items").where(F.arrays_overlap("_at", "rules.at")).select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"))
+    return contested.groupBy("order_id", "items").agg(F.collect_set("at").alias("contested"))
 
 
-def pli_quantities_of(order_plis: DataFrame, allocation: DataFrame, overlap: DataFrame) -> DataFrame:
-    """Linked quantity of non-competing PLIs: the smallest available quantity over their items."""
-    mins = allocation.groupBy("orderid", "pliid").agg(
-        F.min("available_quantity").alias("pliqty"), F.min("available_closed_quantity").alias("closed_pliqty")
+def overlapping_plis_of(lines: DataFrame, orders: DataFrame, sets: DataFrame) -> DataFrame:
+    """PLIs of each order that compete for one sales item: the linked ones with a contested item."""
+    competing = contested_items_of(lines, orders, sets).join(sets, "items").where(F.arrays_overlap("contested", "rules.at"))
+    return competing.select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"))
+
+
+def settled_plis_of(orders: DataFrame, contested: DataFrame, ranked_sets: DataFrame) -> DataFrame:
+    """One row per order and linked PLI, with all quantities that the order has for it.
+
+    ``allocated`` lists its allocation rows, ``least`` and ``least_closed`` are their smallest quantities,
+    ``competes`` tells PLIs that share a contested item.  For these ``award`` is the link with what they
+    get in rank order, if anything, and ``used`` and ``used_closed`` are what all awards of the order take.
+    Orders are dealt out once, and their PLIs stay with them.
+    """
+    at_hand = orders.repartition("order_id").join(contested.select("order_id", "contested"), "order_id", "left").join(ranked_sets, "items")
+    first = F.array_min(F.transform("rules.at", lambda at: F.get("first", at)))
+    plis = at_hand.select(
+        F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), first.alias("lineid"), "plirank",
+        F.coalesce(F.arrays_overlap("contested", "rules.at"), F.lit(False)).alias("competes"), F.transform("rules", lambda rule: F.struct(*_allocated(rule))).alias("allocated"),
     )
-    free = order_plis.select("orderid", "pliid", "lineid").join(overlap, ["orderid", "pliid"], "left_anti")
-    return free.join(mins, ["orderid", "pliid"], "left").select("orderid", "pliid", "lineid", "pliqty", "closed_pliqty")
+    plis = plis.withColumns({"least": F.array_min("allocated.available_quantity"), "least_closed": F.array_min("allocated.available_closed_quantity")})
+    scarcest = F.array_min(F.filter("allocated", lambda row: row["available_quantity"] == F.col("least"))["lineid"])
+    rounds = award_rounds(plis.withColumns({"_m": F.when(F.col("competes"), F.col("least")), "_c": F.when(F.col("competes"), F.col("least_closed")), "_line": scarcest}))
+    award = F.when(F.col("_won"), F.struct(F.col("_line").alias("lineid"), *_award()))
+    return rounds.select(*plis.columns, award.alias("award"), F.col("_total_used").alias("used"), F.col("_total_used_c").alias("used_closed"))
+
+
+def pli_quantities_of(plis: DataFrame) -> DataFrame:
+    """Linked quantity of non-competing PLIs: the smallest available quantity over their items."""
+    return plis.where(~F.col("competes")).select("orderid", "pliid", "lineid", F.col("least").alias("pliqty"), F.col("least_closed").alias("closed_pliqty"))
 
 
-def allocation_rounds(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
-    """Per competing (order, PLI): its award and what was consumed before its rank, and in the end.
+def award_rounds(per_pli: DataFrame) -> DataFrame:
+    """Per competing (order, PLI): whether it wins, what was consumed before its rank, and in the end.
 
     Ranks are processed in order within each order.  A PLI of rank r is worth
-    ``m`` (its smallest available quantity) minus what earlier ranks consumed.
+    ``_m`` (its smallest available quantity) minus what earlier ranks consumed.
     Because every award subtracts one amount from all competing rows of the
-    order, what ranks before r consumed equals ``max(0, largest m of those
+    order, what ranks before r consumed equals ``max(0, largest _m of those
     ranks)``; closed quantity consumed equals the largest closed quantity
     awarded at the latest earlier rank with such an award, or 0.  Two windows
     per order, ordered by rank, give both without iterating.
 
     The form relies on one rank per (order, PLI) and on competing PLIs having
-    no quantity from earlier steps; :func:`allocation_table` and the stage
-    order of :class:`LinkingRun` guarantee both.
+    no quantity from earlier steps.  PLIs with neither ``_m`` nor ``_c`` take no part.
     """
-    rows = allocation.join(overlap.select("orderid", "pliid"), ["orderid", "pliid"], "left_semi")
-    per_pli = rows.groupBy("orderid", "pliid").agg(
-        F.min("available_quantity").alias("_m"),
-        F.min("available_closed_quantity").alias("_c"),
-        F.min(F.when(F.col("available_quantity").isNotNull(), F.struct("available_quantity", "lineid"))).alias("_at"),
-        F.min("plirank").alias("plirank"),
-    )
     earlier = Window.partitionBy("orderid").orderBy("plirank").rangeBetween(Window.unboundedPreceding, -1)
     same_rank = Window.partitionBy("orderid", "plirank")
     used = F.greatest(F.lit(0.0), F.coalesce(F.max("_m").over(earlier), F.lit(0.0)))
@@ -521,28 +544,32 @@ def allocation_rounds(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
     return t.withColumn("_total_used_c", F.coalesce(F.last("_rank_c", ignorenulls=True).over(whole), F.lit(0.0)))
 
 
+def _award() -> list[Column]:
+    return [(F.col("_m") - F.col("_used")).alias("pliqty"), (F.col("_c") - F.col("_used_c")).alias("closed_pliqty")]
+
+
 def allocate_by_rank_of(allocation: DataFrame, overlap: DataFrame) -> DataFrame:
     """Awards to competing PLIs in rank order: (orderid, pliid, lineid, pliqty, closed_pliqty)."""
-    return awards_of(allocation_rounds(allocation, overlap))
+    rows = allocation.join(overlap.select("orderid", "pliid"), ["orderid", "pliid"], "left_semi")
+    per_pli = rows.groupBy("orderid", "pliid").agg(
+        F.min("available_quantity").alias("_m"),
+        F.min("available_closed_quantity").alias("_c"),
+        F.min(F.when(F.col("available_quantity").isNotNull(), F.struct("available_quantity", "lineid"))).alias("_at"),
+        F.min("plirank").alias("plirank"),
+    )
+    return award_rounds(per_pli).where("_won").select("orderid", "pliid", F.col("_at.lineid").alias("lineid"), *_award())
 
 
-def awards_of(rounds: DataFrame) -> DataFrame:
-    """The awards among the rows of :func:`allocation_rounds`."""
-    return rounds.where(F.col("_won")).select(
-        "orderid",
-        "pliid",
-        F.col("_at.lineid").alias("lineid"),
-        (F.col("_m") - F.col("_used")).alias("pliqty"),
-        (F.col("_c") - F.col("_used_c")).alias("closed_pliqty"),
-    )
+def awards_of(plis: DataFrame) -> DataFrame:
+    """The awards among the rows of :func:`settled_plis_of`."""
+    return plis.where(F.col("award").isNotNull()).select("orderid", "pliid", "award.*")
 
 
-def allocation_after_awards(allocation: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Allocation rows with the quantities left once every rank has been awarded (see :func:`allocation_rounds`)."""
-    used = rounds.select("orderid", "pliid", "_total_used", "_total_used_c")
-    left = {"available_quantity": "_total_used", "available_closed_quantity": "_total_used_c"}
-    reduced = {c: F.col(c) - F.coalesce(u, F.lit(0.0)) for c, u in left.items()}
-    return allocation.join(used, ["orderid", "pliid"], "left").withColumns(reduced).select(*allocation.columns)
+def allocation_after_awards(plis: DataFrame) -> DataFrame:
+    """``orderspli_allocation`` with the quantities left once every rank has been awarded (see :func:`award_rounds`)."""
+    rows = plis.select("orderid", "pliid", "plirank", *[F.when(F.col("competes"), F.col(c)).otherwise(0.0).alias(c) for c in ("used", "used_closed")], F.inline("allocated"))
+    left = [(F.col(c) - F.col(used)).alias(c) for c, used in (("available_quantity", "used"), ("available_closed_quantity", "used_closed"))]
+    return rows.select(*ALLOCATION_KEY, "lineid", *left, "plirank")
 
 
 def link_by_bom_of(sliorders: DataFrame, bom: DataFrame) -> DataFrame:
@@ -558,24 +585,31 @@ def add_links(orderspli: DataFrame, links: DataFrame) -> DataFrame:
     return orderspli.select(*LINK_KEY, "pliqty", "closed_pliqty").unionByName(new)
 
 
-def upsert_links(*versions: DataFrame) -> DataFrame:
-    """Apply link sets in order on (lineid, orderid, pliid): later quantities replace earlier ones.
+def free_link() -> Column:
+    """The link of a non-competing PLI with its quantities, in a row of :func:`settled_plis_of`."""
+    return F.when(~F.col("competes"), F.struct("lineid", F.col("least").alias("pliqty"), F.col("least_closed").alias("closed_pliqty")))
 
-    Links are dealt out by order and PLI, as the purges that follow need them.
+
+def upserted_links_of(plis: DataFrame, *versions: Column) -> DataFrame:
+    """``orderspli``: links without quantities, then each of ``versions`` upserted on (lineid, orderid, pliid).
+
+    A version is a link or null in the row of its order and PLI.  All links with one key
+    are in one row, so a later one replaces an earlier one right there.  ``allocated`` tells
+    whether the PLI has allocation rows in the order.
     """
-    tagged = [v.select(*LINK_KEY, "pliqty", "closed_pliqty").withColumn("_v", F.lit(i)) for i, v in enumerate(versions)]
-    allv = tagged[0]
-    for t in tagged[1:]:
-        allv = allv.unionByName(t)
-    best = allv.repartition("orderid", "pliid").groupBy(*LINK_KEY).agg(F.max(F.struct("_v", "pliqty", "closed_pliqty")).alias("_b"))
-    return best.select("_b.pliqty", "_b.closed_pliqty", *LINK_KEY).select("orderid", "pliid", "lineid", "pliqty", "closed_pliqty")
+    none = F.lit(None).cast("double")
+    links = [F.struct("lineid", none.alias("pliqty"), none.alias("closed_pliqty")), *versions]
+    standing = []
+    for k, link in enumerate(links):
+        for later in links[k + 1 :]:
+            link = F.when(~F.coalesce(later["lineid"] == link["lineid"], F.lit(False)), link)
+        standing.append(link)
+    return plis.select("orderid", "pliid", (F.size("allocated") > 0).alias("allocated"), F.inline(F.array_compact(F.array(*standing))))
 
 
-def purge_unallocated_of(links: DataFrame, allocation: DataFrame) -> DataFrame:
+def purge_unallocated_of(links: DataFrame) -> DataFrame:
     """Delete links with no quantity whose PLI is allocated in the order, then zero null quantities."""
-    alloc = allocation.select("orderid", "pliid").distinct().withColumn("_alloc", F.lit(True))
-    j = links.join(alloc, ["orderid", "pliid"], "left")
-    kept = j.where(~(F.col("pliqty").isNull() & F.col("_alloc").isNotNull())).drop("_alloc")
+    kept = links.where(F.col("pliqty").isNotNull() | ~F.col("allocated"))
     return kept.na.fill(0.0, subset=["pliqty", "closed_pliqty"]).select("orderid", "pliid", "lineid", "pliqty", "closed_pliqty")
 
 
@@ -676,28 +710,30 @@ class LinkingRun:
         return self.keep("overlapping_plis", overlapping_plis_of(self.staged[0], self.order_items, self.linked_sets))
 
     @cached_property
-    def pli_quantities(self) -> DataFrame:
-        return pli_quantities_of(self.order_plis, self.allocation, self.overlap)
+    def settled(self) -> DataFrame:
+        ranked = self.keep("ranked_sets", ranked_sets_of(self.linked_sets, self.t("linking_rules")))
+        contested = self.keep("contested_items", contested_items_of(self.staged[0], self.order_items, self.linked_sets))
+        return self.keep("settled_plis", settled_plis_of(self.order_items, contested, ranked))
 
     @cached_property
-    def rounds(self) -> DataFrame:
-        return self.keep("allocation_rounds", allocation_rounds(self.allocation, self.overlap))
+    def pli_quantities(self) -> DataFrame:
+        return pli_quantities_of(self.settled)
 
     @cached_property
     def awards(self) -> DataFrame:
-        return awards_of(self.rounds)
+        return awards_of(self.settled)
 
     @cached_property
     def allocation_after(self) -> DataFrame:
-        return self.keep("orderspli_allocation_final", allocation_after_awards(self.allocation, self.rounds))
+        return self.keep("orderspli_allocation_final", allocation_after_awards(self.settled))
 
     @cached_property
     def links_before_purge(self) -> DataFrame:
-        return upsert_links(self.order_plis, self.pli_quantities, self.awards)
+        return upserted_links_of(self.settled, free_link(), F.col("award"))
 
     @cached_property
     def purged_unallocated(self) -> DataFrame:
-        return purge_unallocated_of(self.links_before_purge, self.allocation)
+        return purge_unallocated_of(self.links_before_purge)
 
     @cached_property
     def orderspli(self) -> DataFrame:
@@ -762,7 +798,7 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
 # these (cutting lineage where plans branch) and leave once-read tables lazy.
 REUSED_TABLES = {
     "plilinking_lines", "plilinking_stage", "order_items", "linked_sets", "orderspli_linked", "plilinking_stage_linked", "orderspli_allocation", "overlapping_plis",
-    "allocation_rounds",
+    "ranked_sets", "contested_items", "settled_plis",
 }
 
 
@@ -770,11 +806,10 @@ def _stage_run(spark: SparkSession, data_dir: str, *own: str) -> LinkingRun:
     return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark, names=REUSED_TABLES | set(own)))
 
 
-def _upserted(run: LinkingRun, quantities: DataFrame) -> DataFrame:
-    """``quantities``, once they are in a new version of ``orderspli``."""
-    rows = written(quantities, "orderspli-quantities")
-    written(upsert_links(run.order_plis, rows), "orderspli")
-    return rows
+def _upserted(run: LinkingRun, link: Column, quantities: DataFrame) -> DataFrame:
+    """``quantities``, once the ``link`` of each of their rows is in a new version of ``orderspli``."""
+    written(upserted_links_of(run.settled, link).drop("allocated"), "orderspli")
+    return written(quantities, "orderspli-quantities")
 
 
 def current_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -840,14 +875,14 @@ def overlapping_plis(spark: SparkSession, data_dir: str) -> DataFrame:
 def pli_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities of PLIs that compete with no other PLI of their order."""
     run = _stage_run(spark, data_dir)
-    return _upserted(run, run.pli_quantities)
+    return _upserted(run, free_link(), run.pli_quantities)
 
 
 def allocate_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities awarded to competing PLIs in rank order."""
     run = _stage_run(spark, data_dir)
     written(run.allocation_after, "orderspli_allocation")
-    return _upserted(run, run.awards)
+    return _upserted(run, F.col("award"), run.awards)
 
 
 def link_by_bom(spark: SparkSession, data_dir: str) -> DataFrame:

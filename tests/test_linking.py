@@ -321,3 +321,29 @@ def test_allocation_follows_from_the_items_of_orders(spark, tmp_path):
     while top.nodeName() == "Project":
         top = top.children().head()
     assert top.nodeName() == "Join"
+
+
+def test_links_and_allocation_rows_are_made_in_the_row_of_their_order_and_pli(spark, tmp_path):
+    """They outnumber the lines by far, so no step after the awards may join or group them to settle quantities."""
+    lines = spark.createDataFrame(
+        [("O1", "1", "s", "x", 10.0, 6.0), ("O1", "2", "t", "y", 4.0, 1.0), ("O2", "10", "u", "z", 3.0, None)],
+        "order_id string, line_id string, sli string, itemid string, quantity double, closed_quantity double",
+    )
+    rules = spark.createDataFrame([("A", "x", 1.0, 1), ("A", "y", 1.0, 1), ("B", "x", 1.0, 2), ("C", "z", 1.0, 3)], "pli string, itemid string, qty_per double, priority int")
+    orders = linking.order_items_of(lines)
+    sets = linking.linked_sets_of(orders, rules)
+    settled = linking.settled_plis_of(orders, linking.contested_items_of(lines, orders, sets), linking.ranked_sets_of(sets, rules))
+    settled.write.parquet(str(tmp_path / "settled"))
+    plis = spark.read.parquet(str(tmp_path / "settled"))
+
+    links = linking.purge_unallocated_of(linking.upserted_links_of(plis, linking.free_link(), F.col("award")))
+    assert sorted(map(tuple, links.collect())) == [("O1", "A", "2", 4.0, 1.0), ("O1", "B", "1", 6.0, 5.0), ("O2", "C", "10", 3.0, 0.0)]
+    first = linking.upserted_links_of(plis, linking.free_link()).drop("allocated")
+    assert sorted(map(tuple, first.collect())) == [("O1", "A", "1", None, None), ("O1", "B", "1", None, None), ("O2", "C", "10", 3.0, None)]
+    left = linking.allocation_after_awards(plis)
+    assert sorted(map(tuple, left.collect())) == [
+        ("O1", "A", "x", "1", 0.0, 0.0, 1), ("O1", "A", "y", "2", -6.0, -5.0, 1), ("O1", "B", "x", "1", 0.0, 0.0, 2), ("O2", "C", "z", "10", 3.0, None, 1),
+    ]
+    for table in (links, first, left):
+        shown = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in shown and "Aggregate" not in shown
