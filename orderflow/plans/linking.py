@@ -85,6 +85,8 @@ HISTORICAL_COLUMNS = [
     "u_warehouse_source", "what", "u_hl_item", "vendorcode",
 ]
 LINE_KEY = ["order_id", "line"]
+# What staging and linking read of ``sliorders``.
+LINKED_COLUMNS = [*LINE_KEY, "part_name", "quantity", "closed_quantity"]
 LINK_KEY = ["lineid", "orderid", "pliid"]
 ALLOCATION_KEY = ["orderid", "pliid", "itemid"]
 
@@ -272,18 +274,26 @@ def historical_order_lines_of(
     )
 
 
-def consolidate_order_lines_of(current_with_modified: DataFrame, historical: DataFrame) -> DataFrame:
+def consolidate_order_lines_of(current_with_modified: DataFrame, historical: DataFrame, columns: list[str] = SLIORDER_COLUMNS) -> DataFrame:
     """The keyed ``sliorders`` table: current lines, then historical lines upserted on (order, line).
 
     The latest current version (by modification time) stands for its key; a
     historical line overwrites the columns it carries, even with nulls, and
     leaves the five columns it lacks to the current row.
+
+    Only ``columns`` are returned.  Rows of one key are compared column by column, so
+    those behind the last one returned can't change what it holds and aren't moved.
     """
-    current = mutations.latest_by_key(current_with_modified, LINE_KEY, "modified_date").drop("modified_date")
-    hist_one = historical.groupBy(*LINE_KEY).agg(
-        F.max(F.struct(*[c for c in HISTORICAL_COLUMNS if c not in LINE_KEY])).alias("_h")
-    ).select(*LINE_KEY, "_h.*")
-    return mutations.upsert_columns(current.select(*SLIORDER_COLUMNS), hist_one, LINE_KEY).select(*SLIORDER_COLUMNS)
+
+    def compared(all_columns: list[str]) -> list[str]:
+        values = [c for c in all_columns if c not in LINE_KEY]
+        return values[: max(k for k, c in enumerate(values, 1) if c in columns)]
+
+    current = current_with_modified.select(*LINE_KEY, *compared(SLIORDER_COLUMNS), "modified_date")
+    latest = mutations.latest_by_key(current, LINE_KEY, "modified_date").select(*columns)
+    hist_one = historical.groupBy(*LINE_KEY).agg(F.max(F.struct(*compared(HISTORICAL_COLUMNS))).alias("_h"))
+    carried = [F.col(f"_h.{c}") for c in HISTORICAL_COLUMNS if c in columns and c not in LINE_KEY]
+    return mutations.upsert_columns(latest, hist_one.select(*LINE_KEY, *carried), LINE_KEY).select(*columns)
 
 
 # --------------------------------------------------------------------------- linking
@@ -635,6 +645,8 @@ class LinkingRun:
 
     tables: dict[str, DataFrame]
     keep: Callable[[str, DataFrame], DataFrame] = field(default=lambda name, df: df)
+    #: The columns of ``sliorders`` that the run needs.
+    columns: list[str] = field(default_factory=lambda: SLIORDER_COLUMNS)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, **kw) -> "LinkingRun":
@@ -665,7 +677,7 @@ class LinkingRun:
 
     @cached_property
     def sliorders(self) -> DataFrame:
-        return self.keep("sliorders", consolidate_order_lines_of(self.current_with_modified, self.historical))
+        return self.keep("sliorders", consolidate_order_lines_of(self.current_with_modified, self.historical, self.columns))
 
     @cached_property
     def alias_final(self) -> DataFrame:
@@ -803,7 +815,8 @@ REUSED_TABLES = {
 
 
 def _stage_run(spark: SparkSession, data_dir: str, *own: str) -> LinkingRun:
-    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark, names=REUSED_TABLES | set(own)))
+    columns = SLIORDER_COLUMNS if "sliorders" in own else LINKED_COLUMNS
+    return LinkingRun.load(spark, data_dir, keep=LinkingRun.written(spark, names=REUSED_TABLES | set(own)), columns=columns)
 
 
 def _upserted(run: LinkingRun, link: Column, quantities: DataFrame) -> DataFrame:

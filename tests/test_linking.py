@@ -347,3 +347,20 @@ def test_links_and_allocation_rows_are_made_in_the_row_of_their_order_and_pli(sp
     for table in (links, first, left):
         shown = table._jdf.queryExecution().optimizedPlan().toString()
         assert "Join" not in shown and "Aggregate" not in shown
+
+
+def test_linking_moves_only_the_columns_that_it_reads(spark):
+    """Lines with tied keys are the same ones with all columns and with few; columns that can't matter are left out early."""
+    rng = random.Random(5)
+    numbers = {"quantity", "shippedqty", "closed_quantity"}
+
+    def table(columns):
+        rows = [[rng.choice("123") if c in linking.LINE_KEY else rng.choice([1.0, 2.0, None]) if c in numbers else rng.choice(["a", "b", None]) for c in columns] for _ in range(60)]
+        return spark.createDataFrame(rows, ", ".join(f"{c} {'double' if c in numbers else 'string'}" for c in columns))
+
+    current, historical = table([*linking.SLIORDER_COLUMNS, "modified_date"]), table(linking.HISTORICAL_COLUMNS).where("order_id < '3'")
+    few = linking.consolidate_order_lines_of(current, historical, linking.LINKED_COLUMNS)
+    whole = linking.consolidate_order_lines_of(current, historical).select(*linking.LINKED_COLUMNS)
+    assert few.count() == 9 and sorted(map(str, few.collect())) == sorted(map(str, whole.collect()))
+    plan = few._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(struct" in plan and not any("u_warehouse_source" in line for line in plan.splitlines() if "max(struct" in line)
