@@ -47,7 +47,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import dates, text
 from orderflow.operators import mutations
 from orderflow.operators.quality import StageAudit
-from orderflow.session import load, run_dir, shared_dir, written
+from orderflow.session import in_all_partitions, load, run_dir, shared_dir, written
 
 LINKING_TABLES = [
     "demand_lines",
@@ -197,7 +197,8 @@ def dc_order_lines(lines: DataFrame, parts: DataFrame, codes: DataFrame) -> Data
     """Distinct (order, line) of current demand for parts at a distribution-centre site."""
     dc = codes.where((F.col("code_list") == "site") & F.lower("type").isin(*DC_SITE_TYPES)).select(F.col("value").alias("_dc_site")).distinct()
     p = parts.select(F.col("name").alias("_pn"), F.col("site").alias("_ps")).distinct().join(dc, F.col("_ps") == F.col("_dc_site"), "left_semi")
-    return lines.join(p, (lines.part_name == p._pn) & (lines.part_site == p._ps), "left_semi").select("order_id", "line").distinct()
+    theirs = lines.join(p, (lines.part_name == p._pn) & (lines.part_site == p._ps), "left_semi").select(*LINE_KEY)
+    return in_all_partitions(theirs, *LINE_KEY).distinct()
 
 
 def historical_order_lines_of(
@@ -274,6 +275,12 @@ def historical_order_lines_of(
     )
 
 
+def _compared(all_columns: list[str], columns: list[str]) -> list[str]:
+    """The values up to the last of ``columns``, which decide between rows of one key."""
+    values = [c for c in all_columns if c not in LINE_KEY]
+    return values[: max(k for k, c in enumerate(values, 1) if c in columns)]
+
+
 def consolidate_order_lines_of(current_with_modified: DataFrame, historical: DataFrame, columns: list[str] = SLIORDER_COLUMNS) -> DataFrame:
     """The keyed ``sliorders`` table: current lines, then historical lines upserted on (order, line).
 
@@ -284,14 +291,10 @@ def consolidate_order_lines_of(current_with_modified: DataFrame, historical: Dat
     Only ``columns`` are returned.  Rows of one key are compared column by column, so
     those behind the last one returned can't change what it holds and aren't moved.
     """
-
-    def compared(all_columns: list[str]) -> list[str]:
-        values = [c for c in all_columns if c not in LINE_KEY]
-        return values[: max(k for k, c in enumerate(values, 1) if c in columns)]
-
-    current = current_with_modified.select(*LINE_KEY, *compared(SLIORDER_COLUMNS), "modified_date")
+    current = current_with_modified.select(*LINE_KEY, *_compared(SLIORDER_COLUMNS, columns), "modified_date")
     latest = mutations.latest_by_key(current, LINE_KEY, "modified_date").select(*columns)
-    hist_one = historical.groupBy(*LINE_KEY).agg(F.max(F.struct(*compared(HISTORICAL_COLUMNS))).alias("_h"))
+    values = _compared(HISTORICAL_COLUMNS, columns)
+    hist_one = in_all_partitions(historical.select(*LINE_KEY, *values), *LINE_KEY).groupBy(*LINE_KEY).agg(F.max(F.struct(*values)).alias("_h"))
     carried = [F.col(f"_h.{c}") for c in HISTORICAL_COLUMNS if c in columns and c not in LINE_KEY]
     return mutations.upsert_columns(latest, hist_one.select(*LINE_KEY, *carried), LINE_KEY).select(*columns)
 
@@ -591,7 +594,8 @@ def link_by_bom_of(sliorders: DataFrame, bom: DataFrame) -> DataFrame:
 def add_links(orderspli: DataFrame, links: DataFrame) -> DataFrame:
     """``orderspli`` with the links it lacks, which have no quantities yet."""
     none = F.lit(None).cast("double")
-    new = links.join(orderspli, LINK_KEY, "left_anti").select(*LINK_KEY, none.alias("pliqty"), none.alias("closed_pliqty"))
+    known = in_all_partitions(orderspli.select(*LINK_KEY), *LINK_KEY)
+    new = links.join(known, LINK_KEY, "left_anti").select(*LINK_KEY, none.alias("pliqty"), none.alias("closed_pliqty"))
     return orderspli.select(*LINK_KEY, "pliqty", "closed_pliqty").unionByName(new)
 
 
@@ -677,7 +681,8 @@ class LinkingRun:
 
     @cached_property
     def sliorders(self) -> DataFrame:
-        return self.keep("sliorders", consolidate_order_lines_of(self.current_with_modified, self.historical, self.columns))
+        historical = self.keep("historical_lines", self.historical.select(*LINE_KEY, *_compared(HISTORICAL_COLUMNS, self.columns)))
+        return self.keep("sliorders", consolidate_order_lines_of(self.current_with_modified, historical, self.columns))
 
     @cached_property
     def alias_final(self) -> DataFrame:
@@ -808,7 +813,9 @@ def run_order_linking(spark: SparkSession, tables: dict[str, DataFrame], audit_p
 
 # Stage tables that later stages read more than once; single-stage jobs write
 # these (cutting lineage where plans branch) and leave once-read tables lazy.
+# Historical lines are written too, so no task holds their joins and the consolidation at once.
 REUSED_TABLES = {
+    "historical_lines", "sliorders",
     "plilinking_lines", "plilinking_stage", "order_items", "linked_sets", "orderspli_linked", "plilinking_stage_linked", "orderspli_allocation", "overlapping_plis",
     "ranked_sets", "contested_items", "settled_plis",
 }
