@@ -395,7 +395,8 @@ def linked_stage_of(stage: DataFrame, order_plis: DataFrame, rules: DataFrame) -
 def seed_allocation_of(stage: DataFrame, order_plis: DataFrame) -> DataFrame:
     """One allocation row per order, linked PLI and rule item (``orderspli_allocation``)."""
     s = stage.select(F.col("order_id").alias("orderid"), F.col("pli").alias("pliid"), "itemid")
-    return s.join(order_plis.select("orderid", "pliid"), ["orderid", "pliid"], "left_semi").distinct()
+    linked = in_all_partitions(order_plis.select("orderid", "pliid"), "orderid", "pliid")
+    return s.join(linked, ["orderid", "pliid"], "left_semi").distinct()
 
 
 def _stage_by_allocation_key(stage: DataFrame) -> DataFrame:
@@ -429,12 +430,13 @@ def staged_item_stats(stage: DataFrame) -> DataFrame:
 def available_quantities_of(seed: DataFrame, stage: DataFrame) -> DataFrame:
     """PLI units each order's staged quantity of an item can cover, open and closed (see :func:`staged_item_stats`)."""
     stats = staged_item_stats(stage).select(*ALLOCATION_KEY, "available_quantity", "available_closed_quantity")
-    return seed.select(*ALLOCATION_KEY).join(stats, ALLOCATION_KEY, "left")
+    return in_all_partitions(seed.select(*ALLOCATION_KEY), *ALLOCATION_KEY).join(stats, ALLOCATION_KEY, "left")
 
 
 def assign_allocation_line_of(seed: DataFrame, stage: DataFrame) -> DataFrame:
     """Representative line of each allocation row: the greatest staged line id (text order)."""
-    return seed.select(*ALLOCATION_KEY).join(staged_item_stats(stage).select(*ALLOCATION_KEY, "lineid"), ALLOCATION_KEY, "left")
+    lines = staged_item_stats(stage).select(*ALLOCATION_KEY, "lineid")
+    return in_all_partitions(seed.select(*ALLOCATION_KEY), *ALLOCATION_KEY).join(lines, ALLOCATION_KEY, "left")
 
 
 def pli_ranks(links: DataFrame, rules: DataFrame) -> DataFrame:

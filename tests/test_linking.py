@@ -295,6 +295,24 @@ def test_staged_rows_are_never_dealt_out_between_tasks(spark):
     assert sorted(map(str, linking.linked_stage_of(stage, links, rules).collect())) == sorted(map(str, stage.collect()))
 
 
+def test_joins_of_lines_and_links_keep_all_partitions(spark):
+    """Merged partitions would let the memory of a single task grow with the table."""
+    lines = spark.createDataFrame([("O1", "10", "A", "x", 1.0, 0.0), ("O2", "10", "A", "x", 2.0, None)], "order_id string, line_id string, sli string, itemid string, quantity double, closed_quantity double")
+    rules = spark.createDataFrame([("P", "x", 1.0, 1)], "pli string, itemid string, qty_per double, priority int")
+    stage = linking.staged_rules_of(lines, rules)
+    links = linking.order_plis_of(stage, rules)
+    limit, parts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        seed = linking.seed_allocation_of(stage, links)
+        for df in (seed, linking.available_quantities_of(seed, stage), linking.assign_allocation_line_of(seed, stage), linking.rank_order_plis_of(seed, rules)):
+            assert df.rdd.getNumPartitions() == parts and df.count() == 2
+        run = linking.LinkingRun.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+        assert run.sliorders.rdd.getNumPartitions() == parts
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_allocation_follows_from_the_items_of_orders(spark, tmp_path):
     """Allocation rows outnumber lines by far: each is made where its order is, and equals what its staged rows give."""
     lines = spark.createDataFrame(
