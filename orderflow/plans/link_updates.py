component_requirements: add up bills where each order's links are

Symptom: The query spilled to disk, as a few tasks held the sales items of very many orders at once.
Evidence: On 7.2 million demand lines the last step spilled 2,456 MB in 5 tasks and shuffled 2,615 MB, while its links and order lines are 146 MB. No other step spilled.
Fix: Links and order lines are dealt out by order over all shuffle partitions before links meet their bills. The many rows that bills make are grouped right there and aren't shuffled, unless the bills are too large to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1815 -> 1788 s, shuffle 4.71 -> 3.15 GB, spill 1.48 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7572 -> 6977 s, shuffle 29.79 -> 20.87 GB, spill 12.10 -> 3.48 GB, read 8.95 -> 8.95 GB, longest task 120 -> 40 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1473 -> 1338 s, shuffle 3.45 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import mutations
 from orderflow.plans.linking import LinkingRun, run_order_linking
-from orderflow.session import load, written
+from orderflow.session import in_all_partitions, load, written
 
 #: Linking tables that hold rows of single orders, with the column that names the order.
 ORDER_COLUMNS = {"demand_lines": "order_id", "demand_orders": "id", "demand_actuals": "u_order"}
 
 
 def component_requirements_of(links: DataFrame, bom: DataFrame, sliorders: DataFrame) -> DataFrame:
-    """Quantity of each sales item that an order's planning items call for, next to what its lines ask for."""
+    """Quantity of each sales item that an order's planning items call for, next to what its lines ask for.
+
+    Bills turn few links into many rows.  Links and lines are dealt out by order first, so these
+    rows are made and added up in the same small tasks.  They are shuffled only if the bills are
+    too large to be broadcast.
+    """
     bill = bom.where("qty_per > 0").select(F.col("pli").alias("pliid"), "sli", "qty_per").distinct()
-    needed = links.where("pliqty > 0").join(bill, "pliid").groupBy("orderid", "sli").agg(
-        F.sum(F.col("pliqty") * F.col("qty_per")).alias("required"), F.sort_array(F.collect_set("pliid")).alias("planning_items")
+    linked = in_all_partitions(links.where("pliqty > 0").select("orderid", "pliid", "pliqty"), "orderid")
+    required = linked.join(bill, "pliid").select("orderid", "sli", "pliid", (F.col("pliqty") * F.col("qty_per")).alias("required"))
+    lines = sliorders.where("order_id is not null and part_name is not null").select(F.col("order_id").alias("orderid"), F.col("part_name").alias("sli"), F.col("quantity").alias("ordered"))
+    both = required.unionByName(in_all_partitions(lines, "orderid"), allowMissingColumns=True)
+    summed = both.groupBy("orderid", "sli").agg(
+        F.sum("required").alias("required"), F.coalesce(F.sum("ordered"), F.lit(0.0)).alias("ordered"), F.sort_array(F.collect_set("pliid")).alias("planning_items")
     )
-    ordered = sliorders.groupBy(F.col("order_id").alias("orderid"), F.col("part_name").alias("sli")).agg(F.sum("quantity").alias("ordered"))
-    return needed.join(ordered, ["orderid", "sli"], "left").select("orderid", "sli", "required", F.coalesce("ordered", F.lit(0.0)).alias("ordered"), "planning_items")
+    return summed.where(F.size("planning_items") > 0)
 
 
 def component_requirements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,20 @@ def test_requirements_and_refreshed_links(spark, folder, tmp_path):
     assert spark.read.parquet(audit).count() == 15
 
 
+def test_requirements_are_added_up_where_the_links_of_an_order_are(spark, tmp_path):
+    links = spark.createDataFrame([("o1", "p1", 2.0), ("o1", "p2", 3.0), ("o1", "p3", 0.0), ("o2", "p1", 1.0), ("o3", "p4", None), (None, "p2", 1.0)], "orderid string, pliid string, pliqty double")
+    bom = spark.createDataFrame([("p1", "a", 1.0), ("p1", "a", 1.0), ("p1", "b", 2.0), ("p2", "b", 0.5), ("p2", "c", None), ("p3", "d", 1.0), ("p4", "a", 1.0)], "pli string, sli string, qty_per double")
+    lines = spark.createDataFrame([("o1", "a", 4.0), ("o1", "a", None), ("o1", "d", 9.0), ("o1", None, 9.0), ("o2", "b", None), ("o4", "a", 1.0), (None, "b", 9.0)], "order_id string, part_name string, quantity double")
+    bom.write.parquet(str(tmp_path / "bom"))
+    needed = link_updates.component_requirements_of(links, spark.read.parquet(str(tmp_path / "bom")), lines)
+    # the many rows of orders and their sales items must not move
+    assert "hashpartitioning(orderid#" in (plan := needed._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"hashpartitioning\(orderid#\d+, sli#", plan)
+    assert {(*r[:4], tuple(r[4])) for r in needed.collect()} == {
+        ("o1", "a", 2.0, 4.0, ("p1",)), ("o1", "b", 5.5, 0.0, ("p1", "p2")), ("o2", "a", 1.0, 0.0, ("p1",)), ("o2", "b", 2.0, 0.0, ("p1",)), (None, "b", 0.5, 0.0, ("p2",)),
+    }
+
+
 def test_extracts_of_other_layouts(spark):
     layout = StructType.fromDDL("id string, amount double, site string")
     old = spark.createDataFrame([("2.5", "a"), (None, "")], "AMOUNT string, Id string")
