order_line_changes: compare versions once for both of its results

Symptom: The query shuffled over seven times the size of the order lines that it reads.
Evidence: On 0.06 GB of order lines two stages shuffled all rows, 217 MB each: one for the change log, one for the table of ambiguous lines. Each shuffled row also held a second copy of itself.
Fix: Changes and ambiguous versions are found in one pass and stored, and both results are read from there. Rows are copied only after the shuffle.
Effect: at 1 GB of input CPU 473 -> 317 s, shuffle 4.38 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 176 -> 243 MB; at 6 GB of input CPU 1612 -> 926 s, shuffle 26.23 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 3.69 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 518 -> 396 s, shuffle 4.33 -> 1.42 GB, spill 0.02 -> 0.01 GB, read 1.21 -> 0.74 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, TimestampType
@@ -23,7 +25,7 @@ def value_text(value: Column, kind: DataType) -> Column:
     return value.cast("string")
 
 
-def version_changes(df: DataFrame, keys: list[str], time: str) -> tuple[DataFrame, DataFrame]:
+def version_changes(df: DataFrame, keys: list[str], time: str, keep: Callable[[DataFrame], DataFrame] = lambda found: found) -> tuple[DataFrame, DataFrame]:
     """Changes between successive versions of each key, and the versions of ambiguous keys.
 
     Exact copies of a version count once.  A change is (keys, ``changed_at``, ``field``,
@@ -31,12 +33,14 @@ def version_changes(df: DataFrame, keys: list[str], time: str) -> tuple[DataFram
     which two share a time, or one has none, has no certain order: it gives no
     changes, and its distinct versions come back as they are.
 
-    Rows are shuffled once, by key, and compared with the row before.
+    Rows are shuffled once, by key, and compared with the row before.  Both results come from
+    one table of what was found; ``keep`` can store it, so that rows aren't compared for each of them.
     """
     fields = [c for c in df.columns if c not in (*keys, time)]
     by_key = Window.partitionBy(*keys)
     ordered = by_key.orderBy(F.asc_nulls_first(time), *fields)
-    with_last = df.withColumn("_row", F.struct(time, *fields)).withColumn("_last", F.lag("_row").over(ordered))
+    # dealt out first, or the copy of each row in ``_row`` would be shuffled too
+    with_last = df.repartition(*keys).withColumn("_row", F.struct(time, *fields)).withColumn("_last", F.lag("_row").over(ordered))
     versions = with_last.where(~F.col("_row").eqNullSafe(F.col("_last")))
     unclear = F.col("_last").isNotNull() & (F.col(f"_last.{time}").isNull() | (F.col(f"_last.{time}") == F.col(time)))
     marked = versions.withColumn("_unclear", F.max(unclear).over(by_key))
@@ -46,14 +50,16 @@ def version_changes(df: DataFrame, keys: list[str], time: str) -> tuple[DataFram
         values = F.struct(F.lit(field).alias("field"), value_text(old, kind).alias("old_value"), value_text(new, kind).alias("new_value"))
         return F.when(~old.eqNullSafe(new), values)
 
-    later = marked.where(~F.col("_unclear") & F.col("_last").isNotNull())
-    changes = later.select(*keys, F.col(time).alias("changed_at"), F.explode(F.array_compact(F.array(*map(change, fields)))).alias("change")).select(*keys, "changed_at", "change.*")
-    return changes, marked.where("_unclear").select(df.columns)
+    changed = F.when(~F.col("_unclear") & F.col("_last").isNotNull(), F.array_compact(F.array(*map(change, fields))))
+    version = F.when(F.col("_unclear"), F.struct(*fields))
+    found = keep(marked.select(*keys, time, changed.alias("_changes"), version.alias("_version")).where("_changes is not null or _version is not null"))
+    changes = found.select(*keys, F.col(time).alias("changed_at"), F.explode("_changes").alias("change")).select(*keys, "changed_at", "change.*")
+    return changes, found.where("_version is not null").select(*keys, time, "_version.*").select(df.columns)
 
 
 def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of demand lines; versions of ambiguous lines are written to a table of their own."""
-    changes, ambiguous = version_changes(load(spark, data_dir, "demand_lines"), LINE_KEY, VERSION_TIME)
+    changes, ambiguous = version_changes(load(spark, data_dir, "demand_lines"), LINE_KEY, VERSION_TIME, lambda found: written(found, "line-versions"))
     written(ambiguous, "ambiguous-line-versions")
     return changes
 

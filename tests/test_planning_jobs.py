@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.aggregates import percentiles_by_count
 from orderflow.plans import delivery, line_changes, line_exclusions, linking, master_quality, sales_ledger
-from orderflow.session import load, load_many
+from orderflow.session import load, load_many, written
 from orderflow.sources.documents import read_order_documents
 from tests.compare import assert_same_rows, duckdb_rows, norm, spark_rows
 
@@ -71,6 +71,24 @@ def test_changes_between_versions(spark):
     assert sorted((r["k"], r["name"]) for r in ambiguous.collect()) == [("b", "x"), ("b", "y"), ("b", "z"), ("c", "x"), ("c", "y")]
 
 
+def test_versions_are_shuffled_once_for_both_results(spark):
+    day = [dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in range(1, 3)]
+    rows = [("a", day[0], "x", 1.0), ("a", day[1], "y", 1.0), ("b", None, None, None), ("b", day[0], "x", 1.0), (None, day[0], "x", None), (None, day[1], "x", 2.0), ("c", None, None, None)]
+    compared = []
+
+    def keep(found):
+        compared.append(found._jdf.queryExecution().executedPlan().toString())
+        return written(found, "versions")
+
+    changes, ambiguous = line_changes.version_changes(spark.createDataFrame(rows, "k string, at timestamp, name string, amount double"), ["k"], "at", keep)
+    (plan,) = compared
+    # plans are printed from the last step to the first: rows are copied into _row after the shuffle
+    assert plan.count("Exchange") == 1 and "AS _row" not in plan[plan.index("Exchange") :]
+    assert all("Exchange" not in result._jdf.queryExecution().executedPlan().toString() for result in (changes, ambiguous))
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in changes.collect()} == {("a", "name", "x", "y"), (None, "amount", None, "2.00")}
+    assert sorted((r["k"], r["at"] is None, r["name"], r["amount"]) for r in ambiguous.collect()) == [("b", False, "x", 1.0), ("b", True, None, None)]
+
+
 def test_percentiles_match_sorted_values(spark):
     rng = random.Random(2)
     groups = {g: [rng.randrange(-5, 9) for _ in range(n)] for g, n in (("a", 1), ("b", 2), ("c", 37), (None, 10))}
