split_duplicate_lines: shuffle whole order lines once

Symptom: The query shuffled about ten times the size of the order lines that it reads.
Evidence: On 0.06 GB of order lines it wrote 571 MB of shuffle data and read 713 MB. Whole rows moved four times: twice to find the latest of each key, twice to find the rows equal to none of these.
Fix: The latest time of each key is found from key and time alone. Whole rows are shuffled once, by key and time; copies and ties are settled there, and the marked rows are stored for both results.
Effect: at 1 GB of input CPU 948 -> 544 s, shuffle 5.79 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.22 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 185 MB; at 6 GB of input CPU 4254 -> 2077 s, shuffle 34.78 -> 10.30 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 13.54 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 873 -> 580 s, shuffle 5.29 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -7,9 +7,11 @@ the folder they are reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.session import materialize
+
 
 def latest_by_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col`` (null is oldest).
@@ -77,10 +79,19 @@ def delete_by_key(target: DataFrame, doomed: DataFrame, on: list[str] | Column)
 def split_duplicates(df: DataFrame, keys: list[str], order_col: str) -> tuple[DataFrame, DataFrame]:
     """What a dedupe keeps and what it drops.
 
-    Kept: the latest row per key.  Dropped: each distinct row equal to no kept
-    row (null equals null), so exact copies of a kept row are not reported.
+    Kept: the latest row per key (see :func:`latest_by_key`).  Dropped: each distinct row equal to no
+    kept row (null equals null), so exact copies of a kept row are not reported.
+
+    The latest time of each key follows from these columns alone.  Whole rows are shuffled once, by
+    key and time, so the versions of one key are spread over many tasks.  The marked rows are written
+    to shared storage, and both results are read from there.
     """
-    kept = latest_by_key(df, keys, order_col)
-    # distinct first: copies collapse on the map side before the anti join shuffles rows
-    dropped = df.distinct().subtract(kept)
-    return kept, dropped
+    at, others = [*keys, order_col], [c for c in df.columns if c not in keys and c != order_col]
+    # structs are equal when their fields are, also where these are null
+    latest = latest_by_key(df.select(*at), keys, order_col).select(F.struct(*at).alias("_at"), F.lit(True).alias("_latest"))
+    rows = df.select(F.struct(*at).alias("_at"), F.struct(*others).alias("_rest"))
+    # copies follow each other, and of rows with one time the greatest comes first
+    before = F.lag("_rest").over(Window.partitionBy("_at").orderBy(F.desc("_rest")))
+    distinct = rows.withColumn("_before", before).where(~F.col("_rest").eqNullSafe(F.col("_before")))
+    marked = materialize(distinct.join(latest, "_at", "left").select("_at.*", "_rest.*", (F.col("_latest").isNotNull() & F.col("_before").isNull()).alias("_kept")))
+    return marked.where("_kept").select(*df.columns), marked.where("not _kept").select(*df.columns)

@@ -1,6 +1,8 @@
 """Operators and column functions on small hand-built tables with odd rows:
 nulls, blank text, repeated rows and repeated keys."""
 
+import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructField, StructType, StringType
 from orderflow.functions import dates, pricing, text, udfs
 from orderflow.operators import aggregates, mutations, quality, relational
 from orderflow.operators.windows import global_row_numbers
+from orderflow.session import materialize
 
 LINE_SCHEMA = "order_id string, line string, status string, quantity double, ts timestamp"
 
@@ -79,6 +82,25 @@ def test_split_duplicates_reports_each_dropped_row_once(lines):
     assert got == [("A", "open", 5.0), ("B", "open", 1.0)]
 
 
+def test_split_duplicates_shuffles_whole_rows_once(spark, lines, monkeypatch):
+    plans = []
+
+    def keep(marked):
+        plans.append(marked._jdf.queryExecution().executedPlan().toString())
+        return materialize(marked)
+
+    monkeypatch.setattr(mutations, "materialize", keep)
+    t0 = dt.datetime(2025, 1, 1)
+    more = [("C", "10", None, None, None), ("C", "10", None, None, None), ("C", "10", None, 1.0, None), ("D", None, "open", 1.0, t0), ("D", None, "open", None, t0), ("D", None, "open", None, t0), ("D", None, "shut", 0.0, None)]
+    kept, dropped = mutations.split_duplicates(lines.unionByName(spark.createDataFrame(more, LINE_SCHEMA)), ["order_id", "line"], "ts")
+    # one shuffle of rows by key and time; the others find the latest time of each key
+    assert len(re.findall(r"Exchange hashpartitioning\(_at#", plans[0])) == 2 and plans[0].count("Exchange") == 3
+    assert all("Exchange" not in result._jdf.queryExecution().executedPlan().toString() for result in (kept, dropped))
+    values = lambda df: Counter((r.order_id, r.status, r.quantity) for r in df.collect())
+    assert values(kept) == Counter([("A", "closed", 7.0), ("A", None, None), ("B", "open", 2.0), (None, "open", 3.0), ("C", None, 1.0), ("D", "open", 1.0)])
+    assert values(dropped) == Counter([("A", "open", 5.0), ("B", "open", 1.0), ("C", None, None), ("D", "open", None), ("D", "shut", 0.0)])
+
+
 def test_blank_detection(spark):
     df = spark.createDataFrame([(None,), ("",), ("  ",), ("\t",), ("NULL",), (" null ",), ("nullx",), ("ACTIVE",)], "v string")
     got = [r.b for r in df.select(text.is_blank("v").alias("b")).collect()]
